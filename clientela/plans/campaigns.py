@@ -57,3 +57,16 @@ def campaign(name_or_campaign) -> Campaign:
     if isinstance(name_or_campaign, Campaign):
         return name_or_campaign
     return BUILT_IN[name_or_campaign]
+
+
+def all_audiences(inputs: audiences.AudienceInputs, clock: RunClock) -> DataFrame:
+    """The four audiences of one ``as_of`` in one table, tagged by campaign type."""
+    from pyspark.sql import functions as F
+
+    out = None
+    for name, camp in BUILT_IN.items():
+        part = audiences.with_all_payload(camp.select(inputs, clock)).select(
+            F.lit(name).alias("campaignType"), "*"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

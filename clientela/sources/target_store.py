@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientela import schemas
+from clientela.sources import fs
 
 _SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
 _SLICE_SCHEMA = T.StructType([f for f in schemas.TARGETS.fields if f.name != "campaignType"])
@@ -50,21 +51,11 @@ class TargetStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file-system helpers (driver-side metadata only) ---------------------
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def _exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
+        return fs.exists(self.spark, path)
 
     def _children(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return fs.child_dirs(self.spark, path)
 
     def _versions(self, campaign: str) -> list[tuple[int, bool]]:
         base = f"{self.root}/slices/{_encode(campaign)}"
