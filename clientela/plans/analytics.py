@@ -45,7 +45,7 @@ def message_profile(history: DataFrame) -> DataFrame:
         .groupBy("cnpj", F.col("user_id").alias("customerId"))
         .agg(
             F.max(F.when(ct == BIRTHDAY, sent)).alias("last_birthday_msg"),
-            F.max((ct == WELCOME).cast("int")).alias("welcomed"),
+            F.max(F.when(ct == WELCOME, F.lit(1))).alias("welcomed"),
             F.max(F.when(ct == REACTIVATION, sent)).alias("last_reactivation_msg"),
             F.max(F.when(ct == LOYALTY, sent)).alias("last_loyalty_msg"),
         )

@@ -142,10 +142,14 @@ def campaign_audience_backfill(
     )
     voucher_ok = _after(F.col("last_voucher"), VOUCHER_DAYS)
     first_day = {
-        REACTIVATION: _greatest_date(
-            F.date_add(local_date(F.col("last_purchase")), INACTIVE_DAYS),
-            _after(F.col("last_reactivation_msg"), COOLDOWN_DAYS[REACTIVATION]),
-            voucher_ok,
+        # A buyer whose successful sales all lack a date has no last purchase.
+        REACTIVATION: F.when(
+            F.col("last_purchase").isNotNull(),
+            _greatest_date(
+                F.date_add(local_date(F.col("last_purchase")), INACTIVE_DAYS),
+                _after(F.col("last_reactivation_msg"), COOLDOWN_DAYS[REACTIVATION]),
+                voucher_ok,
+            ),
         ),
         LOYALTY: F.when(
             F.col("loyal_from").isNotNull(),
