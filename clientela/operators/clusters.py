@@ -12,7 +12,7 @@ with pointer jumping:
 Every step is a join plus a ``min`` aggregation, combined map-side, so a key
 shared by a third of a tenant (a family phone, a placeholder) never gathers
 its rows in one task; adaptive execution splits skewed join partitions. Each
-round is checkpointed to the shared folder to cut the lineage, and the loop
+round is written once to the shared folder to cut the lineage, and the loop
 runs until no label changes.
 """
 
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.phones import normalize_phone, phone_digits
-from clientela.session import ensure_checkpoint_dir
+from clientela.session import materialize, new_work_dir
+from clientela.sources import fs
 
 # Safety net against a bug, far above the rounds any real graph needs
 # (pointer jumping converges in a number of rounds logarithmic in its size).
@@ -53,14 +54,17 @@ def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def contact_clusters(customers: DataFrame) -> DataFrame:
     """``(cnpj, id, cluster_id, cluster_size)``: smallest id and size of each id's component."""
-    ensure_checkpoint_dir(customers.sparkSession)
-    edges = contact_keys(customers).checkpoint(eager=True)
-    labels = customers.select("cnpj", "id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        nxt = _propagate(edges, labels).checkpoint(eager=True)
+    spark = customers.sparkSession
+    work = new_work_dir(spark, "contact-clusters")
+    edges = materialize(contact_keys(customers), f"{work}/edges")
+    labels = materialize(customers.select("cnpj", "id").distinct().withColumn("label", F.col("id")), f"{work}/round-0")
+    for n in range(1, MAX_ROUNDS + 1):
+        nxt = materialize(_propagate(edges, labels), f"{work}/round-{n}")
         changed = nxt.join(labels.withColumnRenamed("label", "old"), ["cnpj", "id"]).where(
             F.col("label") != F.col("old")
         ).limit(1).count()
+        if n > 1:
+            fs.delete_tree(spark, f"{work}/round-{n - 2}")
         labels = nxt
         if changed == 0:
             break

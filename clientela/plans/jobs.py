@@ -4,7 +4,7 @@ One job serves every tenant. Accounts are resolved to tenants once; each
 campaign's audience is computed once per tenant and joined to the accounts
 that run it (two accounts may share a tenant). Publishing follows these rules:
 
-* the fresh targets are computed and checkpointed before anything is removed;
+* the fresh targets are computed once and staged before anything is removed;
 * an account's scope is replaced only when its fresh audience is non-empty,
   otherwise its stored targets stay (``on_empty='keep'``);
 * each campaign's slice is committed as one new version, so a stop part way
@@ -29,7 +29,7 @@ from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, on
 from clientela.plans.audiences import AudienceInputs
 from clientela.plans.campaigns import Campaign, campaign as as_campaign
 from clientela.plans.tenants import OK, requested_accounts, resolve_tenants
-from clientela.session import ensure_checkpoint_dir
+from clientela.session import materialize
 from clientela.sources.target_store import TargetStore
 
 
@@ -98,10 +98,9 @@ def run_campaign(
 ) -> CampaignOutcome:
     """Select and publish one campaign for every resolved account."""
     camp = as_campaign(camp)
-    spark = inputs.customers.sparkSession
-    ensure_checkpoint_dir(spark)
     accounts = resolved.where(F.col("outcome") == OK).select("account_id", "cnpj")
-    fresh = fresh_targets(inputs, accounts, camp, clock).checkpoint(eager=True)
+    # The fresh rows are computed once and staged before any stored row is dropped.
+    fresh = materialize(fresh_targets(inputs, accounts, camp, clock), store.staging_path(camp.name))
     cleared = None
     if on_empty == "clear":
         cleared = accounts.select("account_id", F.lit(camp.name).alias("campaignType"))
@@ -150,8 +149,10 @@ def daily_run(
 ) -> RunResult:
     """The scheduled run: every campaign for every requested account at one ``as_of``."""
     spark: SparkSession = inputs.customers.sparkSession
-    ensure_checkpoint_dir(spark)
-    resolved = resolve_tenants(inputs.settings, requested_accounts(spark, inputs.settings, accounts)).checkpoint(eager=True)
+    resolved = materialize(
+        resolve_tenants(inputs.settings, requested_accounts(spark, inputs.settings, accounts)),
+        store.staging_path("accounts"),
+    )
     result = RunResult(resolved=resolved, store=store)
     for c in campaigns:
         camp = as_campaign(c)

@@ -45,3 +45,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (reliable, on the shared folder)."""
     work_root(spark)
+
+
+def materialize(df, path: str):
+    """Write ``df`` once to ``path`` (Parquet) and return a DataFrame reading it.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` a single
+    time, and the result survives the loss of any executor.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

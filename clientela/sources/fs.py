@@ -31,3 +31,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """A Spark write to ``path`` finished (its job commit wrote ``_SUCCESS``)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

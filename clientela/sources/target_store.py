@@ -19,6 +19,7 @@ grow, so a half-written folder left by a stopped run is never reused.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,10 @@ class TargetStore:
                 out.append((n, self._exists(f"{base}/{name}/_SUCCESS")))
         return sorted(out)
 
+    def staging_path(self, name: str) -> str:
+        """A new folder for rows a job stages before committing them."""
+        return f"{self.root}/staging/{_encode(name)}-{uuid.uuid4().hex[:12]}"
+
     def _slice_path(self, campaign: str, version: int) -> str:
         return f"{self.root}/slices/{_encode(campaign)}/v={version:08d}"
 
