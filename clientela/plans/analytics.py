@@ -31,11 +31,11 @@ from clientela.config import (
     VOUCHER_DAYS,
     WELCOME,
 )
-from clientela.functions.phones import is_contactable
-from clientela.functions.timecalc import RunClock, date_literal, days_between, local_date, parse_date
+from clientela.functions.phones import is_contactable, normalize_phone
+from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date, parse_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.sales import is_successful, is_voucher
-from clientela.plans.audiences import AudienceInputs
+from clientela.plans.audiences import PAYLOAD_COLUMNS, PAYLOAD_TYPES, AudienceInputs
 
 
 def message_profile(history: DataFrame) -> DataFrame:
@@ -174,3 +174,35 @@ def audience_overlap(inputs: AudienceInputs, clock: RunClock) -> DataFrame:
     return per_tenant.selectExpr(
         "cnpj", f"stack({len(pairs)}, {stack}) AS (campaign_a, campaign_b, n_customers)"
     ).where(F.col("n_customers") > 0)
+
+
+def all_audiences(inputs: AudienceInputs, clock: RunClock) -> DataFrame:
+    """The four audiences of one ``as_of`` in one table, from a single pass.
+
+    Each customer row is tested against the four rules at once and emits one
+    tagged row per audience it belongs to (``explode`` of an array holding a
+    struct per matching campaign), so every input table is scanned and
+    shuffled once, whatever the number of campaigns.
+    """
+    flags = stage_flags(clock)
+    payload = {
+        BIRTHDAY: {"birthDate": iso_utc_text(F.col("dataNascimento")),
+                   "registrationDate": iso_utc_text(F.col("dataCadastro"))},
+        WELCOME: {"registrationDate": iso_utc_text(F.col("dataCadastro"))},
+        REACTIVATION: {"lastPurchaseDate": iso_utc_text(F.col("last_purchase")),
+                       "daysSinceLastPurchase": days_between(clock.today_column(), local_date(F.col("last_purchase")))},
+        LOYALTY: {"purchaseCount": F.col("period_count"), "totalSpent": F.col("period_spent"),
+                  "lastPurchaseDate": iso_utc_text(F.col("period_last"))},
+    }
+    entries = []
+    for c in CAMPAIGNS:
+        fields = [F.lit(c).alias("campaignType")] + [
+            payload[c].get(p, F.lit(None)).cast(PAYLOAD_TYPES[p]).alias(p) for p in PAYLOAD_COLUMNS
+        ]
+        entries.append(F.when(_all(*flags[c]), F.struct(*fields)))
+    member = F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("m")
+    return (
+        customer_features(inputs, clock)
+        .select("cnpj", "customerId", F.col("nome").alias("name"), normalize_phone(F.col("telefone")).alias("phone"), member)
+        .select("m.campaignType", "cnpj", "customerId", "name", "phone", *[f"m.{p}" for p in PAYLOAD_COLUMNS])
+    )

@@ -186,7 +186,7 @@ def loyalty_audience(spark, data_dir, as_of=None):
 
 
 def all_audiences(spark, data_dir, as_of=None):
-    return campaigns.all_audiences(Tables(spark, data_dir), _clock(as_of))
+    return analytics.all_audiences(Tables(spark, data_dir), _clock(as_of))
 
 
 def customer_campaign_eligibility(spark, data_dir, as_of=None):

@@ -129,3 +129,14 @@ def test_register_dedupe_prefers_contactable_latest_copy(spark):
     ]
     r = cust_ops.customer_register_dedupe(B.customers(spark, rows)).first()
     assert (r.nome, r.telefone, r.cpf, r.n_copies, r.n_phones) == ("Ana", "(11) 98765-4321", "12345678901", 2, 2)
+
+
+@pytest.mark.parametrize("as_of", ["2025-09-15 09:30:00", "2025-09-03 09:30:00"])
+def test_one_pass_audiences_equal_separate_plans(spark, data_root, as_of):
+    from clientela.plans import analytics
+
+    inputs = Tables(spark, f"{data_root}/odd")
+    clock = RunClock.at(as_of)
+    one_pass = Counter(map(tuple, analytics.all_audiences(inputs, clock).collect()))
+    separate = Counter(map(tuple, campaigns.all_audiences(inputs, clock).collect()))
+    assert one_pass == separate
