@@ -34,7 +34,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, iso_utc_text
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.history import ever_messaged, messaged_since
-from clientela.operators.sales import BUYER, on_or_after_local_day, purchase_recency, purchase_stats, voucher_sales
+from clientela.operators.sales import on_or_after_local_day, purchase_recency, purchase_stats, voucher_sales
 
 
 class AudienceInputs(Protocol):

@@ -20,7 +20,7 @@ from clientela.config import BIRTHDAY, LOYALTY, LOYALTY_SINCE, MIN_PURCHASES, IN
 from clientela.functions.timecalc import RunClock
 from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
 from clientela.operators.targets import change_summary, clear_scopes
-from clientela.plans import analytics, audiences, backfill, campaigns, examples, jobs, tenants
+from clientela.plans import analytics, audiences, backfill, examples, jobs, tenants
 from clientela.session import new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
 from clientela.sources.target_store import TargetStore

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clientela.functions.paths import is_message_path, path_campaign, path_cnpj, path_message_id
 from clientela.sources import fs
-from clientela.streaming.changes import message_change_feed
 
 KEY = ["cnpj", "campaignType", "messageId"]
 OP_RANK = {"create": 0, "update": 1, "delete": 2}

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 import builders as B
 from clientela.functions.timecalc import RunClock
 from clientela.operators.targets import clear_scopes, one_per_key, replace_scopes
@@ -122,3 +119,38 @@ def test_resolve_tenants_outcomes(spark):
         "b": (None, "no_cnpj"), "c": ("", "no_cnpj"), "d": (" 12.345 ", "ok"), "x": (None, "no_settings"),
         "e": ("111", "ok"),
     }
+
+
+def test_on_empty_clear_empties_scopes_without_audience(spark, scratch):
+    stored = B.targets(spark, [{"customerId": "1"}, {"account_id": "acct-9", "customerId": "4"}])
+    store = TargetStore.create(spark, f"{scratch}/store", stored)
+    inputs = _job_inputs(spark, [{"dataNascimento": T(1990, 1, 1)}], [("acct-1", "11111111000111")])
+    jobs.campaign_job(inputs, store, "birthday", CLOCK, on_empty="clear")
+    assert _keys(store.read()) == [("acct-9", "birthday", "4", "pending")]
+
+
+def test_report_covers_every_requested_account(spark, scratch):
+    store = TargetStore.create(spark, f"{scratch}/store", B.targets(spark, []))
+    settings = [("acct-1", "11111111000111"), ("acct-2", None), ("acct-3", "99999999000199")]
+    inputs = _job_inputs(spark, [{"dataNascimento": T(1990, 9, 15)}, {"id": 2, "dataNascimento": T(1990, 9, 15)}], settings)
+    result = jobs.daily_run(inputs, store, CLOCK, accounts=["acct-1", "acct-1", None, "", "acct-2", "acct-3", "nope"],
+                            campaigns=["birthday"])
+    report = {r.account_id: (r.outcome, r.n_targets, r.published) for r in result.report.collect()}
+    assert report == {
+        "acct-1": ("ok", 2, True), None: ("missing_account", None, False), "": ("missing_account", None, False),
+        "acct-2": ("no_cnpj", None, False), "acct-3": ("ok", 0, False), "nope": ("no_settings", None, False),
+    }
+
+
+def test_explicit_scopes_for_clear_and_read(spark, data_root):
+    from clientela import runner
+
+    data_dir = f"{data_root}/sf0.001"
+    stored = runner.Tables(spark, data_dir).targets
+    some = stored.select("account_id", "campaignType").distinct().orderBy("account_id", "campaignType").first()
+    scope = runner.stored_targets_scope(spark, data_dir, some.account_id, some.campaignType)
+    assert scope.count() == stored.where(
+        (stored.account_id == some.account_id) & (stored.campaignType == some.campaignType)).count() > 0
+    cleared = runner.clear_targets_scope(spark, data_dir, [(some.account_id, some.campaignType), ("nobody", "welcome")])
+    assert cleared.count() == stored.count() - scope.count()
+    assert runner.stored_targets_scope(spark, data_dir, "nobody", "birthday").count() == 0
