@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clientela.config import CAMPAIGNS
 from clientela.functions.timecalc import RunClock
+from clientela.operators.sizing import broadcast_if_small
 from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, one_per_key, replace_scopes, stamp_pending
 from clientela.plans.audiences import AudienceInputs
 from clientela.plans.campaigns import Campaign, campaign as as_campaign
@@ -98,7 +99,9 @@ def run_campaign(
 ) -> CampaignOutcome:
     """Select and publish one campaign for every resolved account."""
     camp = as_campaign(camp)
-    accounts = resolved.where(F.col("outcome") == OK).select("account_id", "cnpj")
+    # Accounts are few next to audiences: joining them by broadcast keeps a hot
+    # tenant's audience rows spread over the partitions they already sit in.
+    accounts = broadcast_if_small(resolved.where(F.col("outcome") == OK).select("account_id", "cnpj"))
     # The fresh rows are computed once and staged before any stored row is dropped.
     fresh = materialize(fresh_targets(inputs, accounts, camp, clock), store.staging_path(camp.name))
     cleared = None

@@ -21,7 +21,8 @@ from clientela.functions.timecalc import RunClock
 from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
 from clientela.operators.targets import change_summary, clear_scopes
 from clientela.plans import analytics, audiences, backfill, examples, jobs, tenants
-from clientela.session import new_work_dir
+from clientela.operators.sizing import broadcast_if_small
+from clientela.session import materialize, new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
 from clientela.sources.target_store import TargetStore
 from clientela.streaming import changes as chg, history_job, status_current
@@ -72,7 +73,8 @@ def clear_targets_scope(spark: SparkSession, data_dir: str, scopes=None) -> Data
     elif not isinstance(scopes, DataFrame):
         scopes = spark.createDataFrame([tuple(s) for s in scopes], "account_id string, campaignType string")
     store = TargetStore.create(spark, new_work_dir(spark, "clear-targets"), t.targets)
-    cleared = clear_scopes(store.read(), scopes)
+    scopes = materialize(scopes.select("account_id", "campaignType").distinct(), store.staging_path("scopes"))
+    cleared = clear_scopes(store.read(), broadcast_if_small(scopes))
     touched = [r[0] for r in scopes.select("campaignType").distinct().collect()]
     for c in touched:
         if c is not None:
