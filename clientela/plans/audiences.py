@@ -31,7 +31,7 @@ from clientela.config import (
     WELCOME,
 )
 from clientela.functions.phones import is_contactable, normalize_phone
-from clientela.functions.timecalc import RunClock, iso_utc_text
+from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.history import ever_messaged, messaged_since
 from clientela.operators.sales import on_or_after_local_day, purchase_recency, purchase_stats, voucher_sales
@@ -104,18 +104,40 @@ def welcome_audience(inputs: AudienceInputs, clock: RunClock) -> DataFrame:
     )
 
 
+def _not_recent(ts: Column, clock: RunClock, days: int) -> Column:
+    return ts.isNull() | (local_date(ts) < date_literal(clock.day(-days)))
+
+
 def reactivation_audience(
     inputs: AudienceInputs,
     clock: RunClock,
     inactive_days: int = INACTIVE_DAYS,
     cooldown_days: int = COOLDOWN_DAYS[REACTIVATION],
     voucher_days: int = VOUCHER_DAYS,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Lapsed buyers: last successful sale ``inactive_days`` or more local days ago.
 
     Without a reactivation message on or after ``D - cooldown_days`` and
     without a successful voucher sale on or after ``D - voucher_days``.
+    ``profile`` (from ``buyer_profile``) replaces the two scans of sales.
     """
+    if profile is not None:
+        days = days_between(clock.today_column(), local_date(F.col("last_purchase")))
+        lapsed = profile.where(
+            F.col("last_purchase").isNotNull() & (days >= inactive_days)
+            & _not_recent(F.col("last_voucher"), clock, voucher_days)
+        ).select("cnpj", "cpf", "last_purchase", days.alias("days_since_last_purchase"))
+        return (
+            _contact(inputs.customers.where(F.col("cpf").isNotNull()))
+            .join(lapsed, ["cnpj", "cpf"], "inner")
+            .join(messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti")
+            .select(
+                "cnpj", "customerId", "name", _phone(),
+                iso_utc_text(F.col("last_purchase")).alias("lastPurchaseDate"),
+                F.col("days_since_last_purchase").alias("daysSinceLastPurchase"),
+            )
+        )
     lapsed = (
         purchase_recency(inputs.sales.where(F.col("cpfCliente").isNotNull()), clock)
         .where(F.col("days_since_last_purchase") >= inactive_days)
@@ -142,23 +164,39 @@ def loyalty_audience(
     cooldown_days: int = COOLDOWN_DAYS[LOYALTY],
     voucher_days: int = VOUCHER_DAYS,
     ordered: bool = True,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Frequent buyers: ``min_purchases`` or more successful sales from ``since`` to ``D``.
 
     Without a loyalty message on or after ``D - cooldown_days`` and without a
     successful voucher sale on or after ``D - voucher_days``. Most purchases
-    first when ``ordered``; publishing skips the sort.
+    first when ``ordered``; publishing skips the sort. ``profile`` (from
+    ``buyer_profile`` with the same ``since``) replaces the two scans of sales.
     """
-    frequent = (
-        purchase_stats(inputs.sales.where(F.col("cpfCliente").isNotNull()), clock, since)
-        .where(F.col("purchase_count") >= min_purchases)
-        .withColumnRenamed("cpfCliente", "cpf")
-    )
+    if profile is not None:
+        frequent = profile.where(
+            (F.col("period_count") >= min_purchases) & _not_recent(F.col("last_voucher"), clock, voucher_days)
+        ).select(
+            "cnpj", "cpf",
+            F.col("period_count").alias("purchase_count"),
+            F.col("period_spent").alias("total_spent"),
+            F.col("period_last").alias("last_purchase"),
+        )
+        joined = _contact(inputs.customers.where(F.col("cpf").isNotNull())).join(frequent, ["cnpj", "cpf"], "inner")
+    else:
+        frequent = (
+            purchase_stats(inputs.sales.where(F.col("cpfCliente").isNotNull()), clock, since)
+            .where(F.col("purchase_count") >= min_purchases)
+            .withColumnRenamed("cpfCliente", "cpf")
+        )
+        joined = (
+            _contact(inputs.customers.where(F.col("cpf").isNotNull()))
+            .join(frequent, ["cnpj", "cpf"], "inner")
+            .join(_recent_voucher_cpfs(inputs.sales, clock, voucher_days), ["cnpj", "cpf"], "left_anti")
+        )
     out = (
-        _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-        .join(frequent, ["cnpj", "cpf"], "inner")
+        joined
         .join(messaged_since(inputs.history, LOYALTY, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti")
-        .join(_recent_voucher_cpfs(inputs.sales, clock, voucher_days), ["cnpj", "cpf"], "left_anti")
         .select(
             "cnpj", "customerId", "name", _phone(),
             F.col("purchase_count").alias("purchaseCount"),

@@ -26,29 +26,42 @@ class Campaign:
     ``payload`` names the columns copied into ``data``. When a customer id is
     selected more than once for an account, the row that is smallest by
     ``tie_break`` (ascending, NULLs last) is kept.
+    ``uses_buyer_profile`` marks campaigns that read the run's shared
+    per-buyer profile instead of scanning sales themselves.
     """
 
     name: str
     select: Callable[[audiences.AudienceInputs, RunClock], DataFrame]
     payload: tuple[str, ...]
     tie_break: tuple[str, ...] = field(default=("phone", "name"))
+    uses_buyer_profile: bool = False
+
+
+def _profile(inputs):
+    """A per-buyer profile shared by several campaigns of one run, if staged."""
+    return getattr(inputs, "buyer_profile", None)
+
+
+def _reactivation(inputs, clock):
+    return audiences.reactivation_audience(inputs, clock, profile=_profile(inputs))
 
 
 def _loyalty_unordered(inputs, clock):
-    return audiences.loyalty_audience(inputs, clock, ordered=False)
+    return audiences.loyalty_audience(inputs, clock, ordered=False, profile=_profile(inputs))
 
 
 BUILT_IN = {
     BIRTHDAY: Campaign(BIRTHDAY, audiences.birthday_audience, ("birthDate", "registrationDate")),
     WELCOME: Campaign(WELCOME, audiences.welcome_audience, ("registrationDate",)),
     REACTIVATION: Campaign(
-        REACTIVATION, audiences.reactivation_audience, ("lastPurchaseDate", "daysSinceLastPurchase")
+        REACTIVATION, _reactivation, ("lastPurchaseDate", "daysSinceLastPurchase"), uses_buyer_profile=True
     ),
     LOYALTY: Campaign(
         LOYALTY,
         _loyalty_unordered,
         ("purchaseCount", "totalSpent", "lastPurchaseDate"),
         tie_break=("purchaseCount", "phone", "name"),
+        uses_buyer_profile=True,
     ),
 }
 

@@ -18,6 +18,7 @@ reported and the others still publish.
 from __future__ import annotations
 
 from collections.abc import Iterable
+import dataclasses
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from clientela.config import CAMPAIGNS
 from clientela.functions.timecalc import RunClock
 from clientela.operators.sizing import broadcast_if_small
 from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, one_per_key, replace_scopes, stamp_pending
+from clientela.plans.analytics import buyer_profile
 from clientela.plans.audiences import AudienceInputs
 from clientela.plans.campaigns import Campaign, campaign as as_campaign
 from clientela.plans.tenants import OK, requested_accounts, resolve_tenants
@@ -42,6 +44,7 @@ class JobInputs:
     sales: DataFrame
     history: DataFrame
     settings: DataFrame
+    buyer_profile: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables) -> "JobInputs":
@@ -157,8 +160,16 @@ def daily_run(
         store.staging_path("accounts"),
     )
     result = RunResult(resolved=resolved, store=store)
-    for c in campaigns:
-        camp = as_campaign(c)
+    campaigns = [as_campaign(c) for c in campaigns]
+    if inputs.buyer_profile is None and sum(c.uses_buyer_profile for c in campaigns) > 1:
+        # One scan of sales serves every campaign that needs buyer facts. If
+        # staging it fails, those campaigns scan sales themselves.
+        try:
+            profile = materialize(buyer_profile(inputs.sales, clock), store.staging_path("buyers"))
+            inputs = dataclasses.replace(inputs, buyer_profile=profile)
+        except Exception:  # the campaigns below report their own failures
+            pass
+    for camp in campaigns:
         try:
             result.outcomes.append(run_campaign(inputs, store, camp, clock, resolved, on_empty))
         except Exception as exc:  # one campaign's failure must not stop the others

@@ -140,3 +140,16 @@ def test_one_pass_audiences_equal_separate_plans(spark, data_root, as_of):
     one_pass = Counter(map(tuple, analytics.all_audiences(inputs, clock).collect()))
     separate = Counter(map(tuple, campaigns.all_audiences(inputs, clock).collect()))
     assert one_pass == separate
+
+
+@pytest.mark.parametrize("as_of", ["2025-09-15 09:30:00", "2025-06-01 09:30:00"])
+def test_shared_buyer_profile_gives_the_same_audiences(spark, data_root, as_of):
+    from clientela.plans import analytics, audiences
+
+    inputs = Tables(spark, f"{data_root}/odd")
+    clock = RunClock.at(as_of)
+    profile = analytics.buyer_profile(inputs.sales, clock)
+    for select in (audiences.reactivation_audience, audiences.loyalty_audience):
+        direct = Counter(map(tuple, select(inputs, clock).collect()))
+        shared = Counter(map(tuple, select(inputs, clock, profile=profile).collect()))
+        assert direct == shared
