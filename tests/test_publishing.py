@@ -154,3 +154,26 @@ def test_explicit_scopes_for_clear_and_read(spark, data_root):
     cleared = runner.clear_targets_scope(spark, data_dir, [(some.account_id, some.campaignType), ("nobody", "welcome")])
     assert cleared.count() == stored.count() - scope.count()
     assert runner.stored_targets_scope(spark, data_dir, "nobody", "birthday").count() == 0
+
+
+def test_custom_campaign_publishes_through_the_shared_step(spark, scratch):
+    from clientela.plans.examples import ANNIVERSARY_CAMPAIGN
+
+    stored = B.targets(spark, [{"customerId": "8"}, {"campaignType": "anniversary", "customerId": "9"}])
+    store = TargetStore.create(spark, f"{scratch}/store", stored)
+    customers = [
+        {"id": 1, "dataCadastro": T(2024, 9, 15, 12)},               # first anniversary today
+        {"id": 2, "dataCadastro": T(2025, 9, 15, 4)},                # registered today: no anniversary yet
+        {"id": 3, "dataCadastro": T(2023, 9, 16, 2, 30)},            # local date 2023-09-15
+        {"id": 4, "dataCadastro": T(2022, 9, 15, 12)},               # greeted 100 days ago
+        {"id": 5, "dataCadastro": T(2022, 9, 15, 12), "telefone": "1234"},
+    ]
+    history = [{"user_id": "4", "campaign_type": "anniversary", "sent_at": T(2025, 6, 7)}]
+    inputs = _job_inputs(spark, customers, [("acct-1", "11111111000111")], history=history)
+    jobs.daily_run(inputs, store, CLOCK, campaigns=[ANNIVERSARY_CAMPAIGN])
+    assert _keys(store.read()) == [
+        ("acct-1", "anniversary", "1", "pending"), ("acct-1", "anniversary", "3", "pending"),
+        ("acct-1", "birthday", "8", "pending"),
+    ]
+    row = store.read().where("customerId = '3'").first()
+    assert row.data.registrationDate == "2023-09-16T02:30:00.000Z" and row.data.birthDate is None
