@@ -11,7 +11,7 @@ that run it (two accounts may share a tenant). Publishing follows these rules:
   leaves every scope either old or new, and a rerun at the same ``as_of``
   converges on the same table.
 
-Campaigns run one after another and independently: a failing campaign is
+Campaigns run independently (concurrently by default): a failing campaign is
 reported and the others still publish.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,8 +153,13 @@ def daily_run(
     accounts: Iterable[str | None] | DataFrame | None = None,
     campaigns: Iterable[Campaign | str] = CAMPAIGNS,
     on_empty: str = "keep",
+    parallel: bool = True,
 ) -> RunResult:
-    """The scheduled run: every campaign for every requested account at one ``as_of``."""
+    """The scheduled run: every campaign for every requested account at one ``as_of``.
+
+    Campaigns are independent; with ``parallel`` their jobs are submitted
+    concurrently, otherwise one after another.
+    """
     spark: SparkSession = inputs.customers.sparkSession
     resolved = materialize(
         resolve_tenants(inputs.settings, requested_accounts(spark, inputs.settings, accounts)),
@@ -169,11 +175,20 @@ def daily_run(
             inputs = dataclasses.replace(inputs, buyer_profile=profile)
         except Exception:  # the campaigns below report their own failures
             pass
-    for camp in campaigns:
+
+    def attempt(camp: Campaign) -> CampaignOutcome:
         try:
-            result.outcomes.append(run_campaign(inputs, store, camp, clock, resolved, on_empty))
+            return run_campaign(inputs, store, camp, clock, resolved, on_empty)
         except Exception as exc:  # one campaign's failure must not stop the others
-            result.outcomes.append(CampaignOutcome(camp.name, error=f"{type(exc).__name__}: {exc}"))
+            return CampaignOutcome(camp.name, error=f"{type(exc).__name__}: {exc}")
+
+    if parallel and len(campaigns) > 1:
+        # Campaigns commit to separate slices, so their Spark jobs can run side
+        # by side and fill the cluster while any one of them is in a small stage.
+        with ThreadPoolExecutor(max_workers=len(campaigns)) as pool:
+            result.outcomes.extend(pool.map(attempt, campaigns))
+    else:
+        result.outcomes.extend(attempt(c) for c in campaigns)
     result.report = run_report(resolved, result.outcomes)
     return result
 
