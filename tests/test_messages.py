@@ -119,3 +119,17 @@ def test_status_state_ignores_arrival_order(spark):
     ]
     out = status_current.current_status(status_current.message_state(B.changes(spark, rows))).collect()
     assert [(r.messageId, r.status, r.n_events) for r in out] == [("m1", "delivered", 3)]
+
+
+def test_compacted_status_table_equals_merged_batches(spark, data_root, scratch):
+    changes, parts = _arrivals(spark, data_root, parts=2)
+    source, table, ck = f"{scratch}/source", f"{scratch}/status", f"{scratch}/ck"
+    for p in parts:
+        p.write.mode("append").parquet(source)
+        status_current.start_status_upsert(
+            history_job.read_change_stream(spark, source), table, ck
+        ).awaitTermination()
+    merged = status_current.read_state(spark, table)
+    snapshot = status_current.compact_status_table(spark, table, f"{scratch}/snapshot")
+    assert _bag(snapshot, merged.columns) == _bag(merged, merged.columns)
+    assert snapshot.count() == merged.select("cnpj", "campaignType", "messageId").distinct().count()
