@@ -166,7 +166,8 @@ def daily_run(
         store.staging_path("accounts"),
     )
     result = RunResult(resolved=resolved, store=store)
-    campaigns = [as_campaign(c) for c in campaigns]
+    # One entry per campaign name: each name owns one slice of the store.
+    campaigns = list({c.name: c for c in map(as_campaign, campaigns)}.values())
     if inputs.buyer_profile is None and sum(c.uses_buyer_profile for c in campaigns) > 1:
         # One scan of sales serves every campaign that needs buyer facts. If
         # staging it fails, those campaigns scan sales themselves.
