@@ -15,6 +15,7 @@ from clientela.config import FIXED_OFFSET_HOURS, VOUCHER_DAYS
 from clientela.functions.phones import digit_count, is_contactable, normalize_phone, phone_class, phone_digits
 from clientela.functions.timecalc import RunClock, date_literal, fixed_offset_date, local_date, ntz_literal
 from clientela.operators.sales import purchase_recency, recent_voucher_users, successful_sales
+from clientela.operators.sizing import join_skipping_null_keys
 
 CUSTOMER_COLUMNS = ["cnpj", "id", "nome", "cpf", "telefone", "dataNascimento", "dataCadastro"]
 
@@ -173,15 +174,14 @@ def voucher_user_exclusion(customers: DataFrame, sales: DataFrame, clock: RunClo
     users = recent_voucher_users(sales.where(F.col("cpfCliente").isNotNull()), clock, days).withColumnRenamed(
         "cpfCliente", "cpf"
     )
-    return customers.join(users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
+    return join_skipping_null_keys(customers, users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
 
 
 def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Per tenant, successful sales whose buyer matches no customer ``cpf`` of that tenant."""
     known = customers.where(F.col("cpf").isNotNull()).select("cnpj", F.col("cpf").alias("cpfCliente")).distinct()
     return (
-        successful_sales(sales)
-        .join(known, ["cnpj", "cpfCliente"], "left_anti")
+        join_skipping_null_keys(successful_sales(sales), known, ["cnpj", "cpfCliente"], "left_anti")
         .groupBy("cnpj")
         .agg(
             F.count(F.lit(1)).alias("n_sales"),

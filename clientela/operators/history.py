@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.timecalc import RunClock, local_date
 from clientela.operators.sales import on_or_after_local_day
+from clientela.operators.sizing import join_skipping_null_keys
 
 
 def campaign_history(history: DataFrame, campaign: str) -> DataFrame:
@@ -121,7 +122,7 @@ def orphan_history_rows(customers: DataFrame, history: DataFrame) -> DataFrame:
     """Per tenant and campaign, log rows whose recipient matches no customer of that tenant."""
     known = with_customer_id(customers).select("cnpj", F.col("customerId").alias("user_id")).distinct()
     return (
-        history.join(known, ["cnpj", "user_id"], "left_anti")
+        join_skipping_null_keys(history, known, ["cnpj", "user_id"], "left_anti")
         .groupBy("cnpj", "campaign_type")
         .agg(
             F.count(F.lit(1)).alias("orphan_rows"),

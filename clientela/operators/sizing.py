@@ -19,3 +19,45 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# NULL-key rows are spread over this many join keys per tenant.
+NULL_SPREAD = 4096
+
+
+def _any_null(keys: list[str]):
+    cond = None
+    for k in keys:
+        c = F.col(k).isNull()
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
+def join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``left.join(right, keys, how)`` for string keys, without piling NULL keys on one reducer.
+
+    A left row whose key has a NULL can never match, yet a shuffle join would
+    send all of them (per tenant) to one reducer. Here such rows get their key
+    replaced by a spread value (a hash of the row) and a flag that the right
+    side never carries, so they still cannot match but spread evenly; the
+    input is read once. ``left`` joins return them with NULL right columns,
+    ``left_anti`` keeps them, ``inner`` and ``left_semi`` drop them up front.
+    """
+    if how in ("inner", "left_semi"):
+        return left.where(~_any_null(keys)).join(right, keys, how)
+    if how not in ("left", "left_outer", "leftouter", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    is_null = _any_null(keys)
+    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_SPREAD)).cast("string"))
+    salted = left.select(
+        "*",
+        is_null.alias("_null_key"),
+        *[F.when(is_null, spread).otherwise(F.col(k).cast("string")).alias(f"_key_{i}") for i, k in enumerate(keys)],
+    )
+    other = right.select(
+        *[F.col(k).cast("string").alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.lit(False).alias("_null_key"),
+        *[F.col(c) for c in right.columns if c not in keys],
+    )
+    on = ["_null_key"] + [f"_key_{i}" for i in range(len(keys))]
+    return salted.join(other, on, how).drop(*on)
