@@ -178,14 +178,22 @@ def voucher_user_exclusion(customers: DataFrame, sales: DataFrame, clock: RunClo
 
 
 def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per tenant, successful sales whose buyer matches no customer ``cpf`` of that tenant."""
+    """Per tenant, successful sales whose buyer matches no customer ``cpf`` of that tenant.
+
+    Sales are reduced to one row per buyer before the anti-join, so a hot
+    buyer key (a placeholder ``cpf``) is combined map-side and the join sees
+    it once.
+    """
     known = customers.where(F.col("cpf").isNotNull()).select("cnpj", F.col("cpf").alias("cpfCliente")).distinct()
+    per_buyer = successful_sales(sales).groupBy("cnpj", "cpfCliente").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor").alias("spent")
+    )
     return (
-        join_skipping_null_keys(successful_sales(sales), known, ["cnpj", "cpfCliente"], "left_anti")
+        join_skipping_null_keys(per_buyer, known, ["cnpj", "cpfCliente"], "left_anti")
         .groupBy("cnpj")
         .agg(
-            F.count(F.lit(1)).alias("n_sales"),
-            F.sum("valor").cast("decimal(28,2)").alias("total_valor"),
-            F.countDistinct("cpfCliente").alias("n_buyers"),
+            F.sum("n").cast("long").alias("n_sales"),
+            F.sum("spent").cast("decimal(28,2)").alias("total_valor"),
+            F.count("cpfCliente").alias("n_buyers"),
         )
     )

@@ -119,13 +119,20 @@ def campaign_message_funnel(history: DataFrame, zone: str | None = None) -> Data
 
 
 def orphan_history_rows(customers: DataFrame, history: DataFrame) -> DataFrame:
-    """Per tenant and campaign, log rows whose recipient matches no customer of that tenant."""
+    """Per tenant and campaign, log rows whose recipient matches no customer of that tenant.
+
+    The log is reduced per (recipient, message) before the anti-join, which
+    folds insert retries and status rows of one message map-side.
+    """
     known = with_customer_id(customers).select("cnpj", F.col("customerId").alias("user_id")).distinct()
+    per_message = history.groupBy(
+        "cnpj", "campaign_type", "user_id", F.col("metadata.messageId").alias("messageId")
+    ).agg(F.count(F.lit(1)).alias("n"))
     return (
-        join_skipping_null_keys(history, known, ["cnpj", "user_id"], "left_anti")
+        join_skipping_null_keys(per_message, known, ["cnpj", "user_id"], "left_anti")
         .groupBy("cnpj", "campaign_type")
         .agg(
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.countDistinct(F.col("metadata.messageId")).alias("orphan_messages"),
+            F.sum("n").cast("long").alias("orphan_rows"),
+            F.countDistinct("messageId").alias("orphan_messages"),
         )
     )
