@@ -1,0 +1 @@
+"""Campaign audiences, campaign definitions, publishing jobs, one-pass analytics and backfill."""

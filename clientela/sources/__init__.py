@@ -1,0 +1 @@
+"""Readers with explicit schemas, the versioned target store and folder listing."""
