@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientela import schemas
+from clientela.functions.timecalc import instant_to_utc_ntz
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -27,6 +28,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def utc_instants(df: DataFrame) -> DataFrame:
+    """Convert every zoned ``timestamp`` column of ``df`` to a UTC ``timestamp_ntz``.
+
+    For sources (JDBC, JSON, zoned Parquet) whose instants arrive as
+    ``timestamp``: the rules need UTC wall-clock values that no session time
+    zone can shift. Other columns are left as they are.
+    """
+    return df.select(*[
+        instant_to_utc_ntz(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
 def exact_in(column: Column, values: Iterable | None) -> Column | None:
     """``column`` is exactly one of ``values``; NULLs in the list match nothing."""
     if values is None:

@@ -51,11 +51,11 @@ OUTPUT_COLUMNS = ["cnpj", "campaignType", "messageId", "userId", "sentAt", "stat
 
 
 def _op_rank() -> Column:
-    rank = F.lit(None).cast("int")
-    expr = None
-    for op, r in OP_RANK.items():
-        expr = (F.when(F.col("op") == op, r) if expr is None else expr.when(F.col("op") == op, r))
-    return expr.otherwise(rank)
+    """Rank of an event among events of equal time: delete over update over create."""
+    op = F.col("op")
+    return F.when(op == "create", OP_RANK["create"]).when(op == "update", OP_RANK["update"]).when(
+        op == "delete", OP_RANK["delete"]
+    )
 
 
 def message_state(changes: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def test_spend_quartiles_have_rank_error_within_one_percent(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     clock = RunClock.at()
     spends = defaultdict(list)
-    for r in (cust_ops.successful_sales(t.sales) if False else t.sales).where("status = 'SUCESSO'").where(
+    for r in t.sales.where("status = 'SUCESSO'").where(
         F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("America/Sao_Paulo"), "data")).between("2024-12-01", "2025-09-15")
     ).groupBy("cnpj", "cpfCliente").agg(F.sum("valor").alias("s")).where("s IS NOT NULL").collect():
         spends[r.cnpj].append(float(r.s))

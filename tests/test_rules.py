@@ -209,3 +209,19 @@ def test_result_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1] == results[2]
+
+
+def test_zoned_instants_become_utc_wall_clock(spark):
+    from clientela.sources.tables import utc_instants
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([("x",)], "k string").select(
+            "k", F.to_timestamp(F.lit("2025-09-15 06:30:00")).alias("t"))
+        out = utc_instants(df)
+        assert dict(out.dtypes)["t"] == "timestamp_ntz"
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert out.first().t == T(2025, 9, 15, 9, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
