@@ -41,14 +41,17 @@ def contact_keys(customers: DataFrame) -> DataFrame:
 
 
 def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: ``(cnpj, id, label, changed)``, ``changed`` when the label went down."""
     key_min = edges.join(labels, ["cnpj", "id"]).groupBy("cnpj", "key").agg(F.min("label").alias("kl"))
     from_keys = edges.join(key_min, ["cnpj", "key"]).groupBy("cnpj", "id").agg(F.min("kl").alias("cl"))
     merged = labels.join(from_keys, ["cnpj", "id"], "left").select(
-        "cnpj", "id", F.least(F.col("label"), F.coalesce(F.col("cl"), F.col("label"))).alias("label")
+        "cnpj", "id", F.col("label").alias("old"),
+        F.least(F.col("label"), F.coalesce(F.col("cl"), F.col("label"))).alias("label"),
     )
     parent = merged.select("cnpj", F.col("id").alias("label"), F.col("label").alias("parent_label"))
+    jumped = F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label")))
     return merged.join(parent, ["cnpj", "label"], "left").select(
-        "cnpj", "id", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+        "cnpj", "id", jumped.alias("label"), (jumped != F.col("old")).alias("changed")
     )
 
 
@@ -57,15 +60,14 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     spark = customers.sparkSession
     work = new_work_dir(spark, "contact-clusters")
     edges = materialize(contact_keys(customers), f"{work}/edges")
-    labels = materialize(customers.select("cnpj", "id").distinct().withColumn("label", F.col("id")), f"{work}/round-0")
+    # Round 0 (every id its own label) is a cheap projection, not worth writing.
+    labels = customers.select("cnpj", "id").distinct().withColumn("label", F.col("id"))
     for n in range(1, MAX_ROUNDS + 1):
-        nxt = materialize(_propagate(edges, labels), f"{work}/round-{n}")
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), ["cnpj", "id"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        if n > 1:
+        written = materialize(_propagate(edges, labels), f"{work}/round-{n}")
+        changed = written.where(F.col("changed")).limit(1).count()
+        if n > 2:
             fs.delete_tree(spark, f"{work}/round-{n - 2}")
-        labels = nxt
+        labels = written.select("cnpj", "id", "label")
         if changed == 0:
             break
     else:
