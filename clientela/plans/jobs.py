@@ -100,12 +100,16 @@ def run_campaign(
     clock: RunClock,
     resolved: DataFrame,
     on_empty: str = "keep",
+    accounts: DataFrame | None = None,
 ) -> CampaignOutcome:
-    """Select and publish one campaign for every resolved account."""
+    """Select and publish one campaign for every resolved account.
+
+    ``accounts`` (the ``ok`` rows of ``resolved``, possibly with a broadcast
+    hint) is derived here when not given.
+    """
     camp = as_campaign(camp)
-    # Accounts are few next to audiences: joining them by broadcast keeps a hot
-    # tenant's audience rows spread over the partitions they already sit in.
-    accounts = broadcast_if_small(resolved.where(F.col("outcome") == OK).select("account_id", "cnpj"))
+    if accounts is None:
+        accounts = ok_accounts(resolved)
     # The fresh rows are computed once and staged before any stored row is dropped.
     fresh = materialize(fresh_targets(inputs, accounts, camp, clock), store.staging_path(camp.name))
     cleared = None
@@ -118,6 +122,16 @@ def run_campaign(
     return CampaignOutcome(camp.name, counts=counts, version=version)
 
 
+def ok_accounts(resolved: DataFrame) -> DataFrame:
+    """``(account_id, cnpj)`` of the accounts that can run.
+
+    Accounts are few next to audiences: joining them by broadcast (after a
+    size check) keeps a hot tenant's audience rows in the partitions they
+    already sit in instead of shuffling them all to one reducer by ``cnpj``.
+    """
+    return broadcast_if_small(resolved.where(F.col("outcome") == OK).select("account_id", "cnpj"))
+
+
 def run_report(resolved: DataFrame, outcomes: list[CampaignOutcome]) -> DataFrame:
     """Per requested account and campaign: outcome, audience size and whether it published."""
     spark = resolved.sparkSession
@@ -177,9 +191,11 @@ def daily_run(
         except Exception:  # the campaigns below report their own failures
             pass
 
+    accounts = ok_accounts(resolved)
+
     def attempt(camp: Campaign) -> CampaignOutcome:
         try:
-            return run_campaign(inputs, store, camp, clock, resolved, on_empty)
+            return run_campaign(inputs, store, camp, clock, resolved, on_empty, accounts)
         except Exception as exc:  # one campaign's failure must not stop the others
             return CampaignOutcome(camp.name, error=f"{type(exc).__name__}: {exc}")
 
