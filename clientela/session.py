@@ -42,11 +42,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable (reliable, on the shared folder)."""
-    work_root(spark)
-
-
 def materialize(df, path: str):
     """Write ``df`` once to ``path`` (Parquet) and return a DataFrame reading it.
 
