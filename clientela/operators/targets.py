@@ -103,3 +103,17 @@ def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum((1 - F.col("b")) * F.col("a")).cast("long").alias("added"),
         F.sum(F.col("b") * (1 - F.col("a"))).cast("long").alias("removed"),
     )
+
+
+def targets_status_summary(targets: DataFrame) -> DataFrame:
+    """Per account, campaign and sender status: targets, attempts and age.
+
+    Shows how far the sender got with each published audience (pending,
+    sent, failed, skipped) and how many send attempts it spent.
+    """
+    return targets.groupBy("account_id", "campaignType", "status").agg(
+        F.count(F.lit(1)).alias("n_targets"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.min("createdAt").alias("oldest_created"),
+        F.max("createdAt").alias("newest_created"),
+    )

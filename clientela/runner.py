@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clientela.config import BIRTHDAY, LOYALTY, LOYALTY_SINCE, MIN_PURCHASES, INACTIVE_DAYS, VOUCHER_DAYS, WELCOME
 from clientela.functions.timecalc import RunClock
 from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
+from clientela.operators import targets as target_ops
 from clientela.operators.targets import change_summary, clear_scopes
 from clientela.plans import analytics, audiences, backfill, examples, jobs, tenants
 from clientela.operators.sizing import broadcast_if_small
@@ -61,6 +62,11 @@ def stored_targets_scope(
     return t.targets.where(F.col("campaignType") == campaign).join(first, "account_id", "left_semi")
 
 
+def targets_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored targets per account, campaign and sender status."""
+    return target_ops.targets_status_summary(Tables(spark, data_dir).targets)
+
+
 def clear_targets_scope(spark: SparkSession, data_dir: str, scopes=None) -> DataFrame:
     """Delete whole scopes and publish the result as a new snapshot.
 
