@@ -34,7 +34,7 @@ from clientela.plans.audiences import AudienceInputs
 from clientela.plans.campaigns import Campaign, campaign as as_campaign
 from clientela.plans.tenants import OK, requested_accounts, resolve_tenants
 from clientela.session import materialize
-from clientela.sources.target_store import TargetStore
+from clientela.sources.target_store import TargetStore, encode_name
 
 
 @dataclass
@@ -87,6 +87,7 @@ class RunResult:
     outcomes: list[CampaignOutcome] = field(default_factory=list)
     report: DataFrame | None = None
     store: TargetStore | None = None
+    run_dir: str | None = None
 
     @property
     def errors(self) -> dict[str, str]:
@@ -101,24 +102,35 @@ def run_campaign(
     resolved: DataFrame,
     on_empty: str = "keep",
     accounts: DataFrame | None = None,
+    run_dir: str | None = None,
 ) -> CampaignOutcome:
     """Select and publish one campaign for every resolved account.
 
     ``accounts`` (the ``ok`` rows of ``resolved``, possibly with a broadcast
-    hint) is derived here when not given.
+    hint) is derived here when not given. The audience size per account is
+    written under ``run_dir``; the staged fresh rows are removed once the
+    slice that copies them is committed.
     """
     camp = as_campaign(camp)
+    if on_empty not in ("keep", "clear"):
+        raise ValueError("on_empty must be 'keep' or 'clear'")
     if accounts is None:
         accounts = ok_accounts(resolved)
-    # The fresh rows are computed once and staged before any stored row is dropped.
-    fresh = materialize(fresh_targets(inputs, accounts, camp, clock), store.staging_path(camp.name))
-    cleared = None
-    if on_empty == "clear":
-        cleared = accounts.select("account_id", F.lit(camp.name).alias("campaignType"))
-    elif on_empty != "keep":
-        raise ValueError("on_empty must be 'keep' or 'clear'")
-    version = publish(store, camp, fresh, cleared)
-    counts = fresh.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_targets"))
+    run_dir = run_dir or store.new_run_dir()
+    staged = store.staging_path(camp.name)
+    try:
+        # The fresh rows are computed once and staged before any stored row is dropped.
+        fresh = materialize(fresh_targets(inputs, accounts, camp, clock), staged)
+        cleared = None
+        if on_empty == "clear":
+            cleared = accounts.select("account_id", F.lit(camp.name).alias("campaignType"))
+        version = publish(store, camp, fresh, cleared)
+        counts = materialize(
+            fresh.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_targets")),
+            f"{run_dir}/counts/{encode_name(camp.name)}",
+        )
+    finally:
+        store.discard(staged)
     return CampaignOutcome(camp.name, counts=counts, version=version)
 
 
@@ -175,18 +187,21 @@ def daily_run(
     concurrently, otherwise one after another.
     """
     spark: SparkSession = inputs.customers.sparkSession
+    run_dir = store.new_run_dir()
     resolved = materialize(
         resolve_tenants(inputs.settings, requested_accounts(spark, inputs.settings, accounts)),
-        store.staging_path("accounts"),
+        f"{run_dir}/accounts",
     )
-    result = RunResult(resolved=resolved, store=store)
+    result = RunResult(resolved=resolved, store=store, run_dir=run_dir)
     # One entry per campaign name: each name owns one slice of the store.
     campaigns = list({c.name: c for c in map(as_campaign, campaigns)}.values())
+    staged_profile = None
     if inputs.buyer_profile is None and sum(c.uses_buyer_profile for c in campaigns) > 1:
         # One scan of sales serves every campaign that needs buyer facts. If
         # staging it fails, those campaigns scan sales themselves.
+        staged_profile = store.staging_path("buyers")
         try:
-            profile = materialize(buyer_profile(inputs.sales, clock), store.staging_path("buyers"))
+            profile = materialize(buyer_profile(inputs.sales, clock), staged_profile)
             inputs = dataclasses.replace(inputs, buyer_profile=profile)
         except Exception:  # the campaigns below report their own failures
             pass
@@ -195,18 +210,23 @@ def daily_run(
 
     def attempt(camp: Campaign) -> CampaignOutcome:
         try:
-            return run_campaign(inputs, store, camp, clock, resolved, on_empty, accounts)
+            return run_campaign(inputs, store, camp, clock, resolved, on_empty, accounts, run_dir)
         except Exception as exc:  # one campaign's failure must not stop the others
             return CampaignOutcome(camp.name, error=f"{type(exc).__name__}: {exc}")
 
-    if parallel and len(campaigns) > 1:
-        # Campaigns commit to separate slices, so their Spark jobs can run side
-        # by side and fill the cluster while any one of them is in a small stage.
-        with ThreadPoolExecutor(max_workers=len(campaigns)) as pool:
-            result.outcomes.extend(pool.map(attempt, campaigns))
-    else:
-        result.outcomes.extend(attempt(c) for c in campaigns)
-    result.report = run_report(resolved, result.outcomes)
+    try:
+        if parallel and len(campaigns) > 1:
+            # Campaigns commit to separate slices, so their Spark jobs can run side
+            # by side and fill the cluster while any one of them is in a small stage.
+            with ThreadPoolExecutor(max_workers=len(campaigns)) as pool:
+                result.outcomes.extend(pool.map(attempt, campaigns))
+        else:
+            result.outcomes.extend(attempt(c) for c in campaigns)
+    finally:
+        if staged_profile is not None:
+            store.discard(staged_profile)
+    # The report is a table of its own in the run's folder.
+    result.report = materialize(run_report(resolved, result.outcomes), f"{run_dir}/report")
     return result
 
 

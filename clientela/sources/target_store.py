@@ -18,6 +18,7 @@ grow, so a half-written folder left by a stopped run is never reused.
 
 from __future__ import annotations
 
+import datetime
 import re
 import uuid
 
@@ -39,6 +40,11 @@ def _encode(campaign: str) -> str:
     return "x-" + campaign.encode("utf-8").hex()
 
 
+def encode_name(campaign: str) -> str:
+    """A folder-safe form of a campaign name."""
+    return _encode(campaign)
+
+
 def _decode(name: str) -> str:
     if name.startswith("x-"):
         return bytes.fromhex(name[2:]).decode("utf-8")
@@ -71,6 +77,16 @@ class TargetStore:
         """A new folder for rows a job stages before committing them."""
         return f"{self.root}/staging/{_encode(name)}-{uuid.uuid4().hex[:12]}"
 
+    def new_run_dir(self) -> str:
+        """A new folder for one run's record: accounts, counts and report."""
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{self.root}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def discard(self, path: str) -> None:
+        """Remove a staging folder this process created, once nothing reads it."""
+        if path.startswith(f"{self.root}/staging/") and fs.exists(self.spark, path):
+            fs.delete_tree(self.spark, path)
+
     def _slice_path(self, campaign: str, version: int) -> str:
         return f"{self.root}/slices/{_encode(campaign)}/v={version:08d}"
 

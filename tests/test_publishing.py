@@ -177,3 +177,18 @@ def test_custom_campaign_publishes_through_the_shared_step(spark, scratch):
     ]
     row = store.read().where("customerId = '3'").first()
     assert row.data.registrationDate == "2023-09-16T02:30:00.000Z" and row.data.birthDate is None
+
+
+def test_run_leaves_no_staged_copies_and_writes_its_report(spark, scratch):
+    from clientela.sources import fs
+
+    store = TargetStore.create(spark, f"{scratch}/store", B.targets(spark, [{"customerId": "1"}]))
+    customers = [{"dataNascimento": T(1990, 9, 15)}, {"id": 2, "cpf": "9", "dataNascimento": T(1990, 1, 1)}]
+    sales = [{"cpfCliente": "9", "data": T(2025, 3, 1) + dt.timedelta(days=i)} for i in range(6)]
+    inputs = _job_inputs(spark, customers, [("acct-1", "11111111000111")], sales=sales)
+    result = jobs.daily_run(inputs, store, CLOCK)
+    assert fs.child_dirs(spark, f"{scratch}/store/staging") == []
+    saved = spark.read.parquet(f"{result.run_dir}/report")
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, result.report.collect()))
+    assert {r.campaignType: r.n_targets for r in saved.collect()} == {
+        "birthday": 1, "welcome": 0, "reactivation": 1, "loyalty": 1}
