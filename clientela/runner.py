@@ -79,12 +79,14 @@ def clear_targets_scope(spark: SparkSession, data_dir: str, scopes=None) -> Data
     elif not isinstance(scopes, DataFrame):
         scopes = spark.createDataFrame([tuple(s) for s in scopes], "account_id string, campaignType string")
     store = TargetStore.create(spark, new_work_dir(spark, "clear-targets"), t.targets)
-    scopes = materialize(scopes.select("account_id", "campaignType").distinct(), store.staging_path("scopes"))
+    staged = store.staging_path("scopes")
+    scopes = materialize(scopes.select("account_id", "campaignType").distinct(), staged)
     cleared = clear_scopes(store.read(), broadcast_if_small(scopes))
     touched = [r[0] for r in scopes.select("campaignType").distinct().collect()]
     for c in touched:
         if c is not None:
             store.commit(c, cleared.where(F.col("campaignType") == c))
+    store.discard(staged)
     return store.read()
 
 
