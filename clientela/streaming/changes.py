@@ -67,7 +67,7 @@ def status_changed() -> Column:
     return ~F.col("before.status").eqNullSafe(F.col("after.status"))
 
 
-def _record(feed: DataFrame, previous_status: Column, created_at: Column, updated_at: Column, source: str) -> DataFrame:
+def _record(feed: DataFrame, previous_status: Column, created_at: Column, updated_at: Column, source) -> DataFrame:
     after = F.col("after")
     return feed.select(
         "cnpj",
@@ -80,7 +80,10 @@ def _record(feed: DataFrame, previous_status: Column, created_at: Column, update
         F.coalesce(after.getField("phone"), F.lit("")).alias("phone"),
         created_at.cast("timestamp_ntz").alias("created_at"),
         updated_at.cast("timestamp_ntz").alias("updated_at"),
-        F.struct(F.col("messageId").alias("messageId"), F.lit(source).alias("source")).alias("metadata"),
+        F.struct(
+            F.col("messageId").alias("messageId"),
+            (source if isinstance(source, Column) else F.lit(source)).alias("source"),
+        ).alias("metadata"),
     )
 
 
@@ -110,8 +113,22 @@ def history_from_status_changes(feed: DataFrame, now: Column | None = None) -> D
 
 
 def history_records(feed: DataFrame, now: Column | None = None) -> DataFrame:
-    """All history records of a feed: creates and status changes."""
-    return history_from_creates(feed, now).unionByName(history_from_status_changes(feed, now))
+    """All history records of a feed: valid creates and status changes with a send time.
+
+    Every event gives at most one record, so this is one filtered projection
+    (one pass over each micro-batch) rather than a union of the two kinds.
+    """
+    now = now if now is not None else utc_now()
+    is_create = F.col("op") == CREATE
+    valid_create = is_create & create_reject_reason().isNull()
+    valid_change = (F.col("op") == UPDATE) & status_changed() & F.col("after.sentAt").isNotNull()
+    return _record(
+        feed.where(valid_create | valid_change),
+        F.when(~is_create, F.col("before.status")),
+        F.when(is_create, now),
+        F.when(~is_create, now),
+        F.when(is_create, F.lit(SOURCE_CREATED)).otherwise(F.lit(SOURCE_STATUS_UPDATE)),
+    )
 
 
 def message_rejects(feed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 import builders as B
@@ -133,3 +134,12 @@ def test_compacted_status_table_equals_merged_batches(spark, data_root, scratch)
     snapshot = status_current.compact_status_table(spark, table, f"{scratch}/snapshot")
     assert _bag(snapshot, merged.columns) == _bag(merged, merged.columns)
     assert snapshot.count() == merged.select("cnpj", "campaignType", "messageId").distinct().count()
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_one_pass_records_equal_both_kinds(spark, data_root, data_set):
+    changes = spark.read.schema(schemas.CHANGES).parquet(f"{data_root}/{data_set}/message_changes.parquet")
+    feed = chg.message_change_feed(changes)
+    now = F.lit(T(2025, 9, 15, 12)).cast("timestamp_ntz")
+    both = chg.history_from_creates(feed, now).unionByName(chg.history_from_status_changes(feed, now))
+    assert _bag(chg.history_records(feed, now), both.columns) == _bag(both, both.columns)
