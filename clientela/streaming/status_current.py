@@ -18,6 +18,7 @@ so reads stay cheap.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clientela.functions.timecalc import ntz_literal
 from clientela.functions.paths import is_message_path, path_campaign, path_cnpj, path_message_id
 from clientela.sources import fs
 
@@ -58,11 +60,17 @@ def _op_rank() -> Column:
     )
 
 
-def message_state(changes: DataFrame) -> DataFrame:
+def message_state(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Per message: its winning event and the number of distinct events.
 
     Works on batch and streaming change feeds. All change operations count,
     deletes included, and only message-document paths are used.
+
+    By default redelivered events are recognised however late they come,
+    which keeps one state entry per event. ``dedupe_horizon`` (such as
+    ``"7 days"``) bounds that state for streams with a watermark: events
+    whose time lies more than the horizon behind the newest event time seen
+    are then dropped as too late, so choose it above the feed's worst delay.
     """
     path = F.col("path")
     events = changes.where(is_message_path(path)).select(
@@ -70,7 +78,18 @@ def message_state(changes: DataFrame) -> DataFrame:
         path_campaign(path).alias("campaignType"),
         path_message_id(path).alias("messageId"),
         "event_id", "event_time", "op", "after",
-    ).dropDuplicates(KEY + ["event_id"])
+    )
+    if dedupe_horizon and changes.isStreaming:
+        # Watermarks need a zoned timestamp: the same instant, read as UTC.
+        micros = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), F.col("event_time"))
+        events = (
+            events.withColumn("_event_instant", F.timestamp_micros(micros))
+            .withWatermark("_event_instant", dedupe_horizon)
+            .dropDuplicatesWithinWatermark(KEY + ["event_id"])
+            .drop("_event_instant")
+        )
+    else:
+        events = events.dropDuplicates(KEY + ["event_id"])
     latest = F.max(F.struct(
         F.col("event_time").alias("t"),
         _op_rank().alias("r"),
@@ -110,10 +129,16 @@ def _batch_writer(table_path: str):
     return write
 
 
-def start_status_upsert(changes: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_status_upsert(
+    changes: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedupe_horizon: str | None = None,
+) -> StreamingQuery:
     """Start the streaming upsert of message state into ``table_path``."""
     return (
-        message_state(changes)
+        message_state(changes, dedupe_horizon)
         .writeStream.outputMode("update")
         .foreachBatch(_batch_writer(table_path))
         .option("checkpointLocation", checkpoint)

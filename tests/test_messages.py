@@ -143,3 +143,16 @@ def test_one_pass_records_equal_both_kinds(spark, data_root, data_set):
     now = F.lit(T(2025, 9, 15, 12)).cast("timestamp_ntz")
     both = chg.history_from_creates(feed, now).unionByName(chg.history_from_status_changes(feed, now))
     assert _bag(chg.history_records(feed, now), both.columns) == _bag(both, both.columns)
+
+
+def test_status_upsert_with_a_dedupe_horizon(spark, data_root, scratch):
+    changes, parts = _arrivals(spark, data_root, parts=2)
+    source, table, ck = f"{scratch}/source", f"{scratch}/status", f"{scratch}/ck"
+    for p in parts:
+        p.write.mode("append").parquet(source)
+        status_current.start_status_upsert(
+            history_job.read_change_stream(spark, source), table, ck, dedupe_horizon="30 days"
+        ).awaitTermination()
+    streamed = status_current.read_status_table(spark, table)
+    batch = status_current.current_status(status_current.message_state(changes))
+    assert _bag(streamed, streamed.columns) == _bag(batch, streamed.columns)
