@@ -15,7 +15,7 @@ from clientela.config import FIXED_OFFSET_HOURS, VOUCHER_DAYS
 from clientela.functions.phones import digit_count, is_contactable, normalize_phone, phone_class, phone_digits
 from clientela.functions.timecalc import RunClock, date_literal, fixed_offset_date, local_date, ntz_literal
 from clientela.operators.sales import purchase_recency, recent_voucher_users, successful_sales
-from clientela.operators.sizing import join_skipping_null_keys
+from clientela.operators.sizing import skew_safe_join
 
 CUSTOMER_COLUMNS = ["cnpj", "id", "nome", "cpf", "telefone", "dataNascimento", "dataCadastro"]
 
@@ -162,9 +162,9 @@ def buyer_customer_join(customers: DataFrame, sales: DataFrame, clock: RunClock)
         "cpfCliente", "cpf"
     )
     return (
-        customers.where(F.col("cpf").isNotNull())
-        .select("cnpj", customer_id(), "cpf")
-        .join(recency, ["cnpj", "cpf"], "inner")
+        skew_safe_join(
+            customers.where(F.col("cpf").isNotNull()).select("cnpj", customer_id(), "cpf"), recency, ["cnpj", "cpf"], "inner"
+        )
         .select("cnpj", "customerId", "cpf", "last_purchase", "days_since_last_purchase")
     )
 
@@ -174,7 +174,7 @@ def voucher_user_exclusion(customers: DataFrame, sales: DataFrame, clock: RunClo
     users = recent_voucher_users(sales.where(F.col("cpfCliente").isNotNull()), clock, days).withColumnRenamed(
         "cpfCliente", "cpf"
     )
-    return join_skipping_null_keys(customers, users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
+    return skew_safe_join(customers, users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
 
 
 def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("spent")
     )
     return (
-        join_skipping_null_keys(per_buyer, known, ["cnpj", "cpfCliente"], "left_anti")
+        skew_safe_join(per_buyer, known, ["cnpj", "cpfCliente"], "left_anti")
         .groupBy("cnpj")
         .agg(
             F.sum("n").cast("long").alias("n_sales"),

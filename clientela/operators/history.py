@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.timecalc import RunClock, local_date
 from clientela.operators.sales import on_or_after_local_day
-from clientela.operators.sizing import join_skipping_null_keys
+from clientela.operators.sizing import skew_safe_join
 
 
 def campaign_history(history: DataFrame, campaign: str) -> DataFrame:
@@ -129,7 +129,7 @@ def orphan_history_rows(customers: DataFrame, history: DataFrame) -> DataFrame:
         "cnpj", "campaign_type", "user_id", F.col("metadata.messageId").alias("messageId")
     ).agg(F.count(F.lit(1)).alias("n"))
     return (
-        join_skipping_null_keys(per_message, known, ["cnpj", "user_id"], "left_anti")
+        skew_safe_join(per_message, known, ["cnpj", "user_id"], "left_anti")
         .groupBy("cnpj", "campaign_type")
         .agg(
             F.sum("n").cast("long").alias("orphan_rows"),

@@ -21,8 +21,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-# NULL-key rows are spread over this many join keys per tenant.
-NULL_SPREAD = 4096
+# A key is hot when the many-row side holds at least this many rows of it;
+# at most MAX_HOT_KEYS such keys are salted, so their list is safe to broadcast.
+HOT_ROWS = 200_000
+MAX_HOT_KEYS = 1_000
+# Hot and NULL-key rows are spread over this many salt values.
+SALTS = 64
 
 
 def _any_null(keys: list[str]):
@@ -33,31 +37,59 @@ def _any_null(keys: list[str]):
     return cond
 
 
-def join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """``left.join(right, keys, how)`` for string keys, without piling NULL keys on one reducer.
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int | None = None, max_hot: int | None = None) -> DataFrame:
+    """The (at most ``max_hot``) most frequent non-NULL keys with ``hot_rows`` rows or more."""
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
+    return (
+        df.where(~_any_null(keys))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= hot_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(max_hot)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+
+
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    hot: DataFrame | None = None,
+    salts: int | None = None,
+) -> DataFrame:
+    """``left.join(right, keys, how)`` that no single key can pile onto one reducer.
 
-    A left row whose key has a NULL can never match, yet a shuffle join would
-    send all of them (per tenant) to one reducer. Here such rows get their key
-    replaced by a spread value (a hash of the row) and a flag that the right
-    side never carries, so they still cannot match but spread evenly; the
-    input is read once. ``left`` joins return them with NULL right columns,
-    ``left_anti`` keeps them, ``inner`` and ``left_semi`` drop them up front.
+    ``right`` must hold at most one row per key (an aggregate or a distinct
+    key set), as every caller's does. Left rows whose key is hot (found by a
+    counting pass, at most ``max_hot`` keys, broadcast) or has a NULL are
+    spread over ``salts`` salt values by a hash of the row; right rows of hot
+    keys are repeated once per salt, so every spread row still meets its
+    match. NULL keys never match anything, so spreading them changes nothing
+    but their placement. Works for ``inner``, ``left``, ``left_semi`` and
+    ``left_anti`` joins. ``hot`` (from ``hot_keys``) lets several joins of
+    one plan share a single counting pass; a superset of the hot keys is fine.
     """
-    if how in ("inner", "left_semi"):
-        return left.where(~_any_null(keys)).join(right, keys, how)
-    if how not in ("left", "left_outer", "leftouter", "left_anti"):
+    if how not in ("inner", "left", "left_outer", "leftouter", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    is_null = _any_null(keys)
-    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_SPREAD)).cast("string"))
-    salted = left.select(
-        "*",
-        is_null.alias("_null_key"),
-        *[F.when(is_null, spread).otherwise(F.col(k).cast("string")).alias(f"_key_{i}") for i, k in enumerate(keys)],
+    salts = SALTS if salts is None else salts
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, keys))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    salted_left = left.join(hot, keys, "left").select(
+        *left.columns,
+        F.when(_any_null(keys) | F.col("_hot").isNotNull(), spread).otherwise(F.lit(0)).alias("_salt"),
     )
-    other = right.select(
-        *[F.col(k).cast("string").alias(f"_key_{i}") for i, k in enumerate(keys)],
-        F.lit(False).alias("_null_key"),
-        *[F.col(c) for c in right.columns if c not in keys],
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    salted_right = right.join(hot, keys, "left").select(
+        *right.columns,
+        F.explode(F.when(F.col("_hot").isNotNull(), every_salt).otherwise(F.array(F.lit(0)))).alias("_salt"),
     )
-    on = ["_null_key"] + [f"_key_{i}" for i in range(len(keys))]
-    return salted.join(other, on, how).drop(*on)
+    return left_columns_first(salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt"), left, keys)
+
+
+def left_columns_first(joined: DataFrame, left: DataFrame, keys: list[str]) -> DataFrame:
+    """Column order of a plain ``join(on=keys)``: keys, left's other columns, right's."""
+    rest = [c for c in joined.columns if c not in keys]
+    return joined.select(*keys, *rest)

@@ -35,7 +35,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date, parse_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.sales import is_successful, is_voucher
-from clientela.operators.sizing import join_skipping_null_keys
+from clientela.operators.sizing import skew_safe_join
 from clientela.plans.audiences import PAYLOAD_COLUMNS, PAYLOAD_TYPES, AudienceInputs
 
 
@@ -77,7 +77,7 @@ def customer_features(inputs: AudienceInputs, clock: RunClock, since=LOYALTY_SIN
         "cnpj", "id", customer_id(), "nome", "cpf", "telefone", "dataNascimento", "dataCadastro"
     )
     with_messages = customers.join(message_profile(inputs.history), ["cnpj", "customerId"], "left")
-    return join_skipping_null_keys(with_messages, buyer_profile(inputs.sales, clock, since), ["cnpj", "cpf"], "left")
+    return skew_safe_join(with_messages, buyer_profile(inputs.sales, clock, since), ["cnpj", "cpf"], "left")
 
 
 def _before(ts: Column, clock: RunClock, days: int) -> Column:

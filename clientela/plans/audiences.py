@@ -34,9 +34,14 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.history import ever_messaged, messaged_since
+from clientela.operators.sizing import hot_keys, skew_safe_join
 from clientela.operators.sales import on_or_after_local_day, purchase_recency, purchase_stats, voucher_sales
 
 
+# Customers meet buyer facts on the tenant and the personal tax id.
+BUYER_KEY = ["cnpj", "cpf"]
+
+
 class AudienceInputs(Protocol):
     customers: DataFrame
     sales: DataFrame
@@ -128,9 +133,9 @@ def reactivation_audience(
             F.col("last_purchase").isNotNull() & (days >= inactive_days)
             & _not_recent(F.col("last_voucher"), clock, voucher_days)
         ).select("cnpj", "cpf", "last_purchase", days.alias("days_since_last_purchase"))
+        contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
         return (
-            _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-            .join(lapsed, ["cnpj", "cpf"], "inner")
+            skew_safe_join(contact, lapsed, BUYER_KEY, "inner")
             .join(messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti")
             .select(
                 "cnpj", "customerId", "name", _phone(),
@@ -143,11 +148,13 @@ def reactivation_audience(
         .where(F.col("days_since_last_purchase") >= inactive_days)
         .withColumnRenamed("cpfCliente", "cpf")
     )
+    contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
+    hot = hot_keys(contact, BUYER_KEY)
+    joined = skew_safe_join(contact, lapsed, BUYER_KEY, "inner", hot).join(
+        messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti"
+    )
     return (
-        _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-        .join(lapsed, ["cnpj", "cpf"], "inner")
-        .join(messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti")
-        .join(_recent_voucher_cpfs(inputs.sales, clock, voucher_days), ["cnpj", "cpf"], "left_anti")
+        skew_safe_join(joined, _recent_voucher_cpfs(inputs.sales, clock, voucher_days), BUYER_KEY, "left_anti", hot)
         .select(
             "cnpj", "customerId", "name", _phone(),
             iso_utc_text(F.col("last_purchase")).alias("lastPurchaseDate"),
@@ -182,17 +189,18 @@ def loyalty_audience(
             F.col("period_spent").alias("total_spent"),
             F.col("period_last").alias("last_purchase"),
         )
-        joined = _contact(inputs.customers.where(F.col("cpf").isNotNull())).join(frequent, ["cnpj", "cpf"], "inner")
+        joined = skew_safe_join(_contact(inputs.customers.where(F.col("cpf").isNotNull())), frequent, BUYER_KEY, "inner")
     else:
         frequent = (
             purchase_stats(inputs.sales.where(F.col("cpfCliente").isNotNull()), clock, since)
             .where(F.col("purchase_count") >= min_purchases)
             .withColumnRenamed("cpfCliente", "cpf")
         )
-        joined = (
-            _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-            .join(frequent, ["cnpj", "cpf"], "inner")
-            .join(_recent_voucher_cpfs(inputs.sales, clock, voucher_days), ["cnpj", "cpf"], "left_anti")
+        contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
+        hot = hot_keys(contact, BUYER_KEY)
+        joined = skew_safe_join(
+            skew_safe_join(contact, frequent, BUYER_KEY, "inner", hot),
+            _recent_voucher_cpfs(inputs.sales, clock, voucher_days), BUYER_KEY, "left_anti", hot,
         )
     out = (
         joined
