@@ -42,6 +42,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, fixed_offset_date, local_date, parse_date
 from clientela.operators.customers import customer_id
 from clientela.operators.sales import is_successful, is_voucher
+from clientela.operators.sizing import hot_keys, skew_safe_join
 from clientela.plans.analytics import message_profile
 from clientela.plans.audiences import AudienceInputs
 
@@ -134,12 +135,11 @@ def campaign_audience_backfill(
         .agg(F.min("day").alias("loyal_from"))
     )
 
-    lapsed = (
-        contact.where(F.col("cpf").isNotNull())
-        .join(buyers, ["cnpj", "cpf"], "inner")
-        .join(loyal_from, ["cnpj", "cpf"], "left")
-        .join(messages.select("cnpj", "customerId", "last_reactivation_msg", "last_loyalty_msg"), ["cnpj", "customerId"], "left")
-    )
+    with_cpf = contact.where(F.col("cpf").isNotNull())
+    hot = hot_keys(with_cpf, ["cnpj", "cpf"])
+    lapsed = skew_safe_join(
+        skew_safe_join(with_cpf, buyers, ["cnpj", "cpf"], "inner", hot), loyal_from, ["cnpj", "cpf"], "left", hot
+    ).join(messages.select("cnpj", "customerId", "last_reactivation_msg", "last_loyalty_msg"), ["cnpj", "customerId"], "left")
     voucher_ok = _after(F.col("last_voucher"), VOUCHER_DAYS)
     first_day = {
         # A buyer whose successful sales all lack a date has no last purchase.
