@@ -9,9 +9,9 @@ with pointer jumping:
 2. each customer takes the smallest label among its keys;
 3. each customer jumps to its label's own label, halving chain lengths.
 
-Every step is a join plus a ``min`` aggregation, combined map-side, so a key
-shared by a third of a tenant (a family phone, a placeholder) never gathers
-its rows in one task; adaptive execution splits skewed join partitions. Each
+Every step is a join plus a ``min`` aggregation, combined map-side; the joins
+that fan a key or a label out to its customers salt hot keys, so a key shared
+by a third of a tenant (a family phone) never gathers its rows in one task. Each
 round is written once to the shared folder to cut the lineage, and the loop
 runs until no label changes.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.phones import normalize_phone, phone_digits
+from clientela.operators.sizing import hot_keys, skew_safe_join
 from clientela.session import materialize, new_work_dir
 from clientela.sources import fs
 
@@ -40,17 +41,25 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return phones.unionByName(cpfs).distinct()
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: ``(cnpj, id, label, changed)``, ``changed`` when the label went down."""
+def _propagate(edges: DataFrame, labels: DataFrame, hot_edge_keys: DataFrame | None = None) -> DataFrame:
+    """One round: ``(cnpj, id, label, changed)``, ``changed`` when the label went down.
+
+    A key shared by very many customers, and the label of a giant component,
+    are salted in the joins that fan them out (see ``skew_safe_join``).
+    """
     key_min = edges.join(labels, ["cnpj", "id"]).groupBy("cnpj", "key").agg(F.min("label").alias("kl"))
-    from_keys = edges.join(key_min, ["cnpj", "key"]).groupBy("cnpj", "id").agg(F.min("kl").alias("cl"))
+    from_keys = (
+        skew_safe_join(edges, key_min, ["cnpj", "key"], "inner", hot_edge_keys)
+        .groupBy("cnpj", "id")
+        .agg(F.min("kl").alias("cl"))
+    )
     merged = labels.join(from_keys, ["cnpj", "id"], "left").select(
         "cnpj", "id", F.col("label").alias("old"),
         F.least(F.col("label"), F.coalesce(F.col("cl"), F.col("label"))).alias("label"),
     )
     parent = merged.select("cnpj", F.col("id").alias("label"), F.col("label").alias("parent_label"))
     jumped = F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label")))
-    return merged.join(parent, ["cnpj", "label"], "left").select(
+    return skew_safe_join(merged, parent, ["cnpj", "label"], "left").select(
         "cnpj", "id", jumped.alias("label"), (jumped != F.col("old")).alias("changed")
     )
 
@@ -60,10 +69,11 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     spark = customers.sparkSession
     work = new_work_dir(spark, "contact-clusters")
     edges = materialize(contact_keys(customers), f"{work}/edges")
+    hot_edge_keys = materialize(hot_keys(edges, ["cnpj", "key"]), f"{work}/hot-keys")
     # Round 0 (every id its own label) is a cheap projection, not worth writing.
     labels = customers.select("cnpj", "id").distinct().withColumn("label", F.col("id"))
     for n in range(1, MAX_ROUNDS + 1):
-        written = materialize(_propagate(edges, labels), f"{work}/round-{n}")
+        written = materialize(_propagate(edges, labels, hot_edge_keys), f"{work}/round-{n}")
         changed = written.where(F.col("changed")).limit(1).count()
         if n > 2:
             fs.delete_tree(spark, f"{work}/round-{n - 2}")

@@ -153,3 +153,23 @@ def test_shared_buyer_profile_gives_the_same_audiences(spark, data_root, as_of):
         direct = Counter(map(tuple, select(inputs, clock).collect()))
         shared = Counter(map(tuple, select(inputs, clock, profile=profile).collect()))
         assert direct == shared
+
+
+def test_contact_clusters_with_a_hot_phone_and_salting(spark, monkeypatch):
+    from clientela.operators import sizing
+
+    monkeypatch.setattr(sizing, "HOT_ROWS", 100)
+    monkeypatch.setattr(sizing, "SALTS", 8)
+    # Made-up register: 1500 ids share one family phone; 300 more pair up by cpf, and id 1499
+    # also carries the first pair's cpf, which joins that pair to the family.
+    rows = [{"id": i, "telefone": "(11) 98765-4321", "cpf": None} for i in range(1500)]
+    rows += [{"id": 2000 + i, "telefone": None, "cpf": f"{10000000000 + i // 2:011d}"} for i in range(300)]
+    rows += [{"id": 1499, "telefone": "(11) 98765-4321", "cpf": "10000000000"}]
+    rows += [{"id": 5000 + i, "telefone": f"(21) 9{i:08d}", "cpf": None} for i in range(50)]
+    customers = B.customers(spark, rows)
+    keys = clusters.contact_keys(customers).groupBy("cnpj", "id").agg(F.collect_list("key").alias("keys"))
+    listed = customers.select("cnpj", "id").distinct().join(keys, ["cnpj", "id"], "left").collect()
+    expected = _brute_clusters([(r.cnpj, r.id, r["keys"] or []) for r in listed])
+    got = {(r.cnpj, r.id): (r.cluster_id, r.cluster_size) for r in clusters.contact_clusters(customers).collect()}
+    assert got == expected
+    assert max(size for _, size in got.values()) >= 1500
