@@ -62,8 +62,9 @@ def skew_safe_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` that no single key can pile onto one reducer.
 
-    ``right`` must hold at most one row per key (an aggregate or a distinct
-    key set), as every caller's does. Left rows whose key is hot (found by a
+    ``right`` is meant to be small per key (an aggregate or a distinct key
+    set, as every caller's is): its rows of hot keys are repeated once per
+    salt. Left rows whose key is hot (found by a
     counting pass, at most ``max_hot`` keys, broadcast) or has a NULL are
     spread over ``salts`` salt values by a hash of the row; right rows of hot
     keys are repeated once per salt, so every spread row still meets its
