@@ -15,7 +15,7 @@ from clientela.config import FIXED_OFFSET_HOURS, VOUCHER_DAYS
 from clientela.functions.phones import digit_count, is_contactable, normalize_phone, phone_class, phone_digits
 from clientela.functions.timecalc import RunClock, date_literal, fixed_offset_date, local_date, ntz_literal
 from clientela.operators.sales import purchase_recency, recent_voucher_users, successful_sales
-from clientela.operators.sizing import skew_safe_join
+from clientela.operators.sizing import ROW_SEED, skew_safe_join, with_row_seed
 
 CUSTOMER_COLUMNS = ["cnpj", "id", "nome", "cpf", "telefone", "dataNascimento", "dataCadastro"]
 
@@ -163,7 +163,8 @@ def buyer_customer_join(customers: DataFrame, sales: DataFrame, clock: RunClock)
     )
     return (
         skew_safe_join(
-            customers.where(F.col("cpf").isNotNull()).select("cnpj", customer_id(), "cpf"), recency, ["cnpj", "cpf"], "inner"
+            with_row_seed(customers.where(F.col("cpf").isNotNull())).select("cnpj", customer_id(), "cpf", ROW_SEED),
+            recency, ["cnpj", "cpf"], "inner",
         )
         .select("cnpj", "customerId", "cpf", "last_purchase", "days_since_last_purchase")
     )
@@ -174,7 +175,7 @@ def voucher_user_exclusion(customers: DataFrame, sales: DataFrame, clock: RunClo
     users = recent_voucher_users(sales.where(F.col("cpfCliente").isNotNull()), clock, days).withColumnRenamed(
         "cpfCliente", "cpf"
     )
-    return skew_safe_join(customers, users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
+    return skew_safe_join(with_row_seed(customers), users, ["cnpj", "cpf"], "left_anti").select(*CUSTOMER_COLUMNS)
 
 
 def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:

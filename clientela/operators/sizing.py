@@ -1,9 +1,9 @@
-"""Size-checked broadcasts.
+"""Size-checked broadcasts and joins that survive hot keys.
 
-A side is broadcast only after counting it against a bound; above the bound
-the join is left to a shuffle, where adaptive execution can still split
-skewed partitions. Counting is cheap for the small, already-materialized
-tables this is used on (resolved accounts, requested scopes).
+``broadcast_if_small`` broadcasts a side only after counting it against a
+bound; above the bound the join stays a shuffle join. ``skew_safe_join``
+spreads the rows of hot keys, NULL keys and large groups of identical rows
+over many reducers, so no single key or group of copies can hold up a join.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 # Hot and NULL-key rows are spread over this many salt values.
 SALTS = 64
+# Column that tells identical rows apart for salting (see with_row_seed).
+ROW_SEED = "_row_seed"
 
 
 def _any_null(keys: list[str]):
@@ -62,14 +64,16 @@ def skew_safe_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` that no single key can pile onto one reducer.
 
-    ``right`` is meant to be small per key (an aggregate or a distinct key
-    set, as every caller's is): its rows of hot keys are repeated once per
-    salt. Left rows whose key is hot (found by a
-    counting pass, at most ``max_hot`` keys, broadcast) or has a NULL are
-    spread over ``salts`` salt values by a hash of the row; right rows of hot
-    keys are repeated once per salt, so every spread row still meets its
-    match. NULL keys never match anything, so spreading them changes nothing
-    but their placement. Works for ``inner``, ``left``, ``left_semi`` and
+    Left rows whose key is hot (found by a counting pass, at most
+    ``MAX_HOT_KEYS`` keys, broadcast) or has a NULL are spread over ``salts``
+    salt values; right rows of hot keys are repeated once per salt, so every
+    spread row still meets its match. ``right`` is therefore meant to be small
+    per key (an aggregate or a distinct key set, as every caller's is). NULL
+    keys never match anything, so spreading them changes only their placement.
+
+    The salt comes from the left's ``ROW_SEED`` column when present (see
+    ``with_row_seed``), which tells identical copies apart; otherwise from a
+    hash of the row. Works for ``inner``, ``left``, ``left_semi`` and
     ``left_anti`` joins. ``hot`` (from ``hot_keys``) lets several joins of
     one plan share a single counting pass; a superset of the hot keys is fine.
     """
@@ -77,7 +81,8 @@ def skew_safe_join(
         raise ValueError(f"unsupported join type {how!r}")
     salts = SALTS if salts is None else salts
     hot = F.broadcast(hot if hot is not None else hot_keys(left, keys))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    basis = [F.col(ROW_SEED)] if ROW_SEED in left.columns else [F.col(c) for c in left.columns]
+    spread = F.pmod(F.xxhash64(*basis), F.lit(salts)).cast("int")
     salted_left = left.join(hot, keys, "left").select(
         *left.columns,
         F.when(_any_null(keys) | F.col("_hot").isNotNull(), spread).otherwise(F.lit(0)).alias("_salt"),
@@ -87,10 +92,15 @@ def skew_safe_join(
         *right.columns,
         F.explode(F.when(F.col("_hot").isNotNull(), every_salt).otherwise(F.array(F.lit(0)))).alias("_salt"),
     )
-    return left_columns_first(salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt"), left, keys)
+    joined = salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt")
+    # Column order of a plain join(on=keys): keys, then the other columns.
+    return joined.select(*keys, *[c for c in joined.columns if c not in keys])
+
 
+def with_row_seed(df: DataFrame) -> DataFrame:
+    """``df`` with a ``ROW_SEED`` column that differs between identical rows.
 
-def left_columns_first(joined: DataFrame, left: DataFrame, keys: list[str]) -> DataFrame:
-    """Column order of a plain ``join(on=keys)``: keys, left's other columns, right's."""
-    rest = [c for c in joined.columns if c not in keys]
-    return joined.select(*keys, *rest)
+    Add it right after a scan: there each task reads a fixed file split in a
+    fixed order, so the seed is the same when a task is retried.
+    """
+    return df.withColumn(ROW_SEED, F.monotonically_increasing_id())

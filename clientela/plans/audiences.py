@@ -34,7 +34,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.history import ever_messaged, messaged_since
-from clientela.operators.sizing import hot_keys, skew_safe_join
+from clientela.operators.sizing import ROW_SEED, hot_keys, skew_safe_join, with_row_seed
 from clientela.operators.sales import on_or_after_local_day, purchase_recency, purchase_stats, voucher_sales
 
 
@@ -58,8 +58,13 @@ class Inputs:
 
 
 def _contact(customers: DataFrame) -> DataFrame:
-    """Contactable rows with the columns every audience needs."""
-    return customers.where(is_contactable(F.col("telefone"))).select(
+    """Contactable rows with the columns every audience needs.
+
+    Each row carries a seed that tells repeated copies apart, so a hot key
+    made of identical rows still spreads in the salted joins.
+    """
+    return with_row_seed(customers.where(is_contactable(F.col("telefone")))).select(
+        ROW_SEED,
         "cnpj",
         customer_id(),
         F.col("nome").alias("name"),

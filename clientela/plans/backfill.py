@@ -42,7 +42,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, fixed_offset_date, local_date, parse_date
 from clientela.operators.customers import customer_id
 from clientela.operators.sales import is_successful, is_voucher
-from clientela.operators.sizing import hot_keys, skew_safe_join
+from clientela.operators.sizing import ROW_SEED, hot_keys, skew_safe_join, with_row_seed
 from clientela.plans.analytics import message_profile
 from clientela.plans.audiences import AudienceInputs
 
@@ -92,8 +92,8 @@ def campaign_audience_backfill(
     d_first = date_literal(RunClock.at(dt.datetime.combine(parse_date(start), run_time)).today)
     d_last = date_literal(RunClock.at(dt.datetime.combine(parse_date(end), run_time)).today)
 
-    contact = inputs.customers.where(is_contactable(F.col("telefone"))).select(
-        "cnpj", customer_id(), "cpf", "dataNascimento", "dataCadastro",
+    contact = with_row_seed(inputs.customers.where(is_contactable(F.col("telefone")))).select(
+        "cnpj", customer_id(), "cpf", "dataNascimento", "dataCadastro", ROW_SEED,
         normalize_phone(F.col("telefone")).alias("phone"),
     )
     messages = message_profile(inputs.history)

@@ -100,3 +100,15 @@ def test_audiences_with_salting_active_equal_defaults(spark, data_root, monkeypa
     got = _results(inputs, clock)
     for name in expected:
         assert got[name] == expected[name], name
+
+
+def test_identical_copies_of_a_hot_key_are_told_apart(spark):
+    # Made-up: 2000 identical rows of one key, as a re-sync storm might leave.
+    left = sizing.with_row_seed(spark.createDataFrame([("t", "hot", 1)] * 2000 + [("t", "k", 2)], "cnpj string, cpf string, n int"))
+    assert left.select(sizing.ROW_SEED).distinct().count() == 2001
+    right = spark.createDataFrame([("t", "hot", "H")], "cnpj string, cpf string, tag string")
+    hot = sizing.hot_keys(left, ["cnpj", "cpf"], hot_rows=100)
+    for how in ("inner", "left", "left_anti"):
+        plain = left.join(right, ["cnpj", "cpf"], how).drop(sizing.ROW_SEED)
+        salted = sizing.skew_safe_join(left, right, ["cnpj", "cpf"], how, hot, salts=16).drop(sizing.ROW_SEED)
+        assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect())), how
