@@ -41,11 +41,10 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return phones.unionByName(cpfs).distinct()
 
 
-def _propagate(edges: DataFrame, labels: DataFrame, hot_edge_keys: DataFrame | None = None) -> DataFrame:
-    """One round: ``(cnpj, id, label, changed)``, ``changed`` when the label went down.
+def _merge(edges: DataFrame, labels: DataFrame, hot_edge_keys: DataFrame | None = None) -> DataFrame:
+    """Steps 1 and 2: ``(cnpj, id, old, label)``, each id's smallest label over its keys.
 
-    A key shared by very many customers, and the label of a giant component,
-    are salted in the joins that fan them out (see ``skew_safe_join``).
+    A key shared by very many customers is salted where it fans out.
     """
     key_min = edges.join(labels, ["cnpj", "id"]).groupBy("cnpj", "key").agg(F.min("label").alias("kl"))
     from_keys = (
@@ -53,10 +52,17 @@ def _propagate(edges: DataFrame, labels: DataFrame, hot_edge_keys: DataFrame | N
         .groupBy("cnpj", "id")
         .agg(F.min("kl").alias("cl"))
     )
-    merged = labels.join(from_keys, ["cnpj", "id"], "left").select(
+    return labels.join(from_keys, ["cnpj", "id"], "left").select(
         "cnpj", "id", F.col("label").alias("old"),
         F.least(F.col("label"), F.coalesce(F.col("cl"), F.col("label"))).alias("label"),
     )
+
+
+def _jump(merged: DataFrame) -> DataFrame:
+    """Step 3: ``(cnpj, id, label, changed)``, each id moved to its label's own label.
+
+    The label of a giant component is salted where it fans out.
+    """
     parent = merged.select("cnpj", F.col("id").alias("label"), F.col("label").alias("parent_label"))
     jumped = F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label")))
     return skew_safe_join(merged, parent, ["cnpj", "label"], "left").select(
@@ -73,7 +79,10 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     # Round 0 (every id its own label) is a cheap projection, not worth writing.
     labels = customers.select("cnpj", "id").distinct().withColumn("label", F.col("id"))
     for n in range(1, MAX_ROUNDS + 1):
-        written = materialize(_propagate(edges, labels, hot_edge_keys), f"{work}/round-{n}")
+        # Writing the merged labels lets the hot-label count read them instead of recomputing them.
+        merged = materialize(_merge(edges, labels, hot_edge_keys), f"{work}/merged-{n}")
+        written = materialize(_jump(merged), f"{work}/round-{n}")
+        fs.delete_tree(spark, f"{work}/merged-{n}")
         changed = written.where(F.col("changed")).limit(1).count()
         if n > 2:
             fs.delete_tree(spark, f"{work}/round-{n - 2}")
