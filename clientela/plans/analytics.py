@@ -35,7 +35,7 @@ from clientela.functions.phones import is_contactable, normalize_phone
 from clientela.functions.timecalc import RunClock, date_literal, days_between, iso_utc_text, local_date, parse_date
 from clientela.operators.customers import birthday_today, customer_id, registered_on_fixed_day
 from clientela.operators.sales import is_successful, is_voucher
-from clientela.operators.sizing import ROW_SEED, skew_safe_join, with_row_seed
+from clientela.operators.sizing import ROW_SEED, hot_keys, skew_safe_join, with_row_seed
 from clientela.plans.audiences import PAYLOAD_COLUMNS, PAYLOAD_TYPES, AudienceInputs
 
 
@@ -76,8 +76,10 @@ def customer_features(inputs: AudienceInputs, clock: RunClock, since=LOYALTY_SIN
     customers = with_row_seed(inputs.customers).select(
         "cnpj", "id", customer_id(), "nome", "cpf", "telefone", "dataNascimento", "dataCadastro", ROW_SEED
     )
+    # Hot cpf keys are counted on the register itself, not on the joined table.
+    hot = hot_keys(customers, ["cnpj", "cpf"])
     with_messages = customers.join(message_profile(inputs.history), ["cnpj", "customerId"], "left")
-    return skew_safe_join(with_messages, buyer_profile(inputs.sales, clock, since), ["cnpj", "cpf"], "left")
+    return skew_safe_join(with_messages, buyer_profile(inputs.sales, clock, since), ["cnpj", "cpf"], "left", hot)
 
 
 def _before(ts: Column, clock: RunClock, days: int) -> Column:
