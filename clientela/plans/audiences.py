@@ -125,12 +125,14 @@ def reactivation_audience(
     cooldown_days: int = COOLDOWN_DAYS[REACTIVATION],
     voucher_days: int = VOUCHER_DAYS,
     profile: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Lapsed buyers: last successful sale ``inactive_days`` or more local days ago.
 
     Without a reactivation message on or after ``D - cooldown_days`` and
     without a successful voucher sale on or after ``D - voucher_days``.
-    ``profile`` (from ``buyer_profile``) replaces the two scans of sales.
+    ``profile`` (from ``buyer_profile``) replaces the two scans of sales;
+    ``hot`` (hot ``(cnpj, cpf)`` keys) replaces the counting pass.
     """
     if profile is not None:
         days = days_between(clock.today_column(), local_date(F.col("last_purchase")))
@@ -140,7 +142,7 @@ def reactivation_audience(
         ).select("cnpj", "cpf", "last_purchase", days.alias("days_since_last_purchase"))
         contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
         return (
-            skew_safe_join(contact, lapsed, BUYER_KEY, "inner")
+            skew_safe_join(contact, lapsed, BUYER_KEY, "inner", hot)
             .join(messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti")
             .select(
                 "cnpj", "customerId", "name", _phone(),
@@ -154,7 +156,7 @@ def reactivation_audience(
         .withColumnRenamed("cpfCliente", "cpf")
     )
     contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-    hot = hot_keys(contact, BUYER_KEY)
+    hot = hot if hot is not None else hot_keys(contact, BUYER_KEY)
     joined = skew_safe_join(contact, lapsed, BUYER_KEY, "inner", hot).join(
         messaged_since(inputs.history, REACTIVATION, clock, clock.day(-cooldown_days)), ["cnpj", "customerId"], "left_anti"
     )
@@ -177,13 +179,15 @@ def loyalty_audience(
     voucher_days: int = VOUCHER_DAYS,
     ordered: bool = True,
     profile: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Frequent buyers: ``min_purchases`` or more successful sales from ``since`` to ``D``.
 
     Without a loyalty message on or after ``D - cooldown_days`` and without a
     successful voucher sale on or after ``D - voucher_days``. Most purchases
     first when ``ordered``; publishing skips the sort. ``profile`` (from
-    ``buyer_profile`` with the same ``since``) replaces the two scans of sales.
+    ``buyer_profile`` with the same ``since``) replaces the two scans of sales;
+    ``hot`` (hot ``(cnpj, cpf)`` keys) replaces the counting pass.
     """
     if profile is not None:
         frequent = profile.where(
@@ -194,7 +198,7 @@ def loyalty_audience(
             F.col("period_spent").alias("total_spent"),
             F.col("period_last").alias("last_purchase"),
         )
-        joined = skew_safe_join(_contact(inputs.customers.where(F.col("cpf").isNotNull())), frequent, BUYER_KEY, "inner")
+        joined = skew_safe_join(_contact(inputs.customers.where(F.col("cpf").isNotNull())), frequent, BUYER_KEY, "inner", hot)
     else:
         frequent = (
             purchase_stats(inputs.sales.where(F.col("cpfCliente").isNotNull()), clock, since)
@@ -202,7 +206,7 @@ def loyalty_audience(
             .withColumnRenamed("cpfCliente", "cpf")
         )
         contact = _contact(inputs.customers.where(F.col("cpf").isNotNull()))
-        hot = hot_keys(contact, BUYER_KEY)
+        hot = hot if hot is not None else hot_keys(contact, BUYER_KEY)
         joined = skew_safe_join(
             skew_safe_join(contact, frequent, BUYER_KEY, "inner", hot),
             _recent_voucher_cpfs(inputs.sales, clock, voucher_days), BUYER_KEY, "left_anti", hot,

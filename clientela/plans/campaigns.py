@@ -42,12 +42,17 @@ def _profile(inputs):
     return getattr(inputs, "buyer_profile", None)
 
 
+def _hot(inputs):
+    """Hot ``(cnpj, cpf)`` keys shared by several campaigns of one run, if staged."""
+    return getattr(inputs, "hot_buyer_keys", None)
+
+
 def _reactivation(inputs, clock):
-    return audiences.reactivation_audience(inputs, clock, profile=_profile(inputs))
+    return audiences.reactivation_audience(inputs, clock, profile=_profile(inputs), hot=_hot(inputs))
 
 
 def _loyalty_unordered(inputs, clock):
-    return audiences.loyalty_audience(inputs, clock, ordered=False, profile=_profile(inputs))
+    return audiences.loyalty_audience(inputs, clock, ordered=False, profile=_profile(inputs), hot=_hot(inputs))
 
 
 BUILT_IN = {

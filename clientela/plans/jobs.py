@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clientela.config import CAMPAIGNS
 from clientela.functions.timecalc import RunClock
-from clientela.operators.sizing import broadcast_if_small
+from clientela.operators.sizing import broadcast_if_small, hot_keys
 from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, one_per_key, replace_scopes, stamp_pending
 from clientela.plans.analytics import buyer_profile
 from clientela.plans.audiences import AudienceInputs
@@ -46,6 +46,7 @@ class JobInputs:
     history: DataFrame
     settings: DataFrame
     buyer_profile: DataFrame | None = None
+    hot_buyer_keys: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables) -> "JobInputs":
@@ -201,8 +202,13 @@ def daily_run(
         # staging it fails, those campaigns scan sales themselves.
         staged_profile = store.staging_path("buyers")
         try:
-            profile = materialize(buyer_profile(inputs.sales, clock), staged_profile)
-            inputs = dataclasses.replace(inputs, buyer_profile=profile)
+            profile = materialize(buyer_profile(inputs.sales, clock), f"{staged_profile}/profile")
+            # Hot (cnpj, cpf) keys over every customer with a cpf: a superset of
+            # what each campaign's own count would find, counted once.
+            hot = materialize(
+                hot_keys(inputs.customers.where(F.col("cpf").isNotNull()), ["cnpj", "cpf"]), f"{staged_profile}/hot"
+            )
+            inputs = dataclasses.replace(inputs, buyer_profile=profile, hot_buyer_keys=hot)
         except Exception:  # the campaigns below report their own failures
             pass
 
