@@ -144,11 +144,17 @@ class Fingerprints:
             for name, base in (("powers", cls.BASE), ("inverses", inverse)):
                 setattr(cls, name, np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)], dtype=np.uint64))
 
-    def __init__(self, values: np.ndarray, seed: int = 0):
-        self._grow(len(values))
-        spread = (values.astype(np.uint64) + np.uint64(seed + 1)) * np.uint64(0xBF58476D1CE4E5B9)
+    @staticmethod
+    def _spread(values: np.ndarray) -> np.ndarray:
+        spread = (values.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
         spread = (spread ^ (spread >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-        self.sums = np.r_[np.uint64(0), np.cumsum((spread ^ (spread >> np.uint64(29))) * self.powers[: len(values)], dtype=np.uint64)]
+        return spread ^ (spread >> np.uint64(29))
+
+    def __init__(self, values: np.ndarray):
+        self._grow(len(values))
+        spread = self._spread(np.arange(256))[values] if values.dtype == np.uint8 else self._spread(values)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(spread * self.powers[: len(values)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         out = (self.sums[starts + sizes] - self.sums[starts]) * self.inverses[starts]

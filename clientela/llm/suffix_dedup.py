@@ -45,7 +45,7 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _segments(length: int, anchor: int):
-    """Rows ``(uid, start, windows, at, anchor, digest_a, digest_b)``: the segments of each text."""
+    """Rows ``(uid, start, windows, at, anchor, digest)``: the segments of each text."""
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -54,7 +54,7 @@ def _segments(length: int, anchor: int):
             data = np.frombuffer(b"".join(chunk["text"].to_pylist()), np.uint8)
             if len(data) < length:
                 continue
-            prints, second = Fingerprints(data), Fingerprints(data, 1)
+            prints = Fingerprints(data)
             grams = prints.of(np.arange(len(data) - anchor + 1), anchor)
             chosen = _smallest(grams, length - anchor + 1)
             # Windows that lie within one text.
@@ -69,9 +69,9 @@ def _segments(length: int, anchor: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     chunk["uid"].take(pa.array(row)), pa.array(first - bounds[row]), pa.array(windows), pa.array(at - first),
-                    *(pa.array(x.view(np.int64)) for x in (grams[at], prints.of(first, windows + length - 1), second.of(first, windows + length - 1))),
+                    *(pa.array(x.view(np.int64)) for x in (grams[at], prints.of(first, windows + length - 1))),
                 ],
-                ["uid", "start", "windows", "at", "anchor", "digest_a", "digest_b"],
+                ["uid", "start", "windows", "at", "anchor", "digest"],
             )
 
     return segments
@@ -181,16 +181,16 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = AN
 
     segments = materialize(
         texts.select("uid", "text").join(broadcast_if_small(others), "uid", "left_anti")
-        .mapInArrow(_segments(length, anchor), "uid long, start long, windows long, at long, anchor long, digest_a long, digest_b long"),
+        .mapInArrow(_segments(length, anchor), "uid long, start long, windows long, at long, anchor long, digest long"),
         f"{work}/segments",
     )
-    digest = ["anchor", "digest_a", "digest_b"]
+    same = ["anchor", "digest"]
     kinds = materialize(
-        segments.groupBy(*digest).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("uid", "start", "windows", "at")).alias("one")),
+        segments.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("uid", "start", "windows", "at")).alias("one")),
         f"{work}/kinds",
     )
-    again = kinds.where("n > 1").select(*digest)
-    counted = segments.join(again, digest, "left_semi").select("uid", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    again = kinds.where("n > 1").select(*same)
+    counted = segments.join(again, same, "left_semi").select("uid", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     shared = kinds.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded"))
     # Every window of a counted segment is known to be repeated, but others may still repeat it.
     wanted = (
