@@ -28,6 +28,8 @@ LENGTH = 400
 ANCHOR = 64
 # Bytes that one suffix array holds, on average.
 SHARD_BYTES = 1_500_000
+# Texts are searched in slices of this size, at about a hundred bytes of memory per byte.
+SLICE_BYTES = 1_000_000
 # An anchor with more different segments than this is divided by what surrounds it.
 CROWDED = 1_000
 # The parts of such an anchor's windows, by how far into a window it begins.
@@ -48,7 +50,7 @@ def _segments(length: int, anchor: int):
     """Rows ``(uid, start, windows, at, anchor, digest)``: the segments of each text."""
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SLICE_BYTES):
             sizes = pc.binary_length(chunk["text"]).to_numpy().astype(np.int64)
             bounds = np.r_[0, np.cumsum(sizes)]
             data = np.frombuffer(b"".join(chunk["text"].to_pylist()), np.uint8)
