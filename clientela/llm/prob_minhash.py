@@ -7,18 +7,19 @@ agree in a register with a probability equal to their probability Jaccard
 similarity. Shingles stop sending once they are later than all registers.
 
 Groups of registers (bands) give bucket keys. Equal shingle sets are merged
-first. In each bucket every document is then compared with the smallest id;
-whatever that leaves in different classes is compared directly. Links need an
+first. In each bucket the documents are compared with a few of them, until
+most share a class; the rest are joined by their rarest shingles. Links need an
 exact Jaccard similarity of the distinct shingles at the threshold or above.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.llm.words import hash_words, mix, shingles, split_words, text_chunks
@@ -28,8 +29,9 @@ from clientela.session import materialize, new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8, all of 24 bands of 5 miss a pair once in 14,000 times.
-BANDS, BAND_ROWS = 24, 5
+# At a similarity of 0.8, all of 48 bands of 8 miss a pair once in 7,000 times; at
+# 0.3, as where two texts share a passage, they meet by chance once in 300 times.
+BANDS, BAND_ROWS = 48, 8
 # A shingle is known by this many bits of its hash; the others hold its text's place in a slice.
 SHINGLE_BITS = 44
 
@@ -102,11 +104,7 @@ def _verified(links: DataFrame, docs: DataFrame, similarity: float, path: str) -
     """The ``links`` (a, b) between documents that are similar enough, from their whole texts."""
     links = materialize(links, f"{path}-links")
     ids = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = materialize(
-        texts.mapInArrow(_sets, f"doc_id {id_type}, shingles array<bigint>").dropDuplicates(["doc_id"]), f"{path}-sets"
-    )
+    sets = _shingle_sets(docs, ids, f"{path}-sets")
     both = links.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return materialize(
@@ -114,6 +112,75 @@ def _verified(links: DataFrame, docs: DataFrame, similarity: float, path: str) -
     )
 
 
+def _shingle_sets(docs: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents named by ``ids``."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(_sets, f"doc_id {id_type}, shingles array<bigint>").dropDuplicates(["doc_id"]), path)
+
+
+def _prefix_pairs(open_: DataFrame, docs: DataFrame, similarity: float, path: str) -> DataFrame:
+    """All pairs (a, b) of ``open_`` (rep, class) in different classes that can be similar enough.
+
+    Of two such documents, the rarest shingles share at least one, if as many
+    are taken from each as may be missing in the other, and one more.
+    """
+    sets = _shingle_sets(docs, open_.select(F.col("rep").alias("doc_id")), path)
+    items = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = items.groupBy("shingle").count().where("count > 1")
+    rare_first = Window.partitionBy("doc_id").orderBy(F.coalesce("count", F.lit(1)), "shingle")
+    prefix = (
+        items.join(common, "shingle", "left").withColumn("rank", F.row_number().over(rare_first))
+        .where((F.col("rank") <= F.col("n") - F.ceil(similarity * F.col("n") - 1e-9) + 1) & (F.col("count") > 1))
+        .join(open_, F.col("doc_id") == F.col("rep")).select("shingle", "rep", "n", "class", "rank")
+    )
+    prefix = materialize(prefix, f"{path}-prefix")
+    # The first shingle that both have leaves room for no more shared ones than follow it in either.
+    room = 1 + F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb"))
+    enough = room * (1 + similarity) >= similarity * (F.col("na") + F.col("nb")) - 1e-6
+    return (
+        prefix.toDF("shingle", "a", "na", "ca", "ra").join(prefix.toDF("shingle", "b", "nb", "cb", "rb"), "shingle")
+        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & enough).select("a", "b").distinct()
+    )
+
+
+def _linked_classes(members: DataFrame, docs: DataFrame, similarity: float, work: str) -> DataFrame | None:
+    """``(node, component)`` of the documents in ``members`` (key, rep, n) that have a link.
+
+    In each round, every bucket compares a random document with those that are
+    not yet in its class. This joins large groups without comparing all their
+    pairs. When a round finds few links, the documents that still share a
+    bucket with another class are joined by their rarest shingles, which loses
+    no pair. None where no two documents share a bucket.
+    """
+    links, classes, finished = None, None, False
+    for number in itertools.count():
+        placed = members.withColumn("class", F.col("rep")) if classes is None else (
+            members.join(classes, F.col("rep") == F.col("node"), "left").select("key", "rep", "n", F.coalesce("component", "rep").alias("class"))
+        )
+        mixed = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("key")
+        left = materialize(placed.join(mixed, "key", "left_semi"), f"{work}/open-{number}")
+        rows = left.count()
+        if not rows or finished:
+            return classes
+        finished = number > 0 and found < rows // 100
+        if finished:
+            tried = _prefix_pairs(left.select("rep", "class").distinct(), docs, similarity, f"{work}/rare")
+        else:
+            drawn = F.min(F.struct(F.xxhash64("rep", F.lit(number)).alias("draw"), "rep", "class", "n")).alias("p")
+            one = left.groupBy("key").agg(drawn).select("key", F.col("p.rep").alias("a"), F.col("p.n").alias("na"), F.col("p.class").alias("ca"))
+            close = F.least("na", "n") >= similarity * F.greatest("na", "n")
+            tried = (
+                one.join(left, "key").where((F.col("ca") != F.col("class")) & close)
+                .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct()
+            )
+        new = _verified(tried, docs, similarity, f"{work}/round-{number}")
+        found = new.count()
+        links = new if links is None else links.unionByName(new)
+        if found or classes is None:
+            classes = connected_components(links, "a", "b")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id") -> DataFrame:
     """``(id, class_id, n_shingles)``, one row per row of ``documents``.
 
@@ -140,29 +207,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_col
     )
     members = groups.select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    shared = materialize(members.join(buckets.select("key", "low"), "key"), f"{work}/shared")
-    to_lowest = shared.where("rep > low").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct()
-    first = _verified(to_lowest, docs, similarity, f"{work}/first")
-    classes = connected_components(first, "a", "b")
-
-    # Whatever still lies in different classes of one bucket is compared directly.
-    placed = shared.join(classes, F.col("rep") == F.col("node"), "left").select(
-        "key", "rep", "n", F.coalesce("component", "rep").alias("class")
-    )
-    open_buckets = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("key")
-    left = materialize(placed.join(open_buckets, "key", "left_semi"), f"{work}/left")
-    one, other = left.toDF("key", "a", "na", "ca"), left.toDF("key", "b", "nb", "cb")
-    sizes = F.least("na", "nb") >= similarity * F.greatest("na", "nb")
-    rest = (
-        one.join(other, "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & sizes)
-        .select("a", "b").distinct().join(to_lowest, ["a", "b"], "left_anti")
-    )
-    second = _verified(rest, docs, similarity, f"{work}/second")
-    classes = connected_components(first.unionByName(second), "a", "b")
+    shared = materialize(members.join(buckets.select("key"), "key"), f"{work}/shared")
+    classes = _linked_classes(shared, docs, similarity, work)
 
-    named = groups.join(classes, F.col("rep") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "rep").alias("class_id")
-    )
+    named = groups.select(*same, F.col("rep").alias("class_id"))
+    if classes is not None:
+        named = groups.join(classes, F.col("rep") == F.col("node"), "left").select(*same, F.coalesce("component", "rep").alias("class_id"))
     return sketches.join(named, same, "left").select(
         F.col("doc_id").alias(id_column), F.coalesce("class_id", "doc_id").alias("class_id"), "n_shingles"
     )

@@ -32,6 +32,8 @@ SHARD_BYTES = 1_500_000
 SLICE_BYTES = 1_000_000
 # An anchor with more different segments than this is divided by what surrounds it.
 CROWDED = 1_000
+# Texts with removals are broadcast up to this number; each has a list of stretches.
+MARKED_ROWS = 20_000
 # The parts of such an anchor's windows, by how far into a window it begins.
 PARTS = 8
 
@@ -214,7 +216,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = AN
     )
     marked = found.join(copies.select("uid", F.lit(True).alias("whole")), "uid", "full")
     return (
-        texts.join(broadcast_if_small(marked), "uid", "left").select("doc_id", "text", "whole", "found")
+        texts.join(broadcast_if_small(marked, MARKED_ROWS), "uid", "left").select("doc_id", "text", "whole", "found")
         .mapInArrow(_remove, f"doc_id {id_type}, kept binary, removed array<struct<start: bigint, end: bigint>>")
         .withColumnRenamed("doc_id", id_column)
     )
