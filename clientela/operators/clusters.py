@@ -1,19 +1,9 @@
 """Contact clusters: a tenant's customers linked by a shared phone or ``cpf``.
 
 Each customer id contributes its keys (normalized phone; ``cpf`` digits when
-they are 11 and not all equal). Clusters are the connected components of the
-customer-key graph, computed per tenant by iterative min-label propagation
-with pointer jumping:
-
-1. each key takes the smallest label among its customers;
-2. each customer takes the smallest label among its keys;
-3. each customer jumps to its label's own label, halving chain lengths.
-
-Every step is a join plus a ``min`` aggregation, combined map-side; the joins
-that fan a key or a label out to its customers salt hot keys, so a key shared
-by a third of a tenant (a family phone) never gathers its rows in one task. Each
-round is written once to the shared folder to cut the lineage, and the loop
-runs until no label changes.
+they are 11 and not all equal). Every key links its customers to the smallest
+id among them, and clusters are the connected components of these links within
+a tenant.
 """
 
 from __future__ import annotations
@@ -22,14 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.phones import normalize_phone, phone_digits
-from clientela.operators.sizing import hot_keys, skew_safe_join
+from clientela.operators.components import connected_components
+from clientela.operators.sizing import skew_safe_join
 from clientela.session import materialize, new_work_dir
-from clientela.sources import fs
-
-# Safety net against a bug, far above the rounds any real graph needs
-# (pointer jumping converges in a number of rounds logarithmic in its size).
-MAX_ROUNDS = 200
-
 
 def contact_keys(customers: DataFrame) -> DataFrame:
     """Distinct ``(cnpj, key, id)`` links of customers to contact keys."""
@@ -41,57 +26,14 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return phones.unionByName(cpfs).distinct()
 
 
-def _merge(edges: DataFrame, labels: DataFrame, hot_edge_keys: DataFrame | None = None) -> DataFrame:
-    """Steps 1 and 2: ``(cnpj, id, old, label)``, each id's smallest label over its keys.
-
-    A key shared by very many customers is salted where it fans out.
-    """
-    key_min = edges.join(labels, ["cnpj", "id"]).groupBy("cnpj", "key").agg(F.min("label").alias("kl"))
-    from_keys = (
-        skew_safe_join(edges, key_min, ["cnpj", "key"], "inner", hot_edge_keys)
-        .groupBy("cnpj", "id")
-        .agg(F.min("kl").alias("cl"))
-    )
-    return labels.join(from_keys, ["cnpj", "id"], "left").select(
-        "cnpj", "id", F.col("label").alias("old"),
-        F.least(F.col("label"), F.coalesce(F.col("cl"), F.col("label"))).alias("label"),
-    )
-
-
-def _jump(merged: DataFrame) -> DataFrame:
-    """Step 3: ``(cnpj, id, label, changed)``, each id moved to its label's own label.
-
-    The label of a giant component is salted where it fans out.
-    """
-    parent = merged.select("cnpj", F.col("id").alias("label"), F.col("label").alias("parent_label"))
-    jumped = F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label")))
-    return skew_safe_join(merged, parent, ["cnpj", "label"], "left").select(
-        "cnpj", "id", jumped.alias("label"), (jumped != F.col("old")).alias("changed")
-    )
-
-
 def contact_clusters(customers: DataFrame) -> DataFrame:
     """``(cnpj, id, cluster_id, cluster_size)``: smallest id and size of each id's component."""
-    spark = customers.sparkSession
-    work = new_work_dir(spark, "contact-clusters")
-    edges = materialize(contact_keys(customers), f"{work}/edges")
-    hot_edge_keys = materialize(hot_keys(edges, ["cnpj", "key"]), f"{work}/hot-keys")
-    # Round 0 (every id its own label) is a cheap projection, not worth writing.
-    labels = customers.select("cnpj", "id").distinct().withColumn("label", F.col("id"))
-    for n in range(1, MAX_ROUNDS + 1):
-        # Writing the merged labels lets the hot-label count read them instead of recomputing them.
-        merged = materialize(_merge(edges, labels, hot_edge_keys), f"{work}/merged-{n}")
-        written = materialize(_jump(merged), f"{work}/round-{n}")
-        fs.delete_tree(spark, f"{work}/merged-{n}")
-        changed = written.where(F.col("changed")).limit(1).count()
-        if n > 2:
-            fs.delete_tree(spark, f"{work}/round-{n - 2}")
-        labels = written.select("cnpj", "id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"contact clusters did not converge in {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("cnpj", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["cnpj", "label"]).select(
-        "cnpj", "id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
+    keys = materialize(contact_keys(customers), f"{new_work_dir(customers.sparkSession, 'contact-clusters')}/keys")
+    lowest = keys.groupBy("cnpj", "key").agg(F.min("id").alias("lowest"))
+    links = skew_safe_join(keys, lowest, ["cnpj", "key"], "inner")
+    found = connected_components(links, "id", "lowest", ["cnpj"]).withColumnRenamed("node", "id")
+    labels = customers.select("cnpj", "id").distinct().join(found, ["cnpj", "id"], "left").select(
+        "cnpj", "id", F.coalesce("component", "id").alias("cluster_id")
     )
+    sizes = labels.groupBy("cnpj", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return skew_safe_join(labels, sizes, ["cnpj", "cluster_id"], "inner").select("cnpj", "id", "cluster_id", "cluster_size")

@@ -7,8 +7,8 @@ that run it (two accounts may share a tenant). Publishing follows these rules:
 * the fresh targets are computed once and staged before anything is removed;
 * an account's scope is replaced only when its fresh audience is non-empty,
   otherwise its stored targets stay (``on_empty='keep'``);
-* each campaign's slice is committed as one new version, so a stop part way
-  leaves every scope either old or new, and a rerun at the same ``as_of``
+* each campaign is one commit of the scopes that it replaces, so a stop part
+  way leaves every scope either old or new, and a rerun at the same ``as_of``
   converges on the same table.
 
 Campaigns run independently (concurrently by default): a failing campaign is
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from clientela.config import CAMPAIGNS
 from clientela.functions.timecalc import RunClock
 from clientela.operators.sizing import broadcast_if_small, hot_keys
-from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, one_per_key, replace_scopes, stamp_pending
+from clientela.operators.targets import SCOPE, TARGET_COLUMNS, build_targets, one_per_key, stamp_pending
 from clientela.plans.analytics import buyer_profile
 from clientela.plans.audiences import AudienceInputs
 from clientela.plans.campaigns import Campaign, campaign as as_campaign
@@ -66,18 +66,12 @@ def fresh_targets(inputs: AudienceInputs, accounts: DataFrame, camp: Campaign, c
     return stamp_pending(deduped, clock)
 
 
-def publish(store: TargetStore, camp: Campaign, fresh: DataFrame, cleared_scopes: DataFrame | None = None) -> int:
-    """Replace the scopes that have fresh rows (and ``cleared_scopes``) in one commit."""
-    current = store.read(camp.name)
-    return store.commit(camp.name, replace_scopes(current, fresh, cleared_scopes))
-
-
 @dataclass
 class CampaignOutcome:
     campaign: str
     counts: DataFrame | None = None  # (account_id, n_targets) of accounts with fresh rows
-    error: str | None = None
-    version: int | None = None
+    error: Exception | None = None
+    commit: str | None = None
 
 
 @dataclass
@@ -89,10 +83,12 @@ class RunResult:
     report: DataFrame | None = None
     store: TargetStore | None = None
     run_dir: str | None = None
+    # Why the campaigns scanned sales on their own instead of sharing one profile.
+    profile_error: str | None = None
 
     @property
     def errors(self) -> dict[str, str]:
-        return {o.campaign: o.error for o in self.outcomes if o.error}
+        return {o.campaign: f"{type(o.error).__name__}: {o.error}" for o in self.outcomes if o.error}
 
 
 def run_campaign(
@@ -110,7 +106,7 @@ def run_campaign(
     ``accounts`` (the ``ok`` rows of ``resolved``, possibly with a broadcast
     hint) is derived here when not given. The audience size per account is
     written under ``run_dir``; the staged fresh rows are removed once the
-    slice that copies them is committed.
+    commit that copies them is done.
     """
     camp = as_campaign(camp)
     if on_empty not in ("keep", "clear"):
@@ -124,15 +120,15 @@ def run_campaign(
         fresh = materialize(fresh_targets(inputs, accounts, camp, clock), staged)
         cleared = None
         if on_empty == "clear":
-            cleared = accounts.select("account_id", F.lit(camp.name).alias("campaignType"))
-        version = publish(store, camp, fresh, cleared)
+            cleared = accounts.select("account_id")
+        commit = store.commit(camp.name, fresh, cleared, clock.as_of_column())
         counts = materialize(
             fresh.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_targets")),
             f"{run_dir}/counts/{encode_name(camp.name)}",
         )
     finally:
         store.discard(staged)
-    return CampaignOutcome(camp.name, counts=counts, version=version)
+    return CampaignOutcome(camp.name, counts=counts, commit=commit)
 
 
 def ok_accounts(resolved: DataFrame) -> DataFrame:
@@ -209,8 +205,8 @@ def daily_run(
                 hot_keys(inputs.customers.where(F.col("cpf").isNotNull()), ["cnpj", "cpf"]), f"{staged_profile}/hot"
             )
             inputs = dataclasses.replace(inputs, buyer_profile=profile, hot_buyer_keys=hot)
-        except Exception:  # the campaigns below report their own failures
-            pass
+        except Exception as exc:  # the campaigns below report their own failures
+            result.profile_error = f"{type(exc).__name__}: {exc}"
 
     accounts = ok_accounts(resolved)
 
@@ -218,7 +214,7 @@ def daily_run(
         try:
             return run_campaign(inputs, store, camp, clock, resolved, on_empty, accounts, run_dir)
         except Exception as exc:  # one campaign's failure must not stop the others
-            return CampaignOutcome(camp.name, error=f"{type(exc).__name__}: {exc}")
+            return CampaignOutcome(camp.name, error=exc)
 
     try:
         if parallel and len(campaigns) > 1:
@@ -244,8 +240,12 @@ def campaign_job(
     accounts: Iterable[str | None] | DataFrame | None = None,
     on_empty: str = "keep",
 ) -> RunResult:
-    """The daily job of a single campaign (the scheduled run restricted to it)."""
-    return daily_run(inputs, store, clock, accounts, campaigns=[camp], on_empty=on_empty)
+    """The daily job of a single campaign; raises what made the campaign fail."""
+    result = daily_run(inputs, store, clock, accounts, campaigns=[camp], on_empty=on_empty)
+    for outcome in result.outcomes:
+        if outcome.error:
+            raise outcome.error
+    return result
 
 
 def published_targets(store: TargetStore) -> DataFrame:
@@ -253,6 +253,6 @@ def published_targets(store: TargetStore) -> DataFrame:
 
 
 __all__ = [
-    "JobInputs", "RunResult", "CampaignOutcome", "fresh_targets", "publish", "run_campaign",
+    "JobInputs", "RunResult", "CampaignOutcome", "fresh_targets", "run_campaign",
     "run_report", "daily_run", "campaign_job", "published_targets", "SCOPE",
 ]

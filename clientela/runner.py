@@ -20,7 +20,7 @@ from clientela.config import BIRTHDAY, LOYALTY, LOYALTY_SINCE, MIN_PURCHASES, IN
 from clientela.functions.timecalc import RunClock
 from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
 from clientela.operators import targets as target_ops
-from clientela.operators.targets import change_summary, clear_scopes
+from clientela.operators.targets import change_summary
 from clientela.plans import analytics, audiences, backfill, examples, jobs, tenants
 from clientela.operators.sizing import broadcast_if_small
 from clientela.session import materialize, new_work_dir
@@ -28,7 +28,8 @@ from clientela.sources.tables import Tables, scan_customers, scan_message_histor
 from clientela.sources.target_store import TargetStore
 from clientela.streaming import changes as chg, history_job, status_current
 
-CHANGES_FILE = "message_changes.parquet"
+# A pattern, as a stream accepts a single file only by pattern; it also matches a folder of parts.
+CHANGES_FILES = "message_changes.parque[t]"
 
 
 def _clock(as_of) -> RunClock:
@@ -79,14 +80,10 @@ def clear_targets_scope(spark: SparkSession, data_dir: str, scopes=None) -> Data
     elif not isinstance(scopes, DataFrame):
         scopes = spark.createDataFrame([tuple(s) for s in scopes], "account_id string, campaignType string")
     store = TargetStore.create(spark, new_work_dir(spark, "clear-targets"), t.targets)
-    staged = store.staging_path("scopes")
-    scopes = materialize(scopes.select("account_id", "campaignType").distinct(), staged)
-    cleared = clear_scopes(store.read(), broadcast_if_small(scopes))
-    touched = [r[0] for r in scopes.select("campaignType").distinct().collect()]
-    for c in touched:
-        if c is not None:
-            store.commit(c, cleared.where(F.col("campaignType") == c))
-    store.discard(staged)
+    scopes = scopes.where(F.col("campaignType").isNotNull())
+    for campaign in [r[0] for r in scopes.select("campaignType").distinct().collect()]:
+        cleared = scopes.where(F.col("campaignType") == campaign)
+        store.commit(campaign, t.targets.where(F.lit(False)), cleared)
     return store.read()
 
 
@@ -220,8 +217,19 @@ def campaign_audience_backfill(spark, data_dir, start="2025-09-02", end="2025-09
 def _run(spark, data_dir, name, campaigns_to_run, as_of=None, accounts=None):
     t = Tables(spark, data_dir)
     store = TargetStore.create(spark, new_work_dir(spark, name), t.targets)
-    result = jobs.daily_run(jobs.JobInputs.from_tables(t), store, _clock(as_of), accounts, campaigns_to_run)
-    return t, store, result
+    inputs, clock = jobs.JobInputs.from_tables(t), _clock(as_of)
+    if len(campaigns_to_run) == 1:
+        return t, store, jobs.campaign_job(inputs, store, campaigns_to_run[0], clock, accounts)
+    return t, store, jobs.daily_run(inputs, store, clock, accounts, campaigns_to_run)
+
+
+def campaign_targets_history(spark, data_dir, as_ofs=("2025-09-15 09:30:00", "2025-09-16 09:30:00", "2025-09-17 09:30:00")):
+    """Run the four campaigns at each of ``as_ofs`` in turn and list all versions of every scope."""
+    t = Tables(spark, data_dir)
+    store = TargetStore.create(spark, new_work_dir(spark, "targets-history"), t.targets)
+    for as_of in as_ofs:
+        jobs.daily_run(jobs.JobInputs.from_tables(t), store, _clock(as_of))
+    return store.history()
 
 
 def birthday_campaign_job(spark, data_dir, as_of=None):
@@ -266,7 +274,7 @@ def resolve_tenants(spark, data_dir, accounts=None):
 # -- message change feed -------------------------------------------------------
 
 def _feed_stream(spark, data_dir):
-    return history_job.read_change_stream(spark, data_dir, CHANGES_FILE)
+    return history_job.read_change_stream(spark, f"{data_dir.rstrip('/')}/{CHANGES_FILES}")
 
 
 def message_change_feed(spark, data_dir):

@@ -1,19 +1,18 @@
 """Versioned store of campaign targets.
 
-Targets are replaced one ``(account, campaign)`` scope at a time, and a scope
-must never be left empty because its old rows were dropped before the new
-ones were written. Plain Parquet folders cannot replace part of a table
-atomically, so the store keeps one *slice* per campaign type and versions it:
-
-    {root}/seed/campaignType=<c>/...        the table the store started from
-    {root}/slices/<c>/v=<n>/...             later full versions of one slice
-
-A slice version counts only once Spark's job commit has written its
-``_SUCCESS`` marker, so a write that stops part way is never read; the current
-table is the newest committed version of each slice (or the seed). Publishing
-a campaign computes its new slice from the current one and commits it as a new
-version; the other campaigns' slices are not touched. Version numbers only
-grow, so a half-written folder left by a stopped run is never reused.
+Targets are replaced one ``(account, campaign)`` scope at a time. Each commit
+holds the whole new content of the scopes that it replaces, and nothing else:
+
+    {root}/seed/campaignType=<c>/...               what the store started from
+    {root}/slices/<c>/v=<n>-<unique>/targets/...   rows of the replaced scopes
+    {root}/slices/<c>/v=<n>-<unique>/scopes/...    those scopes and their row counts
+
+A commit counts once its ``scopes`` table has Spark's ``_SUCCESS`` marker, so a
+write that stops part way is never read. The current targets of a scope are
+those of its latest commit, or of the seed. Every commit has a folder of its
+own and depends on no earlier rows, so publishers that overlap cannot lose or
+bring back each other's targets: a scope that both replace holds all of one
+audience, that of the later commit.
 """
 
 from __future__ import annotations
@@ -22,15 +21,20 @@ import datetime
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientela import schemas
+from clientela.operators.sizing import broadcast_if_small
 from clientela.sources import fs
 
 _SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
-_SLICE_SCHEMA = T.StructType([f for f in schemas.TARGETS.fields if f.name != "campaignType"])
+_SCOPES = (
+    T.StructType().add("account_id", T.StringType()).add("campaignType", T.StringType())
+    .add("n_targets", T.LongType()).add("committed_at", T.TimestampNTZType())
+)
+_SCOPE = ["account_id", "campaignType"]
 _COLUMNS = [f.name for f in schemas.TARGETS.fields]
 
 
@@ -45,14 +49,8 @@ def encode_name(campaign: str) -> str:
     return _encode(campaign)
 
 
-def _decode(name: str) -> str:
-    if name.startswith("x-"):
-        return bytes.fromhex(name[2:]).decode("utf-8")
-    return name
-
-
 class TargetStore:
-    """Campaign targets kept as committed, versioned per-campaign slices."""
+    """Campaign targets, as commits that each replace some scopes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,14 +62,12 @@ class TargetStore:
     def _children(self, path: str) -> list[str]:
         return fs.child_dirs(self.spark, path)
 
-    def _versions(self, campaign: str) -> list[tuple[int, bool]]:
-        base = f"{self.root}/slices/{_encode(campaign)}"
-        out = []
-        for name in self._children(base):
-            if name.startswith("v="):
-                n = int(name[2:])
-                out.append((n, self._exists(f"{base}/{name}/_SUCCESS")))
-        return sorted(out)
+    def _commits(self, campaign: str | None = None) -> list[str]:
+        """Folders of the finished commits, of one campaign or all."""
+        base = f"{self.root}/slices"
+        names = self._children(base) if campaign is None else [_encode(campaign)]
+        folders = [f"{base}/{name}/{v}" for name in names for v in self._children(f"{base}/{name}") if v.startswith("v=")]
+        return [f for f in folders if fs.is_committed(self.spark, f"{f}/scopes")]
 
     def staging_path(self, name: str) -> str:
         """A new folder for rows a job stages before committing them."""
@@ -87,8 +83,11 @@ class TargetStore:
         if path.startswith(f"{self.root}/staging/") and fs.exists(self.spark, path):
             fs.delete_tree(self.spark, path)
 
-    def _slice_path(self, campaign: str, version: int) -> str:
-        return f"{self.root}/slices/{_encode(campaign)}/v={version:08d}"
+    def new_commit_path(self, campaign: str) -> str:
+        """A new folder that comes after all commits of the campaign so far."""
+        base = f"{self.root}/slices/{_encode(campaign)}"
+        last = max((int(v[2:10]) for v in self._children(base) if v.startswith("v=")), default=0)
+        return f"{base}/v={last + 1:08d}-{uuid.uuid4().hex[:12]}"
 
     # -- public API ----------------------------------------------------------
     @classmethod
@@ -105,53 +104,60 @@ class TargetStore:
         )
         return store
 
-    def committed_campaigns(self) -> list[str]:
-        """Campaigns with at least one committed slice version."""
-        return [
-            _decode(name)
-            for name in self._children(f"{self.root}/slices")
-            if any(ok for _, ok in self._versions(_decode(name)))
-        ]
-
-    def current_version(self, campaign: str) -> int | None:
-        committed = [n for n, ok in self._versions(campaign) if ok]
-        return committed[-1] if committed else None
-
     def _seed(self) -> DataFrame:
         return self.spark.read.schema(schemas.TARGETS).parquet(f"{self.root}/seed")
 
+    def _table(self, commits: list[str], part: str, schema: T.StructType) -> DataFrame:
+        """One part of all ``commits``, with each row's ``version``."""
+        if not commits:
+            return self.spark.createDataFrame([], schema).withColumn("version", F.lit(None).cast("string"))
+        version = F.regexp_extract(F.col("_metadata.file_path"), "/v=([^/]+)/", 1)
+        return self.spark.read.schema(schema).parquet(*(f"{c}/{part}" for c in commits)).select("*", version.alias("version"))
+
     def read(self, campaign: str | None = None) -> DataFrame:
-        """The current targets table, or one campaign's slice of it."""
+        """The current targets table, or one campaign's part of it."""
+        commits, seed = self._commits(campaign), self._seed()
         if campaign is not None:
-            version = self.current_version(campaign)
-            if version is None:
-                return self._seed().where(F.col("campaignType") == F.lit(campaign)).select(*_COLUMNS)
-            return self._read_slice(campaign, version)
-        committed = self.committed_campaigns()
-        table = self._seed()
-        if committed:
-            table = table.where(~F.col("campaignType").isin(committed))
-        table = table.select(*_COLUMNS)
-        for c in committed:
-            table = table.unionByName(self._read_slice(c, self.current_version(c)))
-        return table
-
-    def _read_slice(self, campaign: str, version: int) -> DataFrame:
-        return (
-            self.spark.read.schema(_SLICE_SCHEMA)
-            .parquet(self._slice_path(campaign, version))
-            .withColumn("campaignType", F.lit(campaign))
-            .select(*_COLUMNS)
-        )
-
-    def commit(self, campaign: str, rows: DataFrame) -> int:
-        """Write ``rows`` (all of one campaign) as the campaign's next slice version."""
-        existing = self._versions(campaign)
-        version = (existing[-1][0] + 1) if existing else 1
-        (
-            rows.where(F.col("campaignType") == F.lit(campaign))
-            .select(*[c for c in _COLUMNS if c != "campaignType"])
-            .write.mode("errorifexists")
-            .parquet(self._slice_path(campaign, version))
+            seed = seed.where(F.col("campaignType") == F.lit(campaign))
+        if not commits:
+            return seed.select(*_COLUMNS)
+        latest = self._table(commits, "scopes", _SCOPES).groupBy(*_SCOPE).agg(F.max("version").alias("version"))
+        # Commits of which every scope has been replaced since are not read.
+        current = {r["version"] for r in latest.select("version").distinct().collect()}
+        targets = self._table([c for c in commits if c.rpartition("/v=")[2] in current], "targets", schemas.TARGETS)
+        latest = broadcast_if_small(latest)
+        kept = seed.join(latest, _SCOPE, "left_anti").select(*_COLUMNS)
+        return kept.unionByName(targets.join(latest, [*_SCOPE, "version"], "left_semi").select(*_COLUMNS))
+
+    def history(self) -> DataFrame:
+        """``(account_id, campaignType, version, committed_at, n_targets, is_current)`` of all versions.
+
+        Versions count from 1 within each scope. Those of the seed have no
+        ``committed_at``.
+        """
+        seed = self._seed().groupBy(*_SCOPE).agg(F.count(F.lit(1)).alias("n_targets")).select(
+            *_SCOPE, "n_targets", F.lit(None).cast("timestamp_ntz").alias("committed_at"), F.lit("").alias("version")
         )
-        return version
+        every = seed.unionByName(self._table(self._commits(), "scopes", _SCOPES))
+        scope = Window.partitionBy(*_SCOPE)
+        return every.select(
+            *_SCOPE, F.row_number().over(scope.orderBy("version")).alias("number"), "committed_at", "n_targets",
+            (F.max("version").over(scope) == F.col("version")).alias("is_current"),
+        ).withColumnRenamed("number", "version")
+
+    def commit(
+        self, campaign: str, rows: DataFrame, cleared: DataFrame | None = None, committed_at: Column | None = None
+    ) -> str:
+        """Replace the scopes that have ``rows`` (all of one campaign), and empty those of ``cleared`` that have none.
+
+        Returns the commit's folder. Without rows and ``cleared`` scopes the
+        stored targets stay as they are.
+        """
+        path = self.new_commit_path(campaign)
+        rows.where(F.col("campaignType") == F.lit(campaign)).select(*_COLUMNS).write.mode("errorifexists").parquet(f"{path}/targets")
+        scopes = self.spark.read.schema(schemas.TARGETS).parquet(f"{path}/targets").select(*_SCOPE, F.lit(1).alias("n"))
+        if cleared is not None:
+            scopes = scopes.unionByName(cleared.select("account_id", F.lit(campaign).alias("campaignType"), F.lit(0).alias("n")))
+        at = F.lit(None) if committed_at is None else committed_at
+        scopes.groupBy(*_SCOPE).agg(F.sum("n").alias("n_targets")).withColumn("committed_at", at.cast("timestamp_ntz")).write.parquet(f"{path}/scopes")
+        return path

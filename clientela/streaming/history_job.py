@@ -24,20 +24,14 @@ from clientela.streaming.changes import history_records, message_change_feed, me
 
 def read_change_stream(
     spark: SparkSession,
-    source_dir: str,
-    file_pattern: str | None = None,
+    source: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The change feed as a stream of Parquet files arriving in ``source_dir``.
-
-    ``file_pattern`` restricts the files read (a glob on file names).
-    """
+    """The change feed as a stream of the Parquet files that arrive in ``source``, a folder or a pattern."""
     reader = spark.readStream.schema(schemas.CHANGES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 @dataclass

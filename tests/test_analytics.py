@@ -155,6 +155,20 @@ def test_shared_buyer_profile_gives_the_same_audiences(spark, data_root, as_of):
         assert direct == shared
 
 
+def test_contact_clusters_join_a_long_chain_in_few_rounds(spark, monkeypatch):
+    from clientela.operators import components
+
+    rounds = []
+    one_round = components._round
+    monkeypatch.setattr(components, "_round", lambda *a: rounds.append(1) or one_round(*a))
+    # Made-up chain: each customer shares a phone with the one before and a cpf with the next.
+    ids = [2 * min(i, 299 - i) + (i > 149) for i in range(300)]
+    rows = [{"id": n, "telefone": f"(11) 9{i // 2:08d}", "cpf": f"{10000000000 + (i + 1) // 2:011d}"} for i, n in enumerate(ids)]
+    got = {(r.cluster_id, r.cluster_size) for r in clusters.contact_clusters(B.customers(spark, rows)).collect()}
+    assert got == {(0, 300)}
+    assert len(rounds) < 20
+
+
 def test_contact_clusters_with_a_hot_phone_and_salting(spark, monkeypatch):
     from clientela.operators import sizing
 

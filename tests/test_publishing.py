@@ -1,8 +1,12 @@
 """Publishing: scope replacement, empty audiences, reruns, stopped writes, run report."""
 
 import datetime as dt
+import os
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import builders as B
+import pytest
 from clientela.functions.timecalc import RunClock
 from clientela.operators.targets import clear_scopes, one_per_key, replace_scopes
 from clientela.plans import jobs
@@ -80,21 +84,58 @@ def test_store_replaces_and_rerun_is_idempotent(spark, scratch):
     assert (row.attempts, row.createdAt, row.data.birthDate) == (0, T(2025, 9, 15, 9, 30), "1990-09-15T00:00:00.000Z")
 
 
-def test_uncommitted_slice_is_ignored(spark, scratch):
-    stored = B.targets(spark, [{"customerId": "1"}])
-    store = TargetStore.create(spark, f"{scratch}/store", stored)
-    # A write that stopped before its commit: files but no _SUCCESS marker.
-    path = store._slice_path("birthday", 1)
-    B.targets(spark, [{"customerId": "99"}]).drop("campaignType").write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+def test_unfinished_commit_is_ignored(spark, scratch):
+    store = TargetStore.create(spark, f"{scratch}/store", B.targets(spark, [{"customerId": "1"}]))
+    # A write that stopped before its table of scopes.
+    B.targets(spark, [{"customerId": "99"}]).write.parquet(f"{store.new_commit_path('birthday')}/targets")
     assert _keys(store.read()) == [("acct-1", "birthday", "1", "pending")]
-    version = store.commit("birthday", B.targets(spark, [{"customerId": "5"}]))
-    assert version == 2
+    store.commit("birthday", B.targets(spark, [{"customerId": "5"}]))
     assert _keys(store.read()) == [("acct-1", "birthday", "5", "pending")]
 
 
+def test_overlapping_publishers_keep_whole_audiences(spark, scratch):
+    stored = B.targets(spark, [{"account_id": a, "customerId": "old"} for a in ("a", "b", "c")])
+    store = TargetStore.create(spark, f"{scratch}/store", stored)
+
+    def publish(job):
+        account, run = job
+        store.commit("birthday", B.targets(spark, [{"account_id": account, "customerId": f"{run}-{i}"} for i in range(3)]))
+
+    for round_ in range(3):
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(publish, [("a", f"{round_}x"), ("b", f"{round_}x"), ("a", f"{round_}y"), ("b", f"{round_}y")]))
+        found = {}
+        for account, _, customer, _ in _keys(store.read()):
+            found.setdefault(account, []).append(customer)
+        assert found.pop("c") == ["old"]
+        assert set(found) == {"a", "b"}
+        for customers in found.values():
+            assert customers in ([f"{round_}x-{i}" for i in range(3)], [f"{round_}y-{i}" for i in range(3)])
+
+
+def test_history_lists_every_version_of_a_scope(spark, scratch):
+    store = TargetStore.create(spark, f"{scratch}/store", B.targets(spark, [{"customerId": "1"}, {"account_id": "b"}]))
+    store.commit("birthday", B.targets(spark, [{"customerId": "2"}, {"customerId": "3"}]), committed_at=CLOCK.as_of_column())
+    store.commit("birthday", B.targets(spark, []), B.targets(spark, [{}]), CLOCK.as_of_column())
+    rows = {(r.account_id, r.version): (r.n_targets, r.is_current, r.committed_at is None) for r in store.history().collect()}
+    assert rows == {
+        ("acct-1", 1): (1, False, True), ("acct-1", 2): (2, False, False), ("acct-1", 3): (0, True, False), ("b", 1): (1, True, True),
+    }
+
+
+def test_failed_single_job_raises_while_the_daily_run_goes_on(spark, data_root, scratch):
+    from clientela import runner
+
+    for name in ("clientes", "message_history", "tenant_settings", "campaign_targets"):
+        os.symlink(f"{data_root}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
+    # Deliberately no Parquet file.
+    Path(f"{scratch}/vendas.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        runner.loyalty_campaign_job(spark, scratch)
+    report = {(r.campaignType, r.outcome) for r in runner.campaign_run_report(spark, scratch).collect()}
+    assert ("loyalty", "error") in report and ("birthday", "ok") in report and ("birthday", "error") not in report
+
+
 def test_failing_campaign_leaves_others_published(spark, scratch):
     from clientela.plans.campaigns import Campaign
 
