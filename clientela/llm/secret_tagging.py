@@ -45,6 +45,7 @@ SHAPES = (
     r"[A-Za-z0-9+/_=-]{32}", r"^[^0-9A-Za-z]+$", r"^[\"']", r"[+/_=]", r"[@|<>&;(){}]|//", r"[.,:]", r"(?:[0-9]+[a-zA-Z]+){3}",
     r"[:=]$", rf"(?i)(?:{KEYWORDS})", r"[^\x00-\x7F]",
 )
+QUOTED = 7
 PLAIN = r"^[\p{L}]+[.,]?$"
 WIDTH = len(SHAPES) + 1
 
@@ -85,7 +86,7 @@ class ChainField:
         self.weights, self.steps = weights, steps
 
     @classmethod
-    def fit(cls, features: np.ndarray, tags: np.ndarray, rounds: int = 200, rate: float = 0.1) -> ChainField:
+    def fit(cls, features: np.ndarray, tags: np.ndarray, rounds: int = 300, rate: float = 0.1) -> ChainField:
         """Maximise the likelihood of ``tags`` (examples x words) with a small penalty on large weights."""
         n, length, width = features.shape
         flat = features.reshape(-1, width)
@@ -109,8 +110,8 @@ class ChainField:
             pair = ahead[:, :-1, :, None] * move * (local * behind)[:, 1:, None, :]
             pair /= pair.sum(axis=(2, 3), keepdims=True)
             slopes = [
-                flat.T @ (gold - single).reshape(-1, 3) / n - 1e-3 * theta[0],
-                (gold_steps - pair.sum(axis=(0, 1))) / n - 1e-3 * theta[1],
+                flat.T @ (gold - single).reshape(-1, 3) / n - 1e-4 * theta[0],
+                (gold_steps - pair.sum(axis=(0, 1))) / n - 1e-4 * theta[1],
             ]
             for value, slope, (mean, square) in zip(theta, slopes, moments):
                 mean += 0.1 * (slope - mean)
@@ -179,7 +180,7 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         return None
     own = np.random.default_rng(0)
     odd = np.flatnonzero((shapes[code, 0] > 0) & (tags == OUTSIDE))
-    centres = np.r_[secrets, own.choice(len(row), 1_000), own.choice(odd, 2_000) if len(odd) else odd]
+    centres = np.r_[secrets, own.permutation(len(row))[:1_000], own.permutation(odd)[:2_000]]
     every = text_features(row, shapes, code, len(texts))[row]
     pad = 2 + CONTEXT
     at = centres[:, None] + np.arange(-CONTEXT, CONTEXT + 1)
@@ -187,7 +188,10 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
     if not len(at):
         return None
     spots = [shapes[code[at + s]] * (row[at + s] == row[at])[:, :, None] for s in ChainField.SPOTS]
-    return np.concatenate([*spots, every[at]], axis=2), tags[at]
+    # Each example comes again without its neighbours and quotes, so that shape alone can tell.
+    alone = [spots[0] * (np.arange(WIDTH) != QUOTED), *(np.zeros_like(s) for s in spots[1:])]
+    features = [np.concatenate([*x, every[at]], axis=2) for x in (spots, alone)]
+    return np.concatenate(features), np.concatenate([tags[at]] * 2)
 
 
 def fit_field(documents: DataFrame, sample: int = SAMPLE_TEXTS) -> ChainField | None:
