@@ -249,9 +249,13 @@ def _add_tagged(field: ChainField, texts: pa.Array, spans: dict[int, list]) -> N
             spans[i].sort(key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def find_secrets(documents: DataFrame, id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, id_column: str = "doc_id", keep: tuple[str, ...] = (), field: ChainField | None = None
+) -> DataFrame:
     """``(id, keep..., spans)``, one row per row of ``documents``.
 
+    ``field`` comes from ``fit_field``; without one, it is learned from ``documents``.
+
     ``spans`` lists ``(kind, start, end)`` in code points, end exclusive, by
     start and then kind: ``assign``, ``access`` and ``hex`` from the patterns,
     each without overlaps, and ``tagged`` from the field where no pattern
@@ -261,7 +265,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", keep: tuple[st
     docs = documents.select(F.col(id_column).alias("doc_id"), "text", *[c for c in keep if c not in (id_column, "text")])
     wanted = [id_column, *keep]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scanned = docs.mapInArrow(_scan(fit_field(docs)), f"{fields}, spans {SPANS}").withColumnRenamed("doc_id", id_column)
+    scanned = docs.mapInArrow(_scan(field or fit_field(docs)), f"{fields}, spans {SPANS}").withColumnRenamed("doc_id", id_column)
     return scanned.select(*dict.fromkeys(wanted), "spans")
 
 

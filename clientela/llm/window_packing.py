@@ -25,6 +25,8 @@ from clientela.session import materialize, new_work_dir
 
 WINDOW = 4096
 OPEN_WINDOWS = 128
+# Larger slices repeat more of their words, which are then encoded only once.
+SLICE_BYTES = 24_000_000
 # Each sequence id starts with its task's number, followed by so many bits of a counter.
 TASK_BITS = 36
 # The leftovers of so many tasks are packed together, under ids with this bit set.
@@ -87,7 +89,7 @@ def _pack(definition: str, end: int, size: int, limit: int):
         windows = OpenWindows(limit, first, size)
         waiting: dict[int, list[tuple]] = {}
         schema = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=SLICE_BYTES):
             schema = chunk.schema
             ids, bounds = tokenizer.encode(chunk["text"], end)
             names, done = chunk["doc_id"].to_pylist(), []
