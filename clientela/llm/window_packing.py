@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,7 @@ class WordTokenizer:
         row, code, distinct = split_words(texts)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
         firsts = np.cumsum(sizes) - sizes
         counts = np.bincount(row, sizes[code], len(texts)).astype(np.int64) + 1
         bounds = np.r_[0, np.cumsum(counts)]
