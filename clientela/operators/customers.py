@@ -190,7 +190,7 @@ def unmatched_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("spent")
     )
     return (
-        skew_safe_join(per_buyer, known, ["cnpj", "cpfCliente"], "left_anti")
+        per_buyer.join(known, ["cnpj", "cpfCliente"], "left_anti")
         .groupBy("cnpj")
         .agg(
             F.sum("n").cast("long").alias("n_sales"),

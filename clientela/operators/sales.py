@@ -13,7 +13,9 @@ local-date predicate, which keeps the rule exact whatever the bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.config import (
@@ -126,3 +128,32 @@ def frequent_buyers(
 ) -> DataFrame:
     """Buyers with at least ``min_purchases`` successful purchases in the period."""
     return purchase_stats(sales, clock, since).where(F.col("purchase_count") >= min_purchases)
+
+
+def inactivity_return_curve(sales: DataFrame, clock: RunClock, thresholds: Iterable[int] = (30, 60, 90, 120, 180)) -> DataFrame:
+    """Per tenant and number of days, how many absences lasted that long and how many of them ended.
+
+    Each local day on which a buyer purchased starts an absence. It ends on the
+    buyer's next purchase day, or is still open today. The window runs over
+    distinct purchase days, so a hot buyer key has one row a day at most.
+    """
+    ts = F.col("data")
+    tomorrow = ntz_literal(clock.start_of_local_day(clock.day(1)))
+    days = (
+        successful_sales(sales)
+        .where(F.col("cpfCliente").isNotNull() & (ts < tomorrow) & (local_date(ts) <= clock.today_column()))
+        .select(*BUYER, local_date(ts).alias("day")).distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy(*BUYER).orderBy("day"))
+    absences = days.select("cnpj", "day", following.alias("back")).select(
+        "cnpj", F.datediff(F.coalesce("back", clock.today_column()), "day").alias("length"), F.col("back").isNotNull().cast("long").alias("returned")
+    )
+    # Counted by length first, so that only few rows are repeated for each threshold.
+    by_length = absences.groupBy("cnpj", "length").agg(F.count(F.lit(1)).alias("absences"), F.sum("returned").alias("returned"))
+    limits = F.array(*(F.lit(int(t)) for t in sorted(set(thresholds))))
+    reached = by_length.select("cnpj", F.explode(F.filter(limits, lambda t: t <= F.col("length"))).alias("threshold_days"), "absences", "returned")
+    return (
+        reached.groupBy("cnpj", "threshold_days")
+        .agg(F.sum("absences").alias("absences"), F.sum("returned").alias("returned"))
+        .withColumn("return_share", F.col("returned") / F.col("absences"))
+    )

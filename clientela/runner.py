@@ -2,8 +2,8 @@
 
 Each function takes a ``SparkSession`` and a folder holding
 ``clientes.parquet``, ``vendas.parquet``, ``message_history.parquet``,
-``message_changes.parquet``, ``tenant_settings.parquet`` and
-``campaign_targets.parquet``, plus the job's own parameters with their
+``message_changes.parquet``, ``account_message_changes.parquet``,
+``tenant_settings.parquet`` and ``campaign_targets.parquet``, plus the job's own parameters with their
 defaults, and returns the job's result as a DataFrame. Jobs that publish or
 stream write into a fresh folder under the session's shared work folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
@@ -21,15 +21,16 @@ from clientela.functions.timecalc import RunClock
 from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
 from clientela.operators import targets as target_ops
 from clientela.operators.targets import change_summary
-from clientela.plans import analytics, audiences, backfill, examples, jobs, tenants
+from clientela.plans import analytics, audiences, backfill, conversions, daily_cycle, delivery, examples, jobs, tenants
 from clientela.operators.sizing import broadcast_if_small
 from clientela.session import materialize, new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
 from clientela.sources.target_store import TargetStore
-from clientela.streaming import changes as chg, history_job, status_current
+from clientela.streaming import account_history, changes as chg, history_job, status_current
 
 # A pattern, as a stream accepts a single file only by pattern; it also matches a folder of parts.
 CHANGES_FILES = "message_changes.parque[t]"
+ACCOUNT_CHANGES_FILES = "account_message_changes.parque[t]"
 
 
 def _clock(as_of) -> RunClock:
@@ -121,6 +122,10 @@ def inactive_buyers(spark, data_dir, as_of=None, inactive_days: int = INACTIVE_D
     return sales_ops.inactive_buyers(Tables(spark, data_dir).sales, _clock(as_of), inactive_days)
 
 
+def inactivity_return_curve(spark, data_dir, as_of=None, thresholds=(30, 60, 90, 120, 180)):
+    return sales_ops.inactivity_return_curve(Tables(spark, data_dir).sales, _clock(as_of), thresholds)
+
+
 def frequent_buyers(spark, data_dir, as_of=None, since=LOYALTY_SINCE, min_purchases: int = MIN_PURCHASES):
     return sales_ops.frequent_buyers(Tables(spark, data_dir).sales, _clock(as_of), since, min_purchases)
 
@@ -212,6 +217,16 @@ def campaign_audience_backfill(spark, data_dir, start="2025-09-02", end="2025-09
     return backfill.campaign_audience_backfill(Tables(spark, data_dir), start, end)
 
 
+def campaign_conversions(spark, data_dir, days: int = conversions.CREDIT_DAYS):
+    t = Tables(spark, data_dir)
+    return conversions.campaign_conversions(t.history, t.customers, t.sales, days)
+
+
+def targets_delivery_audit(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return delivery.targets_delivery_audit(t.targets, t.account_changes)
+
+
 # -- publishing jobs -----------------------------------------------------------
 
 def _run(spark, data_dir, name, campaigns_to_run, as_of=None, accounts=None):
@@ -252,6 +267,16 @@ def daily_campaign_run(spark, data_dir, as_of=None, accounts=None):
     return _run(spark, data_dir, "daily-run", list(jobs.CAMPAIGNS), as_of, accounts)[1].read()
 
 
+def daily_cycle_job(spark, data_dir, as_of=None):
+    """Log both message feeds, run all campaigns against the log and return the targets."""
+    t = Tables(spark, data_dir)
+    result = daily_cycle.run_daily_cycle(
+        jobs.JobInputs.from_tables(t), t.targets, _feed_stream(spark, data_dir), _feed_stream(spark, data_dir, ACCOUNT_CHANGES_FILES),
+        new_work_dir(spark, "daily-cycle"), _clock(as_of),
+    )
+    return result.store.read()
+
+
 def campaign_run_report(spark, data_dir, as_of=None, accounts=None):
     return _run(spark, data_dir, "daily-run", list(jobs.CAMPAIGNS), as_of, accounts)[2].report
 
@@ -273,8 +298,8 @@ def resolve_tenants(spark, data_dir, accounts=None):
 
 # -- message change feed -------------------------------------------------------
 
-def _feed_stream(spark, data_dir):
-    return history_job.read_change_stream(spark, f"{data_dir.rstrip('/')}/{CHANGES_FILES}")
+def _feed_stream(spark, data_dir, files=CHANGES_FILES):
+    return history_job.read_change_stream(spark, f"{data_dir.rstrip('/')}/{files}")
 
 
 def message_change_feed(spark, data_dir):
@@ -303,6 +328,16 @@ def message_rejects(spark, data_dir):
     return history_job.read_rejects(spark, _history_job(spark, data_dir).rejects)
 
 
+def account_message_history(spark, data_dir):
+    """History records of messages kept under accounts, logged under the accounts' tenants."""
+    out = new_work_dir(spark, "account-history")
+    paths = history_job.HistoryJobPaths.under(out)
+    feed = _feed_stream(spark, data_dir, ACCOUNT_CHANGES_FILES)
+    for query in account_history.start_account_history_job(feed, Tables(spark, data_dir).settings, paths, f"{out}/quarantine"):
+        query.awaitTermination()
+    return history_job.read_history(spark, paths.history)
+
+
 def message_history_backfill(spark, data_dir):
     out = new_work_dir(spark, "history-backfill")
     history_job.backfill_history(Tables(spark, data_dir).changes, f"{out}/message_history", f"{out}/message_rejects")

@@ -105,6 +105,7 @@ BY_TABLE = {
     "vendas": SALES,
     "message_history": HISTORY,
     "message_changes": CHANGES,
+    "account_message_changes": CHANGES,
     "tenant_settings": SETTINGS,
     "campaign_targets": TARGETS,
 }

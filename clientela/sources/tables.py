@@ -60,7 +60,7 @@ def _filtered(df: DataFrame, *conditions: Column | None) -> DataFrame:
 
 @dataclass
 class Tables:
-    """The six tables of one data set, read lazily from a folder.
+    """The tables of one data set, read lazily from a folder.
 
     Each property builds a fresh scan with the table's declared schema, so
     plans that use a table twice still get independent column pruning and
@@ -89,6 +89,10 @@ class Tables:
     def changes(self) -> DataFrame:
         return self.read("message_changes")
 
+    @property
+    def account_changes(self) -> DataFrame:
+        return self.read("account_message_changes")
+
     @property
     def settings(self) -> DataFrame:
         return self.read("tenant_settings")

@@ -112,6 +112,12 @@ def history_from_status_changes(feed: DataFrame, now: Column | None = None) -> D
     return _record(changed, F.col("before.status"), F.lit(None), now if now is not None else utc_now(), SOURCE_STATUS_UPDATE)
 
 
+def is_recorded() -> Column:
+    """The event gives a history record: a valid create, or a status change with a send time."""
+    valid_create = (F.col("op") == CREATE) & create_reject_reason().isNull()
+    return valid_create | ((F.col("op") == UPDATE) & status_changed() & F.col("after.sentAt").isNotNull())
+
+
 def history_records(feed: DataFrame, now: Column | None = None) -> DataFrame:
     """All history records of a feed: valid creates and status changes with a send time.
 
@@ -120,10 +126,8 @@ def history_records(feed: DataFrame, now: Column | None = None) -> DataFrame:
     """
     now = now if now is not None else utc_now()
     is_create = F.col("op") == CREATE
-    valid_create = is_create & create_reject_reason().isNull()
-    valid_change = (F.col("op") == UPDATE) & status_changed() & F.col("after.sentAt").isNotNull()
     return _record(
-        feed.where(valid_create | valid_change),
+        feed.where(is_recorded()),
         F.when(~is_create, F.col("before.status")),
         F.when(is_create, now),
         F.when(~is_create, now),

@@ -50,19 +50,26 @@ class HistoryJobPaths:
 
 def start_history_job(changes: DataFrame, paths: HistoryJobPaths, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the history and rejects queries over a streaming change feed."""
-    trigger = trigger or {"availableNow": True}
     feed = message_change_feed(changes)
     outputs = [
         ("history", history_records(feed), paths.history),
         ("rejects", message_rejects(feed), paths.rejects),
     ]
+    return start_appends(outputs, paths.checkpoints, trigger)
+
+
+def start_appends(
+    outputs: list[tuple[str, DataFrame, str]], checkpoints: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Start one query per output (name, stream, folder), each with a checkpoint of its own."""
+    trigger = trigger or {"availableNow": True}
     queries = []
     for name, df, path in outputs:
         queries.append(
             df.writeStream.format("parquet")
             .outputMode("append")
             .option("path", path)
-            .option("checkpointLocation", f"{paths.checkpoints}/{name}")
+            .option("checkpointLocation", f"{checkpoints}/{name}")
             .trigger(**trigger)
             .start()
         )

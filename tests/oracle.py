@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["clientes", "vendas", "message_history", "message_changes", "tenant_settings", "campaign_targets"]
+TABLES = ["clientes", "vendas", "message_history", "message_changes", "account_message_changes", "tenant_settings", "campaign_targets"]
 LIBRARY = Path(__file__).resolve().parent.parent / "clientela"
 
 
