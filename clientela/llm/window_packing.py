@@ -27,7 +27,10 @@ from clientela.session import materialize, new_work_dir
 WINDOW = 4096
 OPEN_WINDOWS = 128
 # Larger slices repeat more of their words, which are then encoded only once.
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 16_000_000
+# The tokenizer's results and the places of ids take far more memory than the
+# ids, so they are held for so many words at a time.
+WORDS_ENCODED, WORDS_PLACED = 10_000, 200_000
 # Each sequence id starts with its task's number, followed by so many bits of a counter.
 TASK_BITS = 36
 # The leftovers of so many tasks are packed together, under ids with this bit set.
@@ -47,19 +50,31 @@ class WordTokenizer:
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``, of which the last is ``end``."""
         row, code, distinct = split_words(texts)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())
-        firsts = np.cumsum(sizes) - sizes
-        counts = np.bincount(row, sizes[code], len(texts)).astype(np.int64) + 1
-        bounds = np.r_[0, np.cumsum(counts)]
-        # Where each word's ids go: after those of all earlier words and text ends.
-        to = np.cumsum(sizes[code]) - sizes[code] + row
+        flat, sizes = self._encode_words(distinct)
+        lengths = sizes[code]
+        bounds = np.r_[0, np.cumsum(np.bincount(row, lengths, len(texts)).astype(np.int64) + 1)]
+        firsts, in_order, at = np.cumsum(sizes) - sizes, np.empty(lengths.sum(), np.uint32), 0
+        for i in range(0, len(code), WORDS_PLACED):
+            n = lengths[i : i + WORDS_PLACED]
+            source = np.arange(n.sum()) + np.repeat(firsts[code[i : i + WORDS_PLACED]] - np.cumsum(n) + n, n)
+            in_order[at : at + len(source)] = flat[source]
+            at += len(source)
+        of_words = np.ones(bounds[-1], bool)
+        of_words[bounds[1:] - 1] = False
         ids = np.full(bounds[-1], end, np.uint32)
-        within = np.arange(sizes[code].sum()) - np.repeat(np.cumsum(sizes[code]) - sizes[code], sizes[code])
-        ids[np.repeat(to, sizes[code]) + within] = flat[np.repeat(firsts[code], sizes[code]) + within]
+        ids[of_words] = in_order
         return ids, bounds
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, sizes)``: the ids of all ``words`` in order, and how many each has."""
+        parts, sizes = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
+        for i in range(0, len(words), WORDS_ENCODED):
+            some = words.slice(i, WORDS_ENCODED).to_pylist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes[i : i + len(found)] = [len(ids) for ids in found]
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(parts), sizes
+
 
 class OpenWindows:
     """At most ``limit`` open windows; ``add`` returns where a piece lies."""
