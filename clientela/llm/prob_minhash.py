@@ -163,7 +163,7 @@ def _linked_classes(members: DataFrame, docs: DataFrame, similarity: float, work
         rows = left.count()
         if not rows or finished:
             return classes
-        finished = number > 0 and found < rows // 100
+        finished = number > 0 and 100 * found <= rows
         if finished:
             tried = _prefix_pairs(left.select("rep", "class").distinct(), docs, similarity, f"{work}/rare")
         else:

@@ -29,6 +29,16 @@ def test_near_duplicates_share_a_class(docs, odd, prose):
     assert near_duplicates(docs([])).count() == 0
 
 
+def test_similar_texts_below_the_threshold_stay_apart(docs, prose):
+    rows = []
+    for i in range(0, 8, 2):
+        words = prose(200 + i, 200)
+        rows.append((i, " ".join(words)))
+        # 161 of 231 shingles are shared.
+        rows.append((i + 1, " ".join(f"changed{k}" if k % 25 == 12 and k < 180 else w for k, w in enumerate(words))))
+    assert {(r.doc_id, r.class_id) for r in near_duplicates(docs(rows)).collect()} == {(i, i) for i in range(8)}
+
+
 def test_bit_parallel_distance_equals_the_table():
     own = np.random.default_rng(1)
     for _ in range(200):
