@@ -18,30 +18,46 @@ from clientela.llm.edit_matching import leaked_items
 from clientela.llm.prob_minhash import near_duplicates
 from clientela.llm.secret_tagging import find_secrets, masked
 from clientela.llm.window_packing import pack_documents
-from clientela.operators.sizing import broadcast_if_small
+from clientela.operators.sizing import broadcast_if_small, skew_safe_join
 from clientela.session import materialize, new_work_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+# Ids may be NULL or repeated, so rows are removed by a number of their own.
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that every reader sees the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_work_dir(spark, 'numbered')}/all")
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(gone.select(ROW).distinct()), ROW, "left_anti").drop(ROW)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = materialize(quality_verdicts(docs).select("doc_id", "kept"), f"{new_work_dir(spark, 'verdicts')}/all")
-    return _without(docs, verdicts.where("not kept"))
+    rows = _numbered(spark, docs)
+    verdicts = materialize(quality_verdicts(rows, ROW).select(ROW, "kept"), f"{new_work_dir(spark, 'verdicts')}/all")
+    return _without(rows, verdicts.where("not kept"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = materialize(near_duplicates(docs), f"{new_work_dir(spark, 'classes')}/all")
-    return _without(docs, classes.where("doc_id != class_id"))
+    """Keep one row of each near-duplicate class, with the smallest id."""
+    rows = _numbered(spark, docs)
+    classes = near_duplicates(rows, id_column=ROW).select(ROW, "class_id").join(rows.select(ROW, "doc_id"), ROW)
+    classes = materialize(classes, f"{new_work_dir(spark, 'classes')}/all")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    kept = classes.groupBy("class_id").agg(first.alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies = skew_safe_join(classes, kept, ["class_id"], "inner").where(F.col(ROW) != F.col("kept"))
+    return _without(rows, materialize(copies.select(ROW), f"{new_work_dir(spark, 'copies')}/all"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, nearly or word for word."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
-    return _without(docs, materialize(leaks, f"{new_work_dir(spark, 'leaks')}/all"))
+    rows = _numbered(spark, docs)
+    leaks = leaked_items(rows, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"), id_column=ROW)
+    return _without(rows, materialize(leaks.select(ROW), f"{new_work_dir(spark, 'leaks')}/all"))
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
