@@ -29,9 +29,9 @@ from clientela.session import materialize, new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8, all of 48 bands of 8 miss a pair once in 7,000 times; at
-# 0.3, as where two texts share a passage, they meet by chance once in 300 times.
-BANDS, BAND_ROWS = 48, 8
+# Lines that one of two near copies repeats lower the weighted similarity, to about 0.6 where the
+# distinct shingles have 0.8. At 0.6, all of 64 bands of 4 miss a pair once in 7,000 times.
+BANDS, BAND_ROWS = 64, 4
 # A shingle is known by this many bits of its hash; the others hold its text's place in a slice.
 SHINGLE_BITS = 44
 

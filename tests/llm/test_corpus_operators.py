@@ -39,6 +39,15 @@ def test_similar_texts_below_the_threshold_stay_apart(docs, prose):
     assert {(r.doc_id, r.class_id) for r in near_duplicates(docs(rows)).collect()} == {(i, i) for i in range(8)}
 
 
+def test_near_copies_with_repeated_lines_share_a_class(docs, prose):
+    rows = []
+    for i in range(0, 120, 2):
+        words = prose(300 + i, 200)
+        changed = [f"changed{k}" if k in (80, 120, 160) else w for k, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(changed[:40] * 10 + changed[40:]))]
+    assert {(r.doc_id, r.class_id) for r in near_duplicates(docs(rows)).collect()} == {(i, i - i % 2) for i in range(120)}
+
+
 def test_bit_parallel_distance_equals_the_table():
     own = np.random.default_rng(1)
     for _ in range(200):
@@ -78,10 +87,8 @@ def test_suffix_array_and_prefixes():
             assert shared[b] == same
 
 
-def test_repeated_passages_go_byte_by_byte(docs, odd, prose, monkeypatch):
-    passage = " ".join(prose(1, 90))
-    rows = [(i, " ".join(prose(i, 40)) + passage[i % 7 :] + "é" * (i % 3) + " ".join(prose(i + 50, 40))) for i in range(10, 25)]
-    rows += [(30, "ab" * 300), (31, " ".join(prose(99, 300))), (32, " ".join(prose(99, 300))), *odd]
+def without_repeated_windows(rows):
+    """Count ``(id, rest, bytes removed)``, comparing all windows of 100 bytes."""
     windows = Counter(t[k : k + 100] for _, text in rows for t in [(text or "").encode()] for k in range(len(t) - 99))
     expected = Counter()
     for i, text in rows:
@@ -91,6 +98,14 @@ def test_repeated_passages_go_byte_by_byte(docs, odd, prose, monkeypatch):
             if windows[data[k : k + 100]] > 1:
                 gone[k : k + 100] = True
         expected[i, bytes(np.frombuffer(data, np.uint8)[~gone]), int(gone.sum())] += 1
+    return expected
+
+
+def test_repeated_passages_go_byte_by_byte(docs, odd, prose, monkeypatch):
+    passage = " ".join(prose(1, 90))
+    rows = [(i, " ".join(prose(i, 40)) + passage[i % 7 :] + "é" * (i % 3) + " ".join(prose(i + 50, 40))) for i in range(10, 25)]
+    rows += [(30, "ab" * 300), (31, " ".join(prose(99, 300))), (32, " ".join(prose(99, 300))), *odd]
+    expected = without_repeated_windows(rows)
     for crowded in (1_000, 2):
         monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
         out = without_repeats(docs(rows), length=100, anchor=20).collect()
