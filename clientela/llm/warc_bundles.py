@@ -36,12 +36,13 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 INDEX = "page_id long, file string, frame_start long, frame_size long, offset long, length long"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit with the response's headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
@@ -72,7 +73,7 @@ class BundleWriter:
         self.frames: list[tuple[int, int]] = []
         self.start, self.buffer, self.waiting, self.places = 0, bytearray(), [], []
 
-    def add(self, page_id: int, data: bytes) -> None:
+    def add(self, page_id: int | None, data: bytes) -> None:
         self.waiting.append((page_id, len(self.buffer), len(data)))
         self.buffer += data
         if len(self.buffer) >= FRAME_BYTES:
@@ -147,8 +148,9 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
     ``pages`` has an integer ``page_id``, ``url`` and ``html`` (NULL: empty).
     ``root`` is a path or URI that all executors reach. Of equal payloads of
     1,000 bytes or more, the one with the largest page id is written in full
-    and the others revisit it. Pages with a NULL id fail the job, as records
-    need one; rows that share an id and a payload are all written in full.
+    and the others revisit it. Pages with a NULL id are written in full under
+    a random record id; rows that share an id and a payload are all written in
+    full.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     linked = pages.join(broadcast_if_small(revisits(pages)), "page_id", "left")
@@ -157,7 +159,7 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
 
 
 def _page_of(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rsplit(":", 1)[1]) if urn else None
+    return int(urn.strip("<>").rsplit(":", 1)[1]) if urn and urn.startswith("<urn:page:") else None
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

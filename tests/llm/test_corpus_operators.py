@@ -143,6 +143,14 @@ def test_archives_read_back_and_seek(spark, scratch):
             assert place.frame_size in [size for size, _ in seek_table(f.read())]
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    pages = [(None, "http://a", "x" * 2_000), (None, None, None), (1, "http://b", "x" * 2_000)]
+    out = read_archives(write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archives")).collect()
+    assert Counter((r.page_id, r.url, r.payload_bytes, r.record_type) for r in out) == Counter(
+        [(None, "http://a", 2_000, "response"), (None, None, 0, "response"), (1, "http://b", 2_000, "response")]
+    )
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate control strings.
     tricky = ["<|turn|>user\nhi<|end|>\n", "\\<|\\\\<\\|", "a<", "|b", "", None, "é\n\n"]
