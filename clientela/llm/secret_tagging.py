@@ -221,6 +221,22 @@ def _scan(field: ChainField | None):
     return scan
 
 
+def _uncovered(start: int, end: int, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """The stretches from ``start`` to ``end`` that none of ``spans``, listed by start, covers."""
+    for _, a, b in spans:
+        if start < a < end:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
+def _bare(text: str, a: int, b: int) -> tuple[int, int]:
+    """``a`` and ``b`` without the spaces, quotes and punctuation around a secret."""
+    part = text[a:b]
+    return a + len(part) - len(part.lstrip("\"'(<[{ \t\n\v\f\r")), b - len(part) + len(part.rstrip("\"')>]},;:.#*$%&|!? \t\n\v\f\r"))
+
+
 def _add_tagged(field: ChainField, texts: pa.Array, spans: dict[int, list]) -> None:
     row, code, distinct = split_words(texts)
     if not len(row):
@@ -240,11 +256,12 @@ def _add_tagged(field: ChainField, texts: pa.Array, spans: dict[int, list]) -> N
             else:
                 found.append(list(words[k]))
             end = k + 1
-        for a, b in found:
-            bare = text[a:b]
-            a, b = a + len(bare) - len(bare.lstrip("\"'(<[{")), b - len(bare) + len(bare.rstrip("\"')>]},;:.#*$%&|!?"))
-            if a < b and not any(s < b and e > a for _, s, e in spans.get(i, ())):
-                spans.setdefault(i, []).append(("tagged", a, b))
+        fixed = list(spans.get(i, ()))
+        for whole in found:
+            for stretch in _uncovered(*_bare(text, *whole), fixed):
+                a, b = _bare(text, *stretch)
+                if a < b:
+                    spans.setdefault(i, []).append(("tagged", a, b))
         if i in spans:
             spans[i].sort(key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -258,8 +275,8 @@ def find_secrets(
 
     ``spans`` lists ``(kind, start, end)`` in code points, end exclusive, by
     start and then kind: ``assign``, ``access`` and ``hex`` from the patterns,
-    each without overlaps, and ``tagged`` from the field where no pattern
-    matched. NULL and blank texts have none. Repeated rows and NULL ids are
+    each without overlaps, and ``tagged`` from the field, less what the
+    patterns cover. NULL and blank texts have none. Repeated rows and NULL ids are
     searched like any others.
     """
     docs = documents.select(F.col(id_column).alias("doc_id"), "text", *[c for c in keep if c not in (id_column, "text")])
