@@ -3,8 +3,8 @@
 The patterns find assignments, access keys and long hexadecimal runs. The
 field tags each word as the beginning of a secret, inside one, or outside, by
 the shapes of the word and its neighbours and by features of the whole text.
-It learns from a bounded sample of texts in which the patterns mark the
-secrets, and then also finds secrets that no pattern covers.
+It learns from a bounded sample of texts, some of them chosen because the
+patterns mark secrets in them, and then also finds secrets that no pattern covers.
 
 Nearly all words are so clearly outside that no neighbour could change their
 tag. They cut a text into short runs, which Viterbi decoding tags exactly as it
@@ -31,11 +31,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
+# Finds the texts in which a fixed pattern marks a secret.
+MARKED = (
+    rf"""(?i:(?:{KEYWORDS})["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{6}})"""
+    r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+)
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 # The field learns from about this many texts at most.
 SAMPLE_TEXTS = 4_000
+# So many of them, if there are, hold a secret that a pattern marks.
+MARKED_TEXTS = 100
 # Words on either side of a secret (or of a random word) that make a training example.
 CONTEXT = 5
 
@@ -194,11 +201,18 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
     return np.concatenate(features), np.concatenate([tags[at]] * 2)
 
 
-def fit_field(documents: DataFrame, sample: int = SAMPLE_TEXTS) -> ChainField | None:
-    """Learn from about ``sample`` texts, chosen by a hash; None where these hold no secret."""
-    of = 1 + documents.count() // sample
-    rows = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(of)) == 0).select("text").limit(2 * sample)
-    examples = _examples([r["text"] or "" for r in rows.collect()])
+def fit_field(documents: DataFrame, sample: int = SAMPLE_TEXTS, marked: int = MARKED_TEXTS) -> ChainField | None:
+    """Learn from about ``sample`` texts, chosen by a hash; None where no pattern marks a secret in any text.
+
+    About ``marked`` of them come from the texts with marked secrets, however rare these are.
+    """
+    holds = F.coalesce(F.col("text").rlike(MARKED), F.lit(False))
+    with_secrets, others = documents.agg(F.count_if(holds), F.count_if(~holds)).first()
+    texts = []
+    for chosen, total, size in ((holds, with_secrets, marked), (~holds, others, sample)):
+        drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("secrets")), F.lit(1 + total // size)) == 0
+        texts += [r["text"] or "" for r in documents.where(drawn & chosen).select("text").limit(2 * size).collect()]
+    examples = _examples(texts)
     return ChainField.fit(*examples) if examples else None
 
 
