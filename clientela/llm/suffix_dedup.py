@@ -5,7 +5,8 @@ Every window of ``length`` bytes belongs to an anchor: the stretch of
 anchors, so only places that share an anchor need to be compared. Neighbouring
 windows of one anchor form a segment. Equal segments are counted, not compared;
 the different segments of an anchor go to one shard, whose suffix array shows
-which of their windows occur elsewhere.
+which of their windows occur elsewhere. Where an anchor has too many of them for
+one shard, they are divided, at last into single windows, which are counted.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clientela.llm.suffix_array import Fingerprints, common_prefixes, suffix_array
 from clientela.llm.words import text_chunks
-from clientela.operators.sizing import broadcast_if_small
+from clientela.operators.sizing import broadcast_if_small, skew_safe_join
 from clientela.session import materialize, new_work_dir
 
 LENGTH = 400
@@ -30,7 +31,8 @@ ANCHOR = 64
 SHARD_BYTES = 1_500_000
 # Texts are searched in slices of this size, at about a hundred bytes of memory per byte.
 SLICE_BYTES = 1_000_000
-# An anchor with more different segments than this is divided by what surrounds it.
+# An anchor with more different segments than this is divided by what surrounds it,
+# and a part that still has more pieces is divided into windows.
 CROWDED = 1_000
 # Texts with removals are broadcast up to this number; each has a list of stretches.
 MARKED_ROWS = 20_000
@@ -113,6 +115,26 @@ def hash_bytes(data: bytes, seed: int) -> int:
     return int(pd.util.hash_array(np.array([data], object), hash_key=f"{seed:016d}", categorize=False).view(np.int64)[0])
 
 
+def _windows(length: int):
+    """Rows ``(anchor, uid, start, digest)``: every window of each piece."""
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "bytes", size=SLICE_BYTES):
+            sizes = pc.binary_length(chunk["bytes"]).to_numpy().astype(np.int64)
+            counts = sizes - length + 1
+            piece = np.repeat(np.arange(len(sizes)), counts)
+            own = np.arange(len(piece)) - (np.cumsum(counts) - counts)[piece]
+            prints = Fingerprints(np.frombuffer(b"".join(chunk["bytes"].to_pylist()), np.uint8))
+            digests = prints.of((np.cumsum(sizes) - sizes)[piece] + own, length)
+            at = pa.array(piece)
+            yield pa.RecordBatch.from_arrays(
+                [chunk["anchor"].take(at), chunk["uid"].take(at), pa.array(chunk["start"].to_numpy()[piece] + own), pa.array(digests.view(np.int64))],
+                ["anchor", "uid", "start", "digest"],
+            )
+
+    return windows
+
+
 def _repeats(length: int):
     """Stretches ``(uid, start, end)`` whose windows occur elsewhere in the shard."""
 
@@ -206,6 +228,18 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = AN
         .mapInArrow(_cut_segments(length, anchor), "anchor long, uid long, start long, bytes binary"),
         f"{work}/pieces",
     )
+    crowds = materialize(pieces.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), f"{work}/crowds")
+    if not crowds.isEmpty():
+        crowds = broadcast_if_small(crowds)
+        windows = materialize(
+            pieces.join(crowds, "anchor", "left_semi").select("anchor", "uid", "start", "bytes")
+            .mapInArrow(_windows(length), "anchor long, uid long, start long, digest long"),
+            f"{work}/windows",
+        )
+        repeated = windows.groupBy(*same).count().where("count > 1").select(*same)
+        single = skew_safe_join(windows, repeated, same, "left_semi")
+        counted = counted.unionByName(single.select("uid", "start", (F.col("start") + length).alias("end")))
+        pieces = pieces.join(crowds, "anchor", "left_anti")
     shards = 1 + (pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // SHARD_BYTES
     compared = (
         pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")

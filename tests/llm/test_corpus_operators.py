@@ -112,6 +112,26 @@ def test_repeated_passages_go_byte_by_byte(docs, odd, prose, monkeypatch):
         assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in out) == expected
 
 
+def test_no_shard_gets_a_crowd(docs, prose, monkeypatch):
+    compare = suffix_dedup._repeats
+
+    def bounded(length):
+        inner = compare(length)
+
+        def repeats(shard):
+            assert max(Counter(shard["anchor"].to_pylist()).values()) <= 20
+            return inner(shard)
+
+        return repeats
+
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 20)
+    monkeypatch.setattr(suffix_dedup, "_repeats", bounded)
+    passage = " ".join(prose(1, 60))
+    rows = [(i, " ".join([*prose(i, 30), passage, *prose(i + 500, 30)])) for i in range(10, 70)]
+    out = without_repeats(docs(rows), length=100, anchor=20).collect()
+    assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in out) == without_repeated_windows(rows)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs):
     table = docs([*((i, "x" * (i * 37 % 400)) for i in range(1_500)), *((5_000, "copy" * 50) for _ in range(600)), (None, None)])
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 16
