@@ -17,8 +17,10 @@ from clientela.llm.edit_matching import leaked_items
 from clientela.llm.kd_sharding import kd_shards
 from clientela.llm.lattice_score import lattice_scores
 from clientela.llm.prob_minhash import near_duplicates
+from clientela.llm.ranked_search import best_documents
 from clientela.llm.secret_tagging import find_secrets, listed
 from clientela.llm.suffix_dedup import without_repeats
+from clientela.llm.url_rules import LANGUAGE_RULES, UNWANTED_PAGES, judge_urls
 from clientela.llm.warc_bundles import read_archives, write_archives
 from clientela.llm.window_packing import pack_documents
 from clientela.session import new_work_dir
@@ -97,3 +99,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + size).cast("long").alias("n_bytes"), size.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL; ``rule`` names the language rule that decided, if one did."""
+    judged = judge_urls(_table(spark, data_dir, "pages"), [LANGUAGE_RULES, UNWANTED_PAGES])
+    return judged.select("page_id", "host", "path", F.when(F.col("rule_list") == 0, F.col("pattern")).alias("rule"), "verdict", "pattern")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest in words to each benchmark item."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
