@@ -134,14 +134,15 @@ def iso_utc_text(ts: Column) -> Column:
     NULL stays NULL.
     """
     seconds = F.date_part(F.lit("SECOND"), ts)
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%03dZ",
         F.to_date(ts).cast("string"),
         F.hour(ts),
         F.minute(ts),
         F.floor(seconds).cast("int"),
         (F.floor(seconds * 1000) % 1000).cast("int"),
-    ).alias("iso")
+    )
+    return F.when(ts.isNotNull(), text).alias("iso")
 
 
 def utc_now() -> Column:

@@ -229,6 +229,7 @@ def daily_run(
             store.discard(staged_profile)
     # The report is a table of its own in the run's folder.
     result.report = materialize(run_report(resolved, result.outcomes), f"{run_dir}/report")
+    store.end_run(run_dir)
     return result
 
 

@@ -238,13 +238,26 @@ def _run(spark, data_dir, name, campaigns_to_run, as_of=None, accounts=None):
     return t, store, jobs.daily_run(inputs, store, clock, accounts, campaigns_to_run)
 
 
-def campaign_targets_history(spark, data_dir, as_ofs=("2025-09-15 09:30:00", "2025-09-16 09:30:00", "2025-09-17 09:30:00")):
-    """Run the four campaigns at each of ``as_ofs`` in turn and list all versions of every scope."""
+DAILY_RUNS = ("2025-09-15 09:30:00", "2025-09-16 09:30:00", "2025-09-17 09:30:00")
+
+
+def _after_runs(spark, data_dir, name, as_ofs) -> TargetStore:
+    """The target store after running the four campaigns at each of ``as_ofs`` in turn."""
     t = Tables(spark, data_dir)
-    store = TargetStore.create(spark, new_work_dir(spark, "targets-history"), t.targets)
+    store = TargetStore.create(spark, new_work_dir(spark, name), t.targets)
     for as_of in as_ofs:
         jobs.daily_run(jobs.JobInputs.from_tables(t), store, _clock(as_of))
-    return store.history()
+    return store
+
+
+def campaign_targets_history(spark, data_dir, as_ofs=DAILY_RUNS):
+    """Run the four campaigns at each of ``as_ofs`` in turn and list all versions of every scope."""
+    return _after_runs(spark, data_dir, "targets-history", as_ofs).history()
+
+
+def target_store_cleanup(spark, data_dir, as_ofs=DAILY_RUNS, keep: int = 1):
+    """Run the four campaigns at each of ``as_ofs``, then delete all but the ``keep`` newest versions of every scope."""
+    return _after_runs(spark, data_dir, "targets-cleanup", as_ofs).clean_up(keep)
 
 
 def birthday_campaign_job(spark, data_dir, as_of=None):

@@ -233,3 +233,14 @@ def test_run_leaves_no_staged_copies_and_writes_its_report(spark, scratch):
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, result.report.collect()))
     assert {r.campaignType: r.n_targets for r in saved.collect()} == {
         "birthday": 1, "welcome": 0, "reactivation": 1, "loyalty": 1}
+
+
+def test_missing_dates_stay_missing_in_published_targets(spark, scratch):
+    birth = dt.datetime(1990, CLOCK.today.month, CLOCK.today.day, 3)
+    customers = B.customers(spark, [{"id": 1, "dataNascimento": birth}, {"id": 2, "dataNascimento": birth, "dataCadastro": birth}])
+    inputs = jobs.JobInputs(customers, B.sales(spark, []), B.history(spark, []), B.settings(spark, [("acct-1", "11111111000111")]))
+    store = TargetStore.create(spark, f"{scratch}/store")
+    jobs.campaign_job(inputs, store, "birthday", CLOCK)
+    dates = {r.customerId: (r.data.birthDate, r.data.registrationDate) for r in store.read().collect()}
+    text = birth.strftime("%Y-%m-%dT03:00:00.000Z")
+    assert dates == {"1": (text, None), "2": (text, text)}
