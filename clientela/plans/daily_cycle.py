@@ -39,12 +39,11 @@ def run_daily_cycle(
     """
     spark = targets.sparkSession
     logs = [HistoryJobPaths.under(f"{root}/{name}") for name in ("tenant-messages", "account-messages")]
-    queries = start_history_job(changes, logs[0])
-    queries += start_account_history_job(account_changes, inputs.settings, logs[1], f"{root}/account-messages/quarantine")
+    queries = [start_history_job(changes, logs[0]), start_account_history_job(account_changes, inputs.settings, logs[1])]
     # Selection needs the complete log.
     for query in queries:
         query.awaitTermination()
     history = inputs.history
     for log in logs:
-        history = history.unionByName(read_history(spark, log.history))
+        history = history.unionByName(read_history(spark, log.events))
     return daily_run(dataclasses.replace(inputs, history=history), _store(targets, f"{root}/targets"), clock)

@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 
 from clientela.config import BIRTHDAY, LOYALTY, LOYALTY_SINCE, MIN_PURCHASES, INACTIVE_DAYS, VOUCHER_DAYS, WELCOME
 from clientela.functions.timecalc import RunClock
-from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, sales as sales_ops
+from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, record_links, sales as sales_ops
 from clientela.operators import targets as target_ops
 from clientela.operators.targets import change_summary
-from clientela.plans import analytics, audiences, backfill, conversions, daily_cycle, delivery, examples, jobs, tenants
+from clientela.plans import analytics, audiences, backfill, budget, conversions, daily_cycle, delivery, examples, jobs, tenants
 from clientela.operators.sizing import broadcast_if_small
 from clientela.session import materialize, new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
 from clientela.sources.target_store import TargetStore
-from clientela.streaming import account_history, changes as chg, history_job, status_current
+from clientela.sources.tenant_store import TenantStore
+from clientela.streaming import account_history, buyer_profile, changes as chg, history_job, status_current
 
 # A pattern, as a stream accepts a single file only by pattern; it also matches a folder of parts.
 CHANGES_FILES = "message_changes.parque[t]"
 ACCOUNT_CHANGES_FILES = "account_message_changes.parque[t]"
+SALES_FILES = "vendas.parque[t]"
 
 
 def _clock(as_of) -> RunClock:
@@ -53,6 +55,13 @@ def tenant_message_history(
     return scan_message_history(Tables(spark, data_dir).history, cnpjs, campaign_types)
 
 
+def tenant_store_build(spark: SparkSession, data_dir: str, cnpjs: Iterable[str] | None = None) -> DataFrame:
+    """Load the tenants into a new store and list what it holds."""
+    store = TenantStore(spark, new_work_dir(spark, "tenant-store"))
+    store.load(Tables(spark, data_dir), cnpjs)
+    return store.contents()
+
+
 def stored_targets_scope(
     spark: SparkSession, data_dir: str, account_id: str | None = None, campaign: str = LOYALTY
 ) -> DataFrame:
@@ -122,6 +131,14 @@ def inactive_buyers(spark, data_dir, as_of=None, inactive_days: int = INACTIVE_D
     return sales_ops.inactive_buyers(Tables(spark, data_dir).sales, _clock(as_of), inactive_days)
 
 
+def buyer_profile_refresh(spark, data_dir, since=LOYALTY_SINCE):
+    """Take all sales into a new stored profile, as further runs would take later ones."""
+    out = new_work_dir(spark, "buyer-profile")
+    sales = buyer_profile.read_sales_stream(spark, f"{data_dir.rstrip('/')}/{SALES_FILES}")
+    buyer_profile.refresh_profile(sales, out, since).awaitTermination()
+    return buyer_profile.read_profile(spark, out)
+
+
 def inactivity_return_curve(spark, data_dir, as_of=None, thresholds=(30, 60, 90, 120, 180)):
     return sales_ops.inactivity_return_curve(Tables(spark, data_dir).sales, _clock(as_of), thresholds)
 
@@ -217,6 +234,10 @@ def campaign_audience_backfill(spark, data_dir, start="2025-09-02", end="2025-09
     return backfill.campaign_audience_backfill(Tables(spark, data_dir), start, end)
 
 
+def campaign_calendar_forecast(spark, data_dir, start="2025-09-15", end="2025-10-31"):
+    return backfill.campaign_calendar_forecast(Tables(spark, data_dir), start, end)
+
+
 def campaign_conversions(spark, data_dir, days: int = conversions.CREDIT_DAYS):
     t = Tables(spark, data_dir)
     return conversions.campaign_conversions(t.history, t.customers, t.sales, days)
@@ -227,6 +248,10 @@ def targets_delivery_audit(spark, data_dir):
     return delivery.targets_delivery_audit(t.targets, t.account_changes)
 
 
+def contact_budget_plan(spark, data_dir, as_of=None, per_customer: int = 1, per_tenant: int = 50):
+    return budget.contact_budget_plan(Tables(spark, data_dir), _clock(as_of), per_customer, per_tenant)
+
+
 # -- publishing jobs -----------------------------------------------------------
 
 def _run(spark, data_dir, name, campaigns_to_run, as_of=None, accounts=None):
@@ -334,21 +359,19 @@ def _history_job(spark, data_dir):
 
 
 def message_history_stream(spark, data_dir):
-    return history_job.read_history(spark, _history_job(spark, data_dir).history)
+    return history_job.read_history(spark, _history_job(spark, data_dir).events)
 
 
 def message_rejects(spark, data_dir):
-    return history_job.read_rejects(spark, _history_job(spark, data_dir).rejects)
+    return history_job.read_rejects(spark, _history_job(spark, data_dir).events)
 
 
 def account_message_history(spark, data_dir):
     """History records of messages kept under accounts, logged under the accounts' tenants."""
-    out = new_work_dir(spark, "account-history")
-    paths = history_job.HistoryJobPaths.under(out)
+    paths = history_job.HistoryJobPaths.under(new_work_dir(spark, "account-history"))
     feed = _feed_stream(spark, data_dir, ACCOUNT_CHANGES_FILES)
-    for query in account_history.start_account_history_job(feed, Tables(spark, data_dir).settings, paths, f"{out}/quarantine"):
-        query.awaitTermination()
-    return history_job.read_history(spark, paths.history)
+    account_history.start_account_history_job(feed, Tables(spark, data_dir).settings, paths).awaitTermination()
+    return history_job.read_history(spark, paths.events)
 
 
 def message_history_backfill(spark, data_dir):
@@ -399,6 +422,11 @@ def unmatched_sales(spark, data_dir):
     return cust_ops.unmatched_sales(t.customers, t.sales)
 
 
+def buyer_customer_links(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return record_links.buyer_customer_links(t.sales, t.customers)
+
+
 def registration_date_mismatch(spark, data_dir):
     return cust_ops.registration_date_mismatch(Tables(spark, data_dir).customers)
 

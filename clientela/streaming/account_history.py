@@ -2,7 +2,7 @@
 
 Their paths name the account instead of the tenant. Each record is logged under
 the account's tenant, as audience selection looks for past messages there.
-Records without a tenant go to a quarantine table with the reason.
+Records without a tenant are held in quarantine with the reason.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clientela.operators.sizing import broadcast_if_small
-from clientela.streaming.changes import history_records, is_recorded, message_change_feed, message_rejects
-from clientela.streaming.history_job import HistoryJobPaths, start_appends
+from clientela.streaming.changes import event_outcomes, message_change_feed
+from clientela.streaming.history_job import HistoryJobPaths, start_event_log
 
 NO_CNPJ = "no_cnpj"
 NO_SETTINGS = "no_settings"
 
 
 def with_tenant(feed: DataFrame, settings: DataFrame) -> DataFrame:
-    """``feed`` with the tenant's ``cnpj`` for the path's owner, and a ``reason`` where there is none.
+    """``feed`` with the tenant's ``cnpj`` for the path's owner, and the ``reason`` where there is none.
 
     An owner that is no known account but has 14 digits is a tenant itself.
     """
@@ -35,20 +35,9 @@ def with_tenant(feed: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def quarantined(feed: DataFrame) -> DataFrame:
-    """Events of ``with_tenant`` that would give a record but have no tenant."""
-    return feed.where(is_recorded() & F.col("reason").isNotNull()).select("event_id", "op", "path", "reason", "before", "after")
-
-
 def start_account_history_job(
-    changes: DataFrame, settings: DataFrame, paths: HistoryJobPaths, quarantine: str, trigger: dict | None = None
-) -> list[StreamingQuery]:
-    """Start the history, rejects and quarantine queries over a streaming change feed."""
-    feed = message_change_feed(changes)
-    owned = with_tenant(feed, settings)
-    outputs = [
-        ("history", history_records(owned.where("reason IS NULL")), paths.history),
-        ("rejects", message_rejects(feed), paths.rejects),
-        ("quarantine", quarantined(owned), quarantine),
-    ]
-    return start_appends(outputs, paths.checkpoints, trigger)
+    changes: DataFrame, settings: DataFrame, paths: HistoryJobPaths, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start logging a streaming change feed of messages kept under accounts."""
+    owned = with_tenant(message_change_feed(changes), settings)
+    return start_event_log(event_outcomes(owned, F.col("reason")), paths, trigger)

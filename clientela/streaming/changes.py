@@ -33,6 +33,9 @@ MISSING_USER = "missing_user"
 MISSING_SENT_AT = "missing_sent_at"
 MISSING_STATUS = "missing_status"
 
+# What becomes of an event.
+HISTORY, REJECTED, QUARANTINE = "history", "rejected", "quarantine"
+
 
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
@@ -67,24 +70,28 @@ def status_changed() -> Column:
     return ~F.col("before.status").eqNullSafe(F.col("after.status"))
 
 
-def _record(feed: DataFrame, previous_status: Column, created_at: Column, updated_at: Column, source) -> DataFrame:
+def _record_columns(previous_status: Column, created_at: Column, updated_at: Column, source) -> dict[str, Column]:
     after = F.col("after")
-    return feed.select(
-        "cnpj",
-        after.getField("userId").alias("user_id"),
-        F.col("campaignType").alias("campaign_type"),
-        after.getField("sentAt").alias("sent_at"),
-        after.getField("status").alias("status"),
-        previous_status.cast("string").alias("previous_status"),
-        F.coalesce(after.getField("content"), F.lit("")).alias("message_content"),
-        F.coalesce(after.getField("phone"), F.lit("")).alias("phone"),
-        created_at.cast("timestamp_ntz").alias("created_at"),
-        updated_at.cast("timestamp_ntz").alias("updated_at"),
-        F.struct(
+    return {
+        "cnpj": F.col("cnpj"),
+        "user_id": after.getField("userId"),
+        "campaign_type": F.col("campaignType"),
+        "sent_at": after.getField("sentAt"),
+        "status": after.getField("status"),
+        "previous_status": previous_status.cast("string"),
+        "message_content": F.coalesce(after.getField("content"), F.lit("")),
+        "phone": F.coalesce(after.getField("phone"), F.lit("")),
+        "created_at": created_at.cast("timestamp_ntz"),
+        "updated_at": updated_at.cast("timestamp_ntz"),
+        "metadata": F.struct(
             F.col("messageId").alias("messageId"),
             (source if isinstance(source, Column) else F.lit(source)).alias("source"),
-        ).alias("metadata"),
-    )
+        ),
+    }
+
+
+def _record(feed: DataFrame, *parts) -> DataFrame:
+    return feed.select(*(c.alias(name) for name, c in _record_columns(*parts).items()))
 
 
 def history_from_creates(feed: DataFrame, now: Column | None = None) -> DataFrame:
@@ -135,13 +142,40 @@ def history_records(feed: DataFrame, now: Column | None = None) -> DataFrame:
     )
 
 
-def message_rejects(feed: DataFrame) -> DataFrame:
-    """Events that would fail to record, each with its reason."""
-    reason = (
+def reject_reason() -> Column:
+    """Why an event that should be recorded cannot be; NULL for all others."""
+    return (
         F.when(F.col("op") == CREATE, create_reject_reason())
         .when(status_changed() & F.col("after.sentAt").isNull(), F.lit(MISSING_SENT_AT))
     )
+
+
+def message_rejects(feed: DataFrame) -> DataFrame:
+    """Events that would fail to record, each with its reason."""
     return (
-        feed.select("event_id", "op", "path", reason.alias("reason"), "before", "after")
+        feed.select("event_id", "op", "path", reject_reason().alias("reason"), "before", "after")
         .where(F.col("reason").isNotNull())
     )
+
+
+def event_outcomes(feed: DataFrame, no_tenant: Column | None = None) -> DataFrame:
+    """Every event that leaves a trace, once, with its ``outcome``: a record of the history, a reject, or one held in quarantine.
+
+    ``no_tenant`` tells why a record has no tenant to be logged under. Rows of
+    the history have its columns, the others those of ``message_rejects``; the
+    rest is NULL. One pass over the feed serves all three tables.
+    """
+    no_tenant = F.lit(None).cast("string") if no_tenant is None else no_tenant
+    outcome = (
+        F.when(is_recorded() & no_tenant.isNull(), HISTORY).when(is_recorded(), QUARANTINE).when(reject_reason().isNotNull(), REJECTED)
+    )
+    feed = feed.withColumns({"outcome": outcome, "no_tenant": no_tenant}).where(F.col("outcome").isNotNull())
+    now, is_create, logged = utc_now(), F.col("op") == CREATE, F.col("outcome") == HISTORY
+    record = _record_columns(
+        F.when(~is_create, F.col("before.status")), F.when(is_create, now), F.when(~is_create, now),
+        F.when(is_create, F.lit(SOURCE_CREATED)).otherwise(F.lit(SOURCE_STATUS_UPDATE)),
+    )
+    held = {c: F.col(c) for c in ("event_id", "op", "path", "before", "after")} | {"reason": F.coalesce("no_tenant", reject_reason())}
+    return feed.select(
+        "outcome", *(F.when(logged, c).alias(name) for name, c in record.items()), *(F.when(~logged, c).alias(name) for name, c in held.items())
+    )

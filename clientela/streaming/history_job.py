@@ -1,10 +1,10 @@
 """The message-history job: change feed in, history and rejects out.
 
-The streaming job reads the change feed with an explicit schema and runs two
-queries over it, one per output table, each with its own checkpoint. Both
-write through Spark's file sink, whose commit log makes a restart resume
-after the last committed micro-batch: no record is lost or written twice.
-Records are only ever appended.
+One streaming query reads the change feed with an explicit schema and writes
+every event that leaves a trace, parted by its outcome, so the feed is read
+once. Spark's file sink commits all outcomes of a micro-batch together, and a
+restart resumes after the last committed one: no record is lost or written
+twice, and the tables never disagree. Records are only ever appended.
 
 ``backfill_history`` runs the same transformation over a stored change log in
 one batch and appends to plain Parquet tables (never into a streaming sink's
@@ -16,10 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clientela import schemas
-from clientela.streaming.changes import history_records, message_change_feed, message_rejects
+from clientela.streaming.changes import HISTORY, QUARANTINE, REJECTED, event_outcomes, history_records, message_change_feed, message_rejects
 
 
 def read_change_stream(
@@ -36,58 +38,55 @@ def read_change_stream(
 
 @dataclass
 class HistoryJobPaths:
-    """Where the job writes: the two tables and their checkpoints."""
+    """Where the job keeps its events and its checkpoint."""
 
-    history: str
-    rejects: str
-    checkpoints: str
+    events: str
+    checkpoint: str
 
     @classmethod
     def under(cls, root: str) -> "HistoryJobPaths":
         root = root.rstrip("/")
-        return cls(f"{root}/message_history", f"{root}/message_rejects", f"{root}/_checkpoints")
+        return cls(f"{root}/message_events", f"{root}/_checkpoint")
 
 
-def start_history_job(changes: DataFrame, paths: HistoryJobPaths, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the history and rejects queries over a streaming change feed."""
-    feed = message_change_feed(changes)
-    outputs = [
-        ("history", history_records(feed), paths.history),
-        ("rejects", message_rejects(feed), paths.rejects),
-    ]
-    return start_appends(outputs, paths.checkpoints, trigger)
-
-
-def start_appends(
-    outputs: list[tuple[str, DataFrame, str]], checkpoints: str, trigger: dict | None = None
-) -> list[StreamingQuery]:
-    """Start one query per output (name, stream, folder), each with a checkpoint of its own."""
-    trigger = trigger or {"availableNow": True}
-    queries = []
-    for name, df, path in outputs:
-        queries.append(
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .trigger(**trigger)
-            .start()
-        )
-    return queries
+def start_event_log(outcomes: DataFrame, paths: HistoryJobPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Start writing a stream of ``event_outcomes``."""
+    return (
+        outcomes.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+        .option("path", paths.events).option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
+def start_history_job(changes: DataFrame, paths: HistoryJobPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Start logging a streaming change feed."""
+    return start_event_log(event_outcomes(message_change_feed(changes)), paths, trigger)
 
 
 def run_history_job(changes: DataFrame, paths: HistoryJobPaths) -> None:
     """Process everything available now, then stop."""
-    for q in start_history_job(changes, paths, {"availableNow": True}):
-        q.awaitTermination()
+    start_history_job(changes, paths).awaitTermination()
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, outcome: str) -> DataFrame:
+    """One outcome of a job's events, or a whole table that holds nothing else."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])).parquet(path)
+    return rows.where(F.coalesce("outcome", F.lit(outcome)) == outcome).drop("outcome")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.HISTORY).parquet(path)
+    """History records of a job's events or of a plain history table."""
+    return _read(spark, path, schemas.HISTORY, HISTORY)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.REJECTS).parquet(path)
+    """Events that cannot be recorded, with the reason."""
+    return _read(spark, path, schemas.REJECTS, REJECTED)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Valid events without a tenant to be logged under, with the reason."""
+    return _read(spark, path, schemas.REJECTS, QUARANTINE)
 
 
 def backfill_history(changes: DataFrame, history_path: str, rejects_path: str) -> None:

@@ -5,30 +5,24 @@ delete over update over create, then the greatest ``event_id``); a message
 whose winning event is a delete has no row. ``n_events`` counts distinct
 event ids.
 
-The streaming query deduplicates events per message and keeps, per message,
-the greatest event and the event count in Spark's checkpointed state store.
-Both are order-insensitive, so late or redelivered events never overwrite
-newer state. In update mode each micro-batch emits the messages it changed;
-the sink appends them as one committed folder per batch, and a reader takes
-each message's row from its newest batch (merge on read). A replayed batch
-whose folder is already committed is skipped, so a restart neither loses nor
-doubles events. ``compact_status_table`` folds the batches into one snapshot
-so reads stay cheap.
+The stream itself keeps no state. Each micro-batch is reduced to one row per
+message, with its greatest event and its event ids, and merged into a stored
+table. Neither part depends on order or repetition, so late events never
+overwrite newer state, and redelivered ones change and add nothing: what is
+kept grows with the messages and their distinct events alone.
+``compact_status_table`` writes the merged state as one snapshot.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clientela.functions.timecalc import ntz_literal
 from clientela.functions.paths import is_message_path, path_campaign, path_cnpj, path_message_id
-from clientela.sources import fs
+from clientela.schemas import MESSAGE_DOC
+from clientela.sources.merged_table import MergedTable
 
 KEY = ["cnpj", "campaignType", "messageId"]
 OP_RANK = {"create": 0, "update": 1, "delete": 2}
@@ -45,9 +39,13 @@ _STATE = T.StructType([
     T.StructField("last_event_id", T.StringType()),
     T.StructField("n_events", T.LongType()),
 ])
-_STORED = T.StructType(_STATE.fields + [
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
+_EVENTS = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in KEY],
+    T.StructField("latest", T.StructType([
+        T.StructField("t", T.TimestampNTZType()), T.StructField("r", T.IntegerType()), T.StructField("e", T.StringType()),
+        T.StructField("op", T.StringType()), T.StructField("after", MESSAGE_DOC),
+    ])),
+    T.StructField("event_ids", T.ArrayType(T.StringType())),
 ])
 OUTPUT_COLUMNS = ["cnpj", "campaignType", "messageId", "userId", "sentAt", "status", "last_event_time", "n_events"]
 
@@ -60,44 +58,26 @@ def _op_rank() -> Column:
     )
 
 
-def message_state(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Per message: its winning event and the number of distinct events.
-
-    Works on batch and streaming change feeds. All change operations count,
-    deletes included, and only message-document paths are used.
-
-    By default redelivered events are recognised however late they come,
-    which keeps one state entry per event. ``dedupe_horizon`` (such as
-    ``"7 days"``) bounds that state for streams with a watermark: events
-    whose time lies more than the horizon behind the newest event time seen
-    are then dropped as too late, so choose it above the feed's worst delay.
-    """
+def _events(changes: DataFrame) -> DataFrame:
+    """Per message: its winning event and the ids of its events."""
     path = F.col("path")
-    events = changes.where(is_message_path(path)).select(
-        path_cnpj(path).alias("cnpj"),
-        path_campaign(path).alias("campaignType"),
-        path_message_id(path).alias("messageId"),
-        "event_id", "event_time", "op", "after",
+    return changes.where(is_message_path(path)).groupBy(
+        path_cnpj(path).alias("cnpj"), path_campaign(path).alias("campaignType"), path_message_id(path).alias("messageId")
+    ).agg(
+        F.max(F.struct(
+            F.col("event_time").alias("t"), _op_rank().alias("r"), F.col("event_id").alias("e"), F.col("op").alias("op"), F.col("after").alias("after")
+        )).alias("latest"),
+        F.collect_set("event_id").alias("event_ids"),
     )
-    if dedupe_horizon and changes.isStreaming:
-        # Watermarks need a zoned timestamp: the same instant, read as UTC.
-        micros = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), F.col("event_time"))
-        events = (
-            events.withColumn("_event_instant", F.timestamp_micros(micros))
-            .withWatermark("_event_instant", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(KEY + ["event_id"])
-            .drop("_event_instant")
-        )
-    else:
-        events = events.dropDuplicates(KEY + ["event_id"])
-    latest = F.max(F.struct(
-        F.col("event_time").alias("t"),
-        _op_rank().alias("r"),
-        F.col("event_id").alias("e"),
-        F.col("op").alias("op"),
-        F.col("after").alias("after"),
-    )).alias("latest")
-    return events.groupBy(*KEY).agg(latest, F.count(F.lit(1)).alias("n_events")).select(
+
+
+def _merge(events: DataFrame) -> DataFrame:
+    ids = F.array_distinct(F.flatten(F.collect_list("event_ids")))
+    return events.groupBy(*KEY).agg(F.max("latest").alias("latest"), ids.alias("event_ids"))
+
+
+def _state(events: DataFrame) -> DataFrame:
+    return events.select(
         *KEY,
         F.col("latest.op").alias("op"),
         F.col("latest.after.userId").alias("userId"),
@@ -105,69 +85,42 @@ def message_state(changes: DataFrame, dedupe_horizon: str | None = None) -> Data
         F.col("latest.after.status").alias("status"),
         F.col("latest.t").alias("last_event_time"),
         F.col("latest.e").alias("last_event_id"),
-        F.col("n_events").cast("long").alias("n_events"),
+        F.size("event_ids").cast("long").alias("n_events"),
     )
 
 
+def message_state(changes: DataFrame) -> DataFrame:
+    """Per message of a stored change log: its winning event and the number of distinct events.
+
+    All change operations count, deletes included, and only message-document
+    paths are used.
+    """
+    return _state(_events(changes))
+
+
 def current_status(state: DataFrame) -> DataFrame:
     """Visible rows of a state table: messages whose last event is not a delete."""
     return state.where(F.col("op") != "delete").select(*OUTPUT_COLUMNS)
 
 
-def _batch_writer(table_path: str):
-    root = table_path.rstrip("/")
+def _table(spark: SparkSession, table_path: str) -> MergedTable:
+    return MergedTable(spark, table_path, _EVENTS, _merge)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = f"{root}/batch_id={batch_id}"
-        if any(fs.is_committed(spark, f"{base}/{a}") for a in fs.child_dirs(spark, base)):
-            return
-        batch.select(*[f.name for f in _STATE.fields]).write.mode("errorifexists").parquet(
-            f"{base}/attempt={uuid.uuid4().hex}"
-        )
 
-    return write
-
-
-def start_status_upsert(
-    changes: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    dedupe_horizon: str | None = None,
-) -> StreamingQuery:
-    """Start the streaming upsert of message state into ``table_path``."""
+def start_status_upsert(changes: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the streaming upsert of message state into ``table_path``, which belongs to ``checkpoint``."""
+    table = _table(changes.sparkSession, table_path)
     return (
-        message_state(changes, dedupe_horizon)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table_path))
+        changes.writeStream.foreachBatch(lambda batch, number: table.add(_events(batch), number))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def _committed_paths(spark: SparkSession, table_path: str) -> list[str]:
-    root = table_path.rstrip("/")
-    paths = []
-    for b in fs.child_dirs(spark, root):
-        if not b.startswith("batch_id="):
-            continue
-        for a in fs.child_dirs(spark, f"{root}/{b}"):
-            if fs.is_committed(spark, f"{root}/{b}/{a}"):
-                paths.append(f"{root}/{b}/{a}")
-                break
-    return paths
-
-
 def read_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged state table: each message's row from its newest committed batch."""
-    paths = _committed_paths(spark, table_path)
-    if not paths:
-        return spark.createDataFrame([], _STATE)
-    stored = spark.read.schema(_STORED).option("basePath", table_path.rstrip("/")).parquet(*paths)
-    newest = F.max_by(F.struct(*[F.col(f.name) for f in _STATE.fields if f.name not in KEY]), F.col("batch_id"))
-    return stored.groupBy(*KEY).agg(newest.alias("s")).select(*KEY, "s.*")
+    """One row per message, deleted ones included."""
+    return _state(_table(spark, table_path).read())
 
 
 def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:

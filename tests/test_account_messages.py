@@ -7,7 +7,7 @@ from clientela.functions.timecalc import RunClock
 from clientela.plans.daily_cycle import run_daily_cycle
 from clientela.plans.jobs import JobInputs
 from clientela.streaming.account_history import start_account_history_job
-from clientela.streaming.history_job import HistoryJobPaths, read_change_stream, read_history
+from clientela.streaming.history_job import HistoryJobPaths, read_change_stream, read_history, read_quarantine, read_rejects
 
 TENANT = "11111111000111"
 MORNING = dt.datetime(2025, 9, 15, 9)
@@ -30,15 +30,14 @@ def test_records_carry_the_tenant_of_the_account(spark, scratch):
     paths = HistoryJobPaths.under(f"{scratch}/out")
 
     def run(new):
-        for query in start_account_history_job(_feed(spark, f"{scratch}/in", new), settings, paths, f"{scratch}/out/quarantine"):
-            query.awaitTermination()
-        return sorted((r["metadata"]["messageId"], r["cnpj"]) for r in read_history(spark, paths.history).collect())
+        start_account_history_job(_feed(spark, f"{scratch}/in", new), settings, paths).awaitTermination()
+        return sorted((r["metadata"]["messageId"], r["cnpj"]) for r in read_history(spark, paths.events).collect())
 
     expected = [("m0", TENANT), ("m1", TENANT), ("m2", "22222222000122")]
     assert run(rows) == expected
-    held = {r["event_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    held = {r["event_id"]: r["reason"] for r in read_quarantine(spark, paths.events).collect()}
     assert held == {"e3": "no_cnpj", "e4": "no_cnpj", "e5": "no_settings", "e6": "no_settings"}
-    assert [r["event_id"] for r in spark.read.parquet(paths.rejects).collect()] == ["invalid"]
+    assert [r["event_id"] for r in read_rejects(spark, paths.events).collect()] == ["invalid"]
     # A restart goes on after the last event.
     assert run([{"event_id": "late", "path": _path("acct-1", "m7"), "after": b.doc()}]) == [*expected, ("m7", TENANT)]
 
@@ -53,4 +52,4 @@ def test_cycle_suppresses_customers_messaged_by_either_feed(spark, scratch):
         result = run_daily_cycle(inputs, b.targets(spark, []), by_tenant, by_account, f"{scratch}/cycle", RunClock.at("2025-09-15 09:30:00"))
         assert not result.errors
         assert sorted((r["account_id"], r["customerId"]) for r in result.store.read().collect()) == [("acct-1", "3"), ("acct-2", "3")]
-    assert read_history(spark, f"{scratch}/cycle/account-messages/message_history").count() == 1
+    assert read_history(spark, f"{scratch}/cycle/account-messages/message_events").count() == 1

@@ -73,19 +73,19 @@ def test_stream_restart_equals_one_run_and_batch(spark, data_root, scratch):
     for p in parts[:2]:
         p.write.mode("append").parquet(source)
     history_job.run_history_job(stream(), paths)
-    partial = history_job.read_history(spark, paths.history).count()
+    partial = history_job.read_history(spark, paths.events).count()
     for p in parts[2:]:
         p.write.mode("append").parquet(source)
     history_job.run_history_job(stream(), paths)
     history_job.run_history_job(stream(), paths)  # nothing new: adds nothing
-    restarted = history_job.read_history(spark, paths.history)
+    restarted = history_job.read_history(spark, paths.events)
     # Batch rebuild of the same log.
     history_job.backfill_history(changes, f"{scratch}/batch/h", f"{scratch}/batch/r")
     batch = history_job.read_history(spark, f"{scratch}/batch/h")
     assert 0 < partial < restarted.count()
     assert _bag(restarted, cols) == _bag(batch, cols)
     assert restarted.where("(created_at IS NULL) = (updated_at IS NULL)").count() == 0
-    rejects = history_job.read_rejects(spark, paths.rejects)
+    rejects = history_job.read_rejects(spark, paths.events)
     expected = chg.message_rejects(chg.message_change_feed(changes))
     assert _bag(rejects, ["event_id", "reason"]) == _bag(expected, ["event_id", "reason"])
 
@@ -145,14 +145,16 @@ def test_one_pass_records_equal_both_kinds(spark, data_root, data_set):
     assert _bag(chg.history_records(feed, now), both.columns) == _bag(both, both.columns)
 
 
-def test_status_upsert_with_a_dedupe_horizon(spark, data_root, scratch):
+def test_redelivered_events_add_nothing_to_the_stored_state(spark, data_root, scratch):
     changes, parts = _arrivals(spark, data_root, parts=2)
     source, table, ck = f"{scratch}/source", f"{scratch}/status", f"{scratch}/ck"
-    for p in parts:
+    kept = []
+    for p in [*parts, *parts]:
         p.write.mode("append").parquet(source)
-        status_current.start_status_upsert(
-            history_job.read_change_stream(spark, source), table, ck, dedupe_horizon="30 days"
-        ).awaitTermination()
+        status_current.start_status_upsert(history_job.read_change_stream(spark, source), table, ck).awaitTermination()
+        stored = status_current._table(spark, table).read()
+        kept.append(stored.select(F.count("*"), F.sum(F.size("event_ids"))).first())
+    assert kept[1] == kept[2] == kept[3] and kept[1][1] == changes.where(status_current.is_message_path(F.col("path"))).select("event_id").distinct().count()
     streamed = status_current.read_status_table(spark, table)
     batch = status_current.current_status(status_current.message_state(changes))
     assert _bag(streamed, streamed.columns) == _bag(batch, streamed.columns)

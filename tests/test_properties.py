@@ -46,7 +46,7 @@ def test_sent_messages_suppress_the_next_selection(spark, data_root, scratch):
     events.write.parquet(f"{scratch}/feed")
     paths = history_job.HistoryJobPaths.under(f"{scratch}/job")
     history_job.run_history_job(history_job.read_change_stream(spark, f"{scratch}/feed"), paths)
-    history = tables.history.unionByName(history_job.read_history(spark, paths.history))
+    history = tables.history.unionByName(history_job.read_history(spark, paths.events))
     again = Inputs(tables.customers, tables.sales, history)
     before = Inputs(tables.customers, tables.sales, tables.history)
     parts = F.split("path", "/")
