@@ -11,11 +11,13 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from clientela.session import materialize, new_work_dir
 
 WINDOW = 4096
 OPEN_WINDOWS = 128
-# Larger slices repeat more of their words, which are then encoded only once.
-SLICE_BYTES = 16_000_000
+# Each worker process remembers the ids of so many words.
+WORDS_KNOWN = 400_000
 # The tokenizer's results and the places of ids take far more memory than the
 # ids, so they are held for so many words at a time.
 WORDS_ENCODED, WORDS_PLACED = 10_000, 200_000
@@ -41,19 +43,32 @@ SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 class WordTokenizer:
     """Token ids of whole texts, for a tokenizer that never joins characters across white space.
 
-    Each distinct word of a slice is encoded once.
+    Each distinct word is encoded once, and not again while it is remembered.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, int] = {}
+        self.flat, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        # Where it makes no difference to the ids, words are looked up in lower case and without the comma or stop after them.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.fold = self._ids([2 * c.upper() for c in letters]) == self._ids([2 * c for c in letters])
+        marked = [2 * c + mark for c in letters for mark in ",."]
+        self.part = self._ids(marked) == self._ids([f"{m[:2]} {m[2]}" for m in marked])
+        self.between = next(((c, ids[0]) for c in "~^`|" if len(ids := self._ids([c])[0]) == 1), None)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``, of which the last is ``end``."""
-        row, code, distinct = split_words(texts)
-        flat, sizes = self._encode_words(distinct)
+        if self.part:
+            texts = pc.replace_substring_regex(texts, r"(\pL)([.,])([ \n])", r"\1 \2\3")
+        row, code, distinct = split_words(texts, self.fold)
+        flat, firsts, sizes = self._encode_words(distinct.to_pylist())
         lengths = sizes[code]
         bounds = np.r_[0, np.cumsum(np.bincount(row, lengths, len(texts)).astype(np.int64) + 1)]
-        firsts, in_order, at = np.cumsum(sizes) - sizes, np.empty(lengths.sum(), np.uint32), 0
+        in_order, at = np.empty(lengths.sum(), np.uint32), 0
         for i in range(0, len(code), WORDS_PLACED):
             n = lengths[i : i + WORDS_PLACED]
             source = np.arange(n.sum()) + np.repeat(firsts[code[i : i + WORDS_PLACED]] - np.cumsum(n) + n, n)
@@ -65,15 +80,42 @@ class WordTokenizer:
         ids[of_words] = in_order
         return ids, bounds
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, sizes)``: the ids of all ``words`` in order, and how many each has."""
-        parts, sizes = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
-        for i in range(0, len(words), WORDS_ENCODED):
-            some = words.slice(i, WORDS_ENCODED).to_pylist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes[i : i + len(found)] = [len(ids) for ids in found]
-            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        return np.concatenate(parts), sizes
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(flat, firsts, sizes)``: word i has ``sizes[i]`` ids from ``flat[firsts[i]]`` on."""
+        place = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.sizes) + np.arange(len(new))
+        parts, counts = [self.flat], [self.sizes]
+        for i in range(0, len(new), WORDS_ENCODED):
+            flat, sizes = self._encode_new([words[k] for k in new[i : i + WORDS_ENCODED].tolist()])
+            parts.append(flat)
+            counts.append(sizes)
+        flat, sizes = np.concatenate(parts), np.concatenate(counts)
+        kept = new[: WORDS_KNOWN - len(self.known)]
+        self.known.update((words[k], i) for i, k in enumerate(kept.tolist(), len(self.sizes)))
+        self.sizes = sizes[: len(self.known)].copy()
+        self.flat = flat[: self.sizes.sum()].copy()
+        return flat, (np.cumsum(sizes) - sizes)[place], sizes[place]
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in order, and how many each has.
+
+        Many words at once, with a sign between them that none contains, take half the time of single ones.
+        """
+        sign, sign_id = self.between or ("", -1)
+        if self.between and not any(sign in w for w in words):
+            ids = np.array(self._ids([f" {sign} ".join([*words, ""])])[0], np.uint32)
+            ends = np.flatnonzero(ids == sign_id)
+            if len(ends) == len(words):
+                return ids[ids != sign_id], np.diff(ends, prepend=-1) - 1
+        found = self._ids(words)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a worker process, with the words that it has met in earlier tasks."""
+    return WordTokenizer(definition)
 
 
 class OpenWindows:
@@ -100,12 +142,12 @@ class OpenWindows:
 
 def _pack(definition: str, end: int, size: int, limit: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         first = TaskContext.get().partitionId() << TASK_BITS
         windows = OpenWindows(limit, first, size)
         waiting: dict[int, list[tuple]] = {}
         schema = None
-        for chunk in text_chunks(batches, size=SLICE_BYTES):
+        for chunk in text_chunks(batches):
             schema = chunk.schema
             ids, bounds = tokenizer.encode(chunk["text"], end)
             names, done = chunk["doc_id"].to_pylist(), []

@@ -31,6 +31,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             if end > start:
                 # A copy: string kernels misread some arrays that start inside a buffer.
                 yield batch.take(pa.array(range(start, end)))
+                # Executors have little memory beside Spark's own; what one slice needed is given back before the next.
+                pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
