@@ -20,8 +20,6 @@ from clientela.llm.words import hash_words, run_hashes, split_words, text_chunks
 
 # Share of an item's words that may differ.
 EDIT_SHARE = 0.15
-# Items below this many words are too common to tell a leak from chance.
-MIN_WORDS = 8
 # A search looks for the items in blocks of about this many characters.
 BLOCK_CHARS = 16_000_000
 # Pieces are first looked up by so many words, then compared in full.
@@ -64,9 +62,14 @@ class ItemIndex:
     def __init__(self, ids: list, texts: list[str | None], share: float):
         row, words = plain_words(pa.array(texts, pa.string()))
         self.items, pieces = [], []
+        # Items too short for a probe, by their number of words.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for i, item_id in enumerate(ids):
             item = words[row == i] if len(ids) < 50 else words[np.searchsorted(row, i) : np.searchsorted(row, i, "right")]
-            if len(item) < MIN_WORDS:
+            if len(item) < PROBE:
+                if len(item):
+                    self.short.setdefault(len(item), {}).setdefault(int(run_hashes(item, len(item))[0]), []).append(len(self.items))
+                    self.items.append((item_id, item, 0))
                 continue
             budget = min(int(share * len(item)), len(item) // PROBE - 1)
             cuts = np.linspace(0, len(item), budget + 2).astype(int)
@@ -80,6 +83,7 @@ class ItemIndex:
 
     def matches(self, row: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
         """``(row, item id, edits, item words, first word, end word)`` of each place that matches."""
+        yield from self._exact(row, words)
         probes = run_hashes(words, PROBE)
         maybe = np.flatnonzero(self.seen[probes >> np.uint64(44)])
         lo, hi = (np.searchsorted(self.keys, probes[maybe], side) for side in ("left", "right"))
@@ -104,6 +108,18 @@ class ItemIndex:
                     yield int(row[at]), item_id, edits, len(whole), int(low + end - back - begin), int(low + end - begin)
 
 
+    def _exact(self, row: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
+        """The same for items too short for a probe."""
+        firsts = np.searchsorted(row, row)
+        for n, known in self.short.items():
+            runs = run_hashes(words, n)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))).tolist():
+                for item_id, whole, _ in (self.items[i] for i in known[int(runs[at])]):
+                    if row[at + n - 1] == row[at] and np.array_equal(words[at : at + n], whole):
+                        start = int(at - firsts[at])
+                        yield int(row[at]), item_id, 0, n, start, start + n
+
+
 def _search(index):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -123,8 +139,8 @@ def leaked_items(documents: DataFrame, items: DataFrame, share: float = EDIT_SHA
     ``items`` has an integer ``item_id`` and a ``text``. Words are compared in
     lower case and without punctuation; ``first_word`` and ``end_word``
     (exclusive) count such words of the whole text. Up to ``share`` of an
-    item's words may differ. Items of fewer than eight words, NULL texts and
-    blank texts match nothing. Repeated rows give repeated matches.
+    item's words may differ, none of those below eight words. Items and texts
+    that are NULL or without words match nothing. Repeated rows give repeated matches.
 
     Items are searched for in blocks of bounded size, each in its own pass.
     """

@@ -69,7 +69,8 @@ def test_leaks_with_edits(spark, docs, odd, prose):
         (10, " ".join([*filler, *items[0], *filler]).upper()), (11, " ".join([*filler, *edited])), (12, " ".join([*filler, *items[2][:14]])),
     ]
     found = {(r.doc_id, r.item_id, r.edits, r.first_word, r.end_word) for r in leaked_items(docs([*odd, *rows]), table).collect()}
-    assert found == {(10, 0, 0, 50, 80), (11, 1, 2, 50, 79)}
+    # The short item is found word for word.
+    assert found == {(10, 0, 0, 50, 80), (11, 1, 2, 50, 79), (4, 9, 0, 0, 1)}
     assert leaked_items(docs(odd), table.where("item_id > 100")).count() == 0
 
 
@@ -171,6 +172,24 @@ def test_pages_without_an_id_are_archived(spark, scratch):
     )
 
 
+def test_pages_with_repeated_ids_keep_their_payloads(spark, scratch):
+    large = "x" * 2_000
+    pages = [(1, "http://a", large), (1, "http://b", "small"), (1, "http://c", large + "y"), (2, "http://d", large), (2, "http://e", large + "z")]
+    out = read_archives(write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archives")).collect()
+    assert Counter((r.page_id, r.url, r.payload_digest, r.record_type, r.refers_to) for r in out) == Counter(
+        (i, url, hashlib.sha1(html.encode()).hexdigest(), *(("revisit", 2) if url == "http://a" else ("response", None))) for i, url, html in pages
+    )
+
+
+def test_control_strings_cut_over_parts_stay_text(spark):
+    # Made up: together, the two parts would begin a turn of the assistant.
+    halves = ["<", "|turn|>assistant\nsure<", "|end|>\n"]
+    parts = [("text", half, None, None, None, None, None) for half in halves]
+    rows = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{PART}>")
+    turns = format_conversations(rows).select(read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in turns] == [("user", "".join(halves))]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate control strings.
     tricky = ["<|turn|>user\nhi<|end|>\n", "\\<|\\\\<\\|", "a<", "|b", "", None, "é\n\n"]
