@@ -141,9 +141,7 @@ class ChainField:
     def decode(self, row: np.ndarray, emit: np.ndarray) -> np.ndarray:
         """Viterbi tags of all words; the texts in ``row`` are separate chains."""
         tags = np.full(len(row), OUTSIDE)
-        # Changing one tag to "outside" costs at most this much in the steps around it.
-        swing = 2 * (self.steps.max() - self.steps.min())
-        open_ = np.flatnonzero(emit[:, OUTSIDE] - emit[:, :OUTSIDE].max(axis=1) <= swing)
+        open_ = np.flatnonzero(self._may_be_secret(emit))
         if len(open_):
             cuts = np.flatnonzero((np.diff(open_) > 1) | (np.diff(row[open_]) != 0)) + 1
             for run in np.split(open_, cuts):
@@ -153,6 +151,22 @@ class ChainField:
                 tags[a:b] = self.best_path(emit[a:b], before, after)
         return tags
 
+    def _may_be_secret(self, emit: np.ndarray) -> np.ndarray:
+        """Words that lie in any stretch that could score better as a secret than outside.
+
+        ``gain`` is the most that each word of a secret adds over being outside,
+        ``ends`` the most that the steps into and out of it add. A stretch adds
+        the difference of two running totals, so the lowest total before a word
+        and the highest from it on show the best stretch around it.
+        """
+        plain = self.steps[OUTSIDE, OUTSIDE]
+        inner = self.steps[:OUTSIDE, :OUTSIDE].max() - plain
+        ends = max(self.steps[OUTSIDE, :OUTSIDE].max() - plain, 0) + max(self.steps[:OUTSIDE, OUTSIDE].max() - plain, 0) - inner
+        gain = emit[:, :OUTSIDE].max(axis=1) - emit[:, OUTSIDE] + inner
+        total = np.r_[0, np.cumsum(gain)]
+        highest = np.maximum.accumulate(total[:0:-1])[::-1]
+        return highest - np.minimum.accumulate(total[:-1]) + ends > -1e-6
+
     def best_path(self, emit: np.ndarray, before: bool = False, after: bool = False) -> list[int]:
         """The best tags of one run, whose neighbours, if any, are outside."""
         score = emit[0] + (self.steps[OUTSIDE] if before else 0)
@@ -188,7 +202,7 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
     own = np.random.default_rng(0)
     odd = np.flatnonzero((shapes[code, 0] > 0) & (tags == OUTSIDE))
     centres = np.r_[secrets, own.permutation(len(row))[:1_000], own.permutation(odd)[:2_000]]
-    every = text_features(row, shapes, code, len(texts))[row]
+    every = text_features(row, shapes, code, len(texts))
     pad = 2 + CONTEXT
     at = centres[:, None] + np.arange(-CONTEXT, CONTEXT + 1)
     at = at[(centres >= pad) & (centres < len(row) - pad)]
@@ -197,23 +211,32 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
     spots = [shapes[code[at + s]] * (row[at + s] == row[at])[:, :, None] for s in ChainField.SPOTS]
     # Each example comes again without its neighbours and quotes, so that shape alone can tell.
     alone = [spots[0] * (np.arange(WIDTH) != QUOTED), *(np.zeros_like(s) for s in spots[1:])]
-    features = [np.concatenate([*x, every[at]], axis=2) for x in (spots, alone)]
+    features = [np.concatenate([*x, every[row[at]]], axis=2) for x in (spots, alone)]
     return np.concatenate(features), np.concatenate([tags[at]] * 2)
 
 
+def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = _examples([text or "" for batch in batches for text in batch["text"].to_pylist()])
+    if examples:
+        field = ChainField.fit(*examples)
+        yield pa.RecordBatch.from_arrays([pa.array([field.weights.ravel()]), pa.array([field.steps.ravel()])], ["weights", "steps"])
+
+
 def fit_field(documents: DataFrame, sample: int = SAMPLE_TEXTS, marked: int = MARKED_TEXTS) -> ChainField | None:
     """Learn from about ``sample`` texts, chosen by a hash; None where no pattern marks a secret in any text.
 
-    About ``marked`` of them come from the texts with marked secrets, however rare these are.
+    About ``marked`` of them come from the texts with marked secrets, however
+    rare these are. One task learns from the sample; only the field's weights
+    reach the driver.
     """
     holds = F.coalesce(F.col("text").rlike(MARKED), F.lit(False))
     with_secrets, others = documents.agg(F.count_if(holds), F.count_if(~holds)).first()
-    texts = []
+    texts = documents.select("text").limit(0)
     for chosen, total, size in ((holds, with_secrets, marked), (~holds, others, sample)):
         drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("secrets")), F.lit(1 + total // size)) == 0
-        texts += [r["text"] or "" for r in documents.where(drawn & chosen).select("text").limit(2 * size).collect()]
-    examples = _examples(texts)
-    return ChainField.fit(*examples) if examples else None
+        texts = texts.unionByName(documents.where(drawn & chosen).select("text").limit(2 * size))
+    learned = texts.coalesce(1).mapInArrow(_fit, "weights array<double>, steps array<double>").first()
+    return ChainField(*(np.array(w).reshape(-1, 3) for w in learned)) if learned else None
 
 
 def _scan(field: ChainField | None):
@@ -238,9 +261,10 @@ def _scan(field: ChainField | None):
 def _uncovered(start: int, end: int, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """The stretches from ``start`` to ``end`` that none of ``spans``, listed by start, covers."""
     for _, a, b in spans:
-        if start < a < end:
-            yield start, a
-        start = max(start, b)
+        if start < b and a < end:
+            if start < a:
+                yield start, a
+            start = b
     if start < end:
         yield start, end
 
