@@ -3,8 +3,8 @@
 A visitor turns each part of a message into text: words are escaped, and an
 image, a recording or a document leaves a placeholder, a reference to the
 attachment and the number of tokens that it expands to. Control strings start
-with ``<|``. That pair is escaped inside words and roles, so every conversation
-can be read back from its text alone.
+with ``<|``. Every ``|`` of words and roles is escaped, so none can arise where
+parts meet, and every conversation can be read back from its text alone.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ LINE_IN_ROLE = "<|line|>"
 
 
 def escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescaped(text: Column) -> Column:

@@ -135,11 +135,11 @@ def read_range(path: str, start: int, size: int) -> bytes:
         return zstandard.ZstdDecompressor().decompress(f.read_at(size, start))
 
 
-def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload belongs to a page with a larger id."""
-    payloads = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"))
+def revisits(payloads: DataFrame) -> DataFrame:
+    """``(page_id, digest, refers_to)`` of payloads that belong to a page with a larger id."""
+    payloads = payloads.where(F.col("digest").isNotNull()).select("page_id", "digest")
     first = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return skew_safe_join(payloads, first.drop("n"), ["digest"], "inner").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return skew_safe_join(payloads, first.drop("n"), ["digest"], "inner").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, root: str) -> DataFrame:
@@ -149,11 +149,11 @@ def write_archives(pages: DataFrame, root: str) -> DataFrame:
     ``root`` is a path or URI that all executors reach. Of equal payloads of
     1,000 bytes or more, the one with the largest page id is written in full
     and the others revisit it. Pages with a NULL id are written in full under
-    a random record id; rows that share an id and a payload are all written in
-    full.
+    a random record id. Rows may share an id: each keeps its own payload.
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    linked = pages.join(broadcast_if_small(revisits(pages)), "page_id", "left")
+    digest = F.when(F.octet_length("html") >= MIN_REVISIT_BYTES, F.sha1(F.encode("html", "UTF-8")))
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", digest.alias("digest"))
+    linked = pages.join(broadcast_if_small(revisits(pages)), ["page_id", "digest"], "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return materialize(linked.mapInArrow(_write(f"{root}/files", date), INDEX), f"{root}/index")
 
