@@ -1,5 +1,6 @@
 """Tenants are stored apart and replaced one load at a time."""
 
+import re
 from collections import Counter
 
 import builders as B
@@ -54,4 +55,5 @@ def test_audiences_from_the_store(spark, data_root, scratch):
     cnpj = tables.customers.groupBy("cnpj").count().orderBy("count").first()[0]
     one = store.read("vendas", [cnpj])
     assert one.count() == tables.sales.where(F.col("cnpj") == cnpj).count()
-    assert all(f"tenant=t{cnpj}" in r[0] for r in one.selectExpr("input_file_name()").distinct().collect())
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^]]*tenant#\d+ (=|IN) \(?t{cnpj}", plan)
