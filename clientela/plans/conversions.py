@@ -19,13 +19,45 @@ from clientela.operators.sales import successful_sales
 CREDIT_DAYS = 30
 
 
-def _messages(history: DataFrame) -> DataFrame:
-    """One row per message with a send time: ``(cnpj, messageId, sent, campaign_type, user_id)``."""
+def sent_messages(history: DataFrame) -> DataFrame:
+    """One row per message: ``(cnpj, messageId, sent, campaign_type, user_id)``; ``sent`` may be NULL."""
     return (
         history.where(F.col("metadata.messageId").isNotNull())
         .groupBy("cnpj", F.col("metadata.messageId").alias("messageId"))
         .agg(F.min("sent_at").alias("sent"), F.min("campaign_type").alias("campaign_type"), F.min("user_id").alias("user_id"))
-        .where(F.col("sent").isNotNull())
+    )
+
+
+def recipients(messages: DataFrame, customers: DataFrame) -> DataFrame:
+    """``messages`` with every tax id (``cpf``) on their recipients' register rows."""
+    buyers = (
+        with_customer_id(customers).where(F.col("cpf").isNotNull())
+        .select("cnpj", F.col("customerId").alias("user_id"), "cpf").distinct()
+    )
+    # Recipients that are no decimal number match no customer; an empty one can be frequent.
+    return messages.where(F.col("user_id").rlike("^-?[0-9]+$")).join(buyers, ["cnpj", "user_id"])
+
+
+def credited_sales(reached: DataFrame, sold: DataFrame, days: int = CREDIT_DAYS) -> DataFrame:
+    """Each row of ``sold`` (``cnpj, cpf, data, valor, n``) with the message that it is credited to, as ``credit``, if any.
+
+    ``reached`` comes from ``recipients``. Of messages sent at the same
+    instant, that with the smallest id gets the sale.
+    """
+    span = lambda ts: F.floor(F.datediff(local_date(F.col(ts)), F.lit("1970-01-01").cast("date")) / (days + 1))
+    sent = reached.where(F.col("sent").isNotNull()).select(
+        "cnpj", "cpf", F.explode(F.array(span("sent"), span("sent") + 1)).alias("span"), F.col("sent").alias("data"),
+        F.struct("messageId", "campaign_type", "sent").alias("message"), F.lit(None).cast("decimal(18,2)").alias("valor"), F.lit(0).cast("long").alias("n"),
+    )
+    sold = sold.select("cnpj", "cpf", span("data").alias("span"), "data", F.lit(None).cast(sent.schema["message"].dataType).alias("message"), "valor", "n")
+    # At equal instants sales come first, as a message is credited with later sales only.
+    order = [F.col("data"), F.col("message").isNotNull(), F.col("message.messageId").desc()]
+    so_far = Window.partitionBy("cnpj", "cpf", "span").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.last("message", ignorenulls=True).over(so_far)
+    recent = F.datediff(local_date(F.col("data")), local_date(F.col("last.sent"))) <= days
+    return (
+        sent.unionByName(sold).withColumn("last", last).where(F.col("message").isNull())
+        .select("cnpj", "cpf", "data", "valor", "n", F.when(recent, F.col("last")).alias("credit"))
     )
 
 
@@ -35,29 +67,13 @@ def campaign_conversions(history: DataFrame, customers: DataFrame, sales: DataFr
     Buyers are found by all tax ids on the recipient's register rows. Of
     messages sent at the same instant, that with the smallest id gets the sale.
     """
-    messages = _messages(history)
+    messages = sent_messages(history).where(F.col("sent").isNotNull())
     month = F.trunc(local_date(F.col("sent")), "month").alias("month")
-    buyers = (
-        with_customer_id(customers).where(F.col("cpf").isNotNull())
-        .select("cnpj", F.col("customerId").alias("user_id"), "cpf").distinct()
-    )
-    span = lambda ts: F.floor(F.datediff(local_date(F.col(ts)), F.lit("1970-01-01").cast("date")) / (days + 1))
-    # Recipients that are no decimal number match no customer; an empty one can be frequent.
-    sent = (
-        messages.where(F.col("user_id").rlike("^-?[0-9]+$")).join(buyers, ["cnpj", "user_id"])
-        .select("cnpj", "cpf", F.explode(F.array(span("sent"), span("sent") + 1)).alias("span"), F.col("sent").alias("at"),
-                F.struct("messageId", "campaign_type", "sent").alias("message"), F.lit(None).cast("decimal(18,2)").alias("valor"))
-    )
     sold = successful_sales(sales).where(F.col("cpfCliente").isNotNull() & F.col("data").isNotNull()).select(
-        "cnpj", F.col("cpfCliente").alias("cpf"), span("data").alias("span"), F.col("data").alias("at"),
-        F.lit(None).cast(sent.schema["message"].dataType).alias("message"), "valor",
+        "cnpj", F.col("cpfCliente").alias("cpf"), "data", "valor", F.lit(1).cast("long").alias("n")
     )
-    # At equal instants sales come first, as a message is credited with later sales only.
-    order = [F.col("at"), F.col("message").isNotNull(), F.col("message.messageId").desc()]
-    so_far = Window.partitionBy("cnpj", "cpf", "span").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     credited = (
-        sent.unionByName(sold).withColumn("credit", F.last("message", ignorenulls=True).over(so_far))
-        .where(F.col("message").isNull() & (F.datediff(local_date(F.col("at")), local_date(F.col("credit.sent"))) <= days))
+        credited_sales(recipients(messages, customers), sold, days).where(F.col("credit").isNotNull())
         .select("cnpj", "credit.*", "valor")
         .groupBy("cnpj", "campaign_type", month, "messageId")
         .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("valor").alias("revenue"))

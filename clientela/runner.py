@@ -27,12 +27,13 @@ from clientela.session import materialize, new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
 from clientela.sources.target_store import TargetStore
 from clientela.sources.tenant_store import TenantStore
-from clientela.streaming import account_history, buyer_profile, changes as chg, history_job, status_current
+from clientela.streaming import account_history, buyer_profile, changes as chg, history_job, live_conversions as live, status_current
 
 # A pattern, as a stream accepts a single file only by pattern; it also matches a folder of parts.
 CHANGES_FILES = "message_changes.parque[t]"
 ACCOUNT_CHANGES_FILES = "account_message_changes.parque[t]"
 SALES_FILES = "vendas.parque[t]"
+HISTORY_FILES = "message_history.parque[t]"
 
 
 def _clock(as_of) -> RunClock:
@@ -243,6 +244,15 @@ def campaign_conversions(spark, data_dir, days: int = conversions.CREDIT_DAYS):
     return conversions.campaign_conversions(t.history, t.customers, t.sales, days)
 
 
+def live_conversions(spark, data_dir, days: int = conversions.CREDIT_DAYS):
+    """Credit all sales in new stored tables, as further runs would credit later ones."""
+    out, base = new_work_dir(spark, "conversions"), data_dir.rstrip("/")
+    messages = live.read_message_stream(spark, f"{base}/{HISTORY_FILES}")
+    sales = buyer_profile.read_sales_stream(spark, f"{base}/{SALES_FILES}")
+    live.start_crediting(messages, sales, Tables(spark, data_dir).customers, out, days).awaitTermination()
+    return live.read_credits(spark, out)
+
+
 def targets_delivery_audit(spark, data_dir):
     t = Tables(spark, data_dir)
     return delivery.targets_delivery_audit(t.targets, t.account_changes)
