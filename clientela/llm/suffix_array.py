@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# Alphabets up to this size are sorted bucket by bucket.
+# Alphabets up to this size are sorted a bucket at a time, larger ones a suffix at a time.
 MAX_BUCKETS = 1_024
 
 
@@ -76,21 +76,30 @@ def _induce(buckets: _Buckets, smaller: np.ndarray, lms: np.ndarray) -> np.ndarr
     return order
 
 
-def _by_doubling(text: np.ndarray) -> np.ndarray:
-    """Suffix array of a text over a large alphabet: ranks of ever longer prefixes, doubled each time."""
-    n = len(text)
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64) + 1
-    length = 1
-    while True:
-        key = rank * (n + 2)
-        key[: n - length] += rank[length:] if length < n else 0
-        order = np.argsort(key)
-        fresh = np.r_[1, 1 + np.cumsum(np.diff(key[order]) != 0)]
-        rank = np.empty(n, np.int64)
-        rank[order] = fresh
-        if fresh[-1] == n or length >= n:
-            return order
-        length *= 2
+def _induce_singly(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
+    """The same order, one suffix at a time, for alphabets whose buckets mostly hold few suffixes."""
+    counts = np.bincount(text)
+    ends = np.cumsum(counts)
+    order = np.full(len(text), -1, np.int64)
+    seeds = np.bincount(text[lms], minlength=len(counts))
+    order[np.arange(len(lms)) + np.repeat(ends - np.cumsum(seeds), seeds)] = lms[np.argsort(text[lms], kind="stable")]
+
+    # Two places more, as what comes before the first suffix or an empty place is at -1 or -2.
+    induced_up, induced_down = (np.r_[x, False, False].tobytes() for x in (~smaller, smaller))
+    chars, order = text.tolist(), order.tolist()
+    free = (ends - counts).tolist()
+    for i in order:
+        if induced_up[i - 1]:
+            c = chars[i - 1]
+            order[free[c]] = i - 1
+            free[c] += 1
+    free = (ends - 1).tolist()
+    for i in reversed(order):
+        if induced_down[i - 1]:
+            c = chars[i - 1]
+            order[free[c]] = i - 1
+            free[c] -= 1
+    return np.array(order)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -99,25 +108,29 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ``text`` holds small non-negative integers and ends with a 0 that occurs
     nowhere else. The leftmost of each run of smaller suffixes are sorted by
     the substrings between them; these get numbers, whose own suffix array is
-    found in the same way and gives the final order of the leftmost ones. A
-    text over a large alphabet is sorted by doubling, which ends the recursion.
+    found in the same way and gives the final order of the leftmost ones.
     """
     text = text.astype(np.int64)
-    if len(text) < 3 or text.max() >= MAX_BUCKETS:
-        return _by_doubling(text)
+    if len(text) < 3:
+        return np.argsort(text)
     smaller = _is_smaller(text)
     lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    buckets = _Buckets(text, int(text.max()) + 1)
-    rough = _induce(buckets, smaller, lms)
+    size = int(text.max()) + 1
+    if size <= MAX_BUCKETS:
+        induce, source = _induce, _Buckets(text, size)
+    else:
+        induce, source = _induce_singly, text
+    rough = induce(source, smaller, lms)
     chosen = np.zeros(len(text), bool)
     chosen[lms] = True
     ranked = rough[chosen[rough]]
+    del rough
     names = np.empty(len(text), np.int64)
     names[ranked] = np.cumsum(np.r_[True, _differ(text, ranked, lms)]) - 1
     reduced = names[lms]
     if reduced.max() + 1 == len(reduced):
-        return _induce(buckets, smaller, ranked)
-    return _induce(buckets, smaller, lms[suffix_array(reduced)])
+        return induce(source, smaller, ranked)
+    return induce(source, smaller, lms[suffix_array(reduced)])
 
 
 def _differ(text: np.ndarray, ranked: np.ndarray, lms: np.ndarray) -> np.ndarray:
@@ -139,7 +152,7 @@ class Fingerprints:
     @classmethod
     def _grow(cls, n: int) -> None:
         if len(cls.powers) <= n:
-            size = max(2 * len(cls.powers), n + 1)
+            size = n + n // 8 + 1
             inverse = pow(cls.BASE, -1, 2**64)
             for name, base in (("powers", cls.BASE), ("inverses", inverse)):
                 setattr(cls, name, np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)], dtype=np.uint64))
@@ -162,27 +175,29 @@ class Fingerprints:
         return out ^ (out >> np.uint64(32))
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int, least: int = 1) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, least: int = 1) -> np.ndarray:
     """For each position, the longest prefix that its suffix shares with the one before it in ``order``.
 
-    Lengths stop at ``limit``, and those below ``least`` count as 0. They are
-    found by halving, with fingerprints.
+    Lengths are in the order of the text. There, one is its left neighbour's
+    less 1 wherever the two suffixes follow the same character. Only the others
+    are compared, by halving, with fingerprints. Lengths below ``least`` count as 0.
     """
     prints, n = Fingerprints(text), len(text)
-    shared = np.zeros(n, np.int64)
-    here, other = order[1:], order[:-1]
-    fits = np.maximum(here, other) + least <= n
-    here, other = here[fits], other[fits]
-    alike = prints.of(here, least) == prints.of(other, least)
-    here, other = here[alike], other[alike]
-    found = np.full(len(here), least)
-    step = 1 << max(limit - least, 1).bit_length() - 1
-    while step:
-        ahead = found + step
-        fits = np.flatnonzero((np.maximum(here, other) + ahead <= n) & (ahead <= limit))
-        a, b, done = here[fits], other[fits], found[fits]
-        equal = prints.of(a + done, step) == prints.of(b + done, step)
-        found[fits[equal]] += step
-        step >>= 1
-    shared[here] = found
-    return shared
+    before = np.empty(n, np.int64)
+    before[order[1:]], before[order[0]] = order[:-1], n - 1
+    fresh = np.r_[True, text[:-1] != text[before[1:] - 1]]
+    fresh[order[0]] = True
+    heads = np.flatnonzero(fresh)
+    found = np.zeros(len(heads), np.int64)
+
+    far = np.maximum(heads, before[heads])
+    open_ = np.flatnonzero((far + least <= n) & (heads != order[0]))
+    open_ = open_[prints.of(heads[open_], least) == prints.of(before[heads[open_]], least)]
+    found[open_] = least
+    step = 1 << n.bit_length()
+    while step := step >> 1:
+        fits = open_[far[open_] + found[open_] + step <= n]
+        a, b = heads[fits] + found[fits], before[heads[fits]] + found[fits]
+        found[fits[prints.of(a, step) == prints.of(b, step)]] += step
+    shared = np.repeat(heads + found, np.diff(np.r_[heads, n])) - np.arange(n)
+    return np.where(shared >= least, shared, 0)

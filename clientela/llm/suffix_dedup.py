@@ -28,7 +28,7 @@ from clientela.session import materialize, new_work_dir
 LENGTH = 400
 ANCHOR = 64
 # Bytes that one suffix array holds, on average.
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 1_000_000
 # Texts are searched in slices of this size, at about a hundred bytes of memory per byte.
 SLICE_BYTES = 1_000_000
 # An anchor with more different segments than this is divided by what surrounds it,
@@ -147,7 +147,7 @@ def _repeats(length: int):
         text[starts + sizes] = 1
         text = np.r_[text, 0]
         order = suffix_array(text)
-        shared = common_prefixes(text, order, length, least=length)
+        shared = common_prefixes(text, order, least=length)
         repeated = shared >= length
         repeated[order[:-1]] |= shared[order[1:]] >= length
         piece = np.repeat(np.arange(len(pieces)), sizes + 1)

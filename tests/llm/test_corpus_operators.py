@@ -76,16 +76,19 @@ def test_leaks_with_edits(spark, docs, odd, prose):
 
 def test_suffix_array_and_prefixes():
     own = np.random.default_rng(2)
-    for _ in range(150):
-        text = np.r_[own.integers(1, own.integers(2, 6), own.integers(0, 40)), 0]
+    small = [own.integers(1, own.integers(2, 6), own.integers(0, 40)) for _ in range(150)]
+    # Large alphabets, with and without long repeats.
+    large = [np.tile(own.integers(1, 5_000, own.integers(2, 300)), k) for k in (1, 2, 5) for _ in range(10)]
+    for text in [*small, *large]:
+        text = np.r_[text, 0]
         order = sorted(range(len(text)), key=lambda i: text[i:].tolist())
         assert suffix_array(text).tolist() == order
-        shared = common_prefixes(text, np.array(order), 7)
+        shared = common_prefixes(text, np.array(order), 2)
         for a, b in zip(order, order[1:]):
             same = 0
-            while same < 7 and max(a, b) + same < len(text) and text[a + same] == text[b + same]:
+            while max(a, b) + same < len(text) and text[a + same] == text[b + same]:
                 same += 1
-            assert shared[b] == same
+            assert shared[b] == (same if same >= 2 else 0)
 
 
 def without_repeated_windows(rows):
