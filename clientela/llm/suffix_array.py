@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 # Alphabets up to this size are sorted a bucket at a time, larger ones a suffix at a time.
@@ -80,25 +82,28 @@ def _induce_singly(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np
     """The same order, one suffix at a time, for alphabets whose buckets mostly hold few suffixes."""
     counts = np.bincount(text)
     ends = np.cumsum(counts)
-    order = np.full(len(text), -1, np.int64)
+    seeded = np.full(len(text), -1, np.int64)
     seeds = np.bincount(text[lms], minlength=len(counts))
-    order[np.arange(len(lms)) + np.repeat(ends - np.cumsum(seeds), seeds)] = lms[np.argsort(text[lms], kind="stable")]
+    seeded[np.arange(len(lms)) + np.repeat(ends - np.cumsum(seeds), seeds)] = lms[np.argsort(text[lms], kind="stable")]
 
     # Two places more, as what comes before the first suffix or an empty place is at -1 or -2.
     induced_up, induced_down = (np.r_[x, False, False].tobytes() for x in (~smaller, smaller))
-    chars, order = text.tolist(), order.tolist()
-    free = (ends - counts).tolist()
+    # Plain arrays are faster to step through than numpy's and far smaller than lists.
+    chars, order = array("q", text.tobytes()), array("q", seeded.tobytes())
+    free = array("q", (ends - counts).tobytes())
     for i in order:
-        if induced_up[i - 1]:
-            c = chars[i - 1]
-            order[free[c]] = i - 1
-            free[c] += 1
-    free = (ends - 1).tolist()
+        i -= 1
+        if induced_up[i]:
+            at = free[chars[i]]
+            order[at] = i
+            free[chars[i]] = at + 1
+    free = array("q", (ends - 1).tobytes())
     for i in reversed(order):
-        if induced_down[i - 1]:
-            c = chars[i - 1]
-            order[free[c]] = i - 1
-            free[c] -= 1
+        i -= 1
+        if induced_down[i]:
+            at = free[chars[i]]
+            order[at] = i
+            free[chars[i]] = at - 1
     return np.array(order)
 
 
