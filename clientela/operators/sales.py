@@ -130,6 +130,17 @@ def frequent_buyers(
     return purchase_stats(sales, clock, since).where(F.col("purchase_count") >= min_purchases)
 
 
+def purchase_days(sales: DataFrame, clock: RunClock) -> DataFrame:
+    """``(cnpj, cpfCliente, day)``: the distinct local days, up to ``D``, on which known buyers purchased."""
+    ts = F.col("data")
+    tomorrow = ntz_literal(clock.start_of_local_day(clock.day(1)))
+    return (
+        successful_sales(sales)
+        .where(F.col("cpfCliente").isNotNull() & (ts < tomorrow) & (local_date(ts) <= clock.today_column()))
+        .select(*BUYER, local_date(ts).alias("day")).distinct()
+    )
+
+
 def inactivity_return_curve(sales: DataFrame, clock: RunClock, thresholds: Iterable[int] = (30, 60, 90, 120, 180)) -> DataFrame:
     """Per tenant and number of days, how many absences lasted that long and how many of them ended.
 
@@ -137,13 +148,7 @@ def inactivity_return_curve(sales: DataFrame, clock: RunClock, thresholds: Itera
     buyer's next purchase day, or is still open today. The window runs over
     distinct purchase days, so a hot buyer key has one row a day at most.
     """
-    ts = F.col("data")
-    tomorrow = ntz_literal(clock.start_of_local_day(clock.day(1)))
-    days = (
-        successful_sales(sales)
-        .where(F.col("cpfCliente").isNotNull() & (ts < tomorrow) & (local_date(ts) <= clock.today_column()))
-        .select(*BUYER, local_date(ts).alias("day")).distinct()
-    )
+    days = purchase_days(sales, clock)
     following = F.lead("day").over(Window.partitionBy(*BUYER).orderBy("day"))
     absences = days.select("cnpj", "day", following.alias("back")).select(
         "cnpj", F.datediff(F.coalesce("back", clock.today_column()), "day").alias("length"), F.col("back").isNotNull().cast("long").alias("returned")

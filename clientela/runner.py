@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from clientela.config import BIRTHDAY, LOYALTY, LOYALTY_SINCE, MIN_PURCHASES, INACTIVE_DAYS, VOUCHER_DAYS, WELCOME
 from clientela.functions.timecalc import RunClock
-from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, record_links, sales as sales_ops
+from clientela.operators import approx, clusters, customers as cust_ops, history as hist_ops, record_links, returns, sales as sales_ops
 from clientela.operators import targets as target_ops
 from clientela.operators.targets import change_summary
-from clientela.plans import analytics, audiences, backfill, budget, conversions, daily_cycle, delivery, examples, jobs, tenants
+from clientela.plans import analytics, audiences, backfill, budget, conversions, daily_cycle, delivery, examples, jobs, tenants, uplift
 from clientela.operators.sizing import broadcast_if_small
 from clientela.session import materialize, new_work_dir
 from clientela.sources.tables import Tables, scan_customers, scan_message_history, scan_sales, scan_targets
@@ -144,6 +144,15 @@ def inactivity_return_curve(spark, data_dir, as_of=None, thresholds=(30, 60, 90,
     return sales_ops.inactivity_return_curve(Tables(spark, data_dir).sales, _clock(as_of), thresholds)
 
 
+def return_probability(spark, data_dir, as_of="2025-08-15 09:30:00", days: int = 30):
+    return returns.return_probability(Tables(spark, data_dir).sales, _clock(as_of), days)
+
+
+def reactivation_uplift(spark, data_dir, as_of=None):
+    t = Tables(spark, data_dir)
+    return uplift.reactivation_uplift(t.sales, t.history, t.customers, _clock(as_of))
+
+
 def frequent_buyers(spark, data_dir, as_of=None, since=LOYALTY_SINCE, min_purchases: int = MIN_PURCHASES):
     return sales_ops.frequent_buyers(Tables(spark, data_dir).sales, _clock(as_of), since, min_purchases)
 

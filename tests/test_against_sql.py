@@ -15,3 +15,11 @@ def test_query_matches_sql(spark, data_root, data_set, name):
     df = getattr(runner, name)(spark, data_dir)
     diff = oracle.compare(df, oracle.duck(data_dir), oracle.sql_files()[name])
     assert diff is None, diff
+
+
+def test_uplift_compares_with_hundreds_of_buyers(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    df = runner.reactivation_uplift(spark, data_dir)
+    assert df.count() > 0
+    diff = oracle.compare(df, oracle.duck(data_dir), oracle.sql_files()["reactivation_uplift"])
+    assert diff is None, diff
