@@ -82,12 +82,14 @@ def kd_shards(documents: DataFrame, dimensions: dict[str, Column], size: Column,
     reach. Sizes differ by about the size of a document. NULL dimensions come
     before all values; rows with equal metadata are told apart by a hash, so a
     large group of copies can be cut too. An empty table gives an empty result.
+    Columns of the input named ``shard`` or ``slot`` are replaced.
     """
     work = new_work_dir(documents.sparkSession, "kd-shards")
+    kept = [c for c in documents.columns if c.lower() not in ("shard", "slot")]
     names = [f"_dimension_{i}" for i in range(len(dimensions))]
     rows = materialize(
         documents.select(
-            "*", size.cast("long").alias("_size"), F.monotonically_increasing_id().alias("_row"),
+            *kept, size.cast("long").alias("_size"), F.monotonically_increasing_id().alias("_row"),
             *(value.cast("double").alias(name) for name, value in zip(names, dimensions.values())),
         ),
         f"{work}/rows",
@@ -100,11 +102,12 @@ def kd_shards(documents: DataFrame, dimensions: dict[str, Column], size: Column,
         "_row", F.col("_size").alias("size"), F.lit(0).alias("shard"),
         *(_place(F.col(n), ranges[2 * i + 1] or 0.0, ranges[2 * i + 2] or 0.0, tie).alias(n) for i, n in enumerate(names)),
     )
+    value = lambda place: F.shiftright(place, TIE_BITS)
     nodes, level = [Node(0, shards)], 0
     while nodes := [n for n in nodes if n.shards > 1]:
         spreads = {
             r["shard"]: r
-            for r in places.groupBy("shard").agg(F.sum("size").alias("size"), *((F.max(n) - F.min(n)).alias(n) for n in names)).collect()
+            for r in places.groupBy("shard").agg(F.sum("size").alias("size"), *((value(F.max(n)) - value(F.min(n))).alias(n) for n in names)).collect()
         }
         nodes = [n for n in nodes if n.first in spreads]
         for node in nodes:
@@ -131,5 +134,5 @@ def kd_shards(documents: DataFrame, dimensions: dict[str, Column], size: Column,
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("_row")) - 1
     slots = numbered.withColumn("within", within).join(F.broadcast(starts), ["shard", "block"])
     return rows.join(slots.select("_row", "shard", (F.col("start") + F.col("within")).alias("slot")), "_row").select(
-        *documents.columns, "shard", "slot"
+        *kept, "shard", "slot"
     )

@@ -82,29 +82,31 @@ def _induce_singly(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np
     """The same order, one suffix at a time, for alphabets whose buckets mostly hold few suffixes."""
     counts = np.bincount(text)
     ends = np.cumsum(counts)
-    seeded = np.full(len(text), -1, np.int64)
+    seeded = np.full(len(text), -1, np.int32)
     seeds = np.bincount(text[lms], minlength=len(counts))
     seeded[np.arange(len(lms)) + np.repeat(ends - np.cumsum(seeds), seeds)] = lms[np.argsort(text[lms], kind="stable")]
 
     # Two places more, as what comes before the first suffix or an empty place is at -1 or -2.
     induced_up, induced_down = (np.r_[x, False, False].tobytes() for x in (~smaller, smaller))
     # Plain arrays are faster to step through than numpy's and far smaller than lists.
-    chars, order = array("q", text.tobytes()), array("q", seeded.tobytes())
-    free = array("q", (ends - counts).tobytes())
+    chars, order = array("i", text.astype(np.int32).tobytes()), array("i", seeded.tobytes())
+    free = array("i", (ends - counts).astype(np.int32).tobytes())
     for i in order:
         i -= 1
         if induced_up[i]:
-            at = free[chars[i]]
+            c = chars[i]
+            at = free[c]
             order[at] = i
-            free[chars[i]] = at + 1
-    free = array("q", (ends - 1).tobytes())
+            free[c] = at + 1
+    free = array("i", (ends - 1).astype(np.int32).tobytes())
     for i in reversed(order):
         i -= 1
         if induced_down[i]:
-            at = free[chars[i]]
+            c = chars[i]
+            at = free[c]
             order[at] = i
-            free[chars[i]] = at - 1
-    return np.array(order)
+            free[c] = at - 1
+    return np.frombuffer(order, np.int32).astype(np.int64)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clientela.llm import suffix_dedup
@@ -139,7 +140,7 @@ def test_no_shard_gets_a_crowd(docs, prose, monkeypatch):
 def test_shards_have_equal_bytes_and_gapless_slots(docs):
     table = docs([*((i, "x" * (i * 37 % 400)) for i in range(1_500)), *((5_000, "copy" * 50) for _ in range(600)), (None, None)])
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 16
-    out = kd_shards(table.drop("shard"), {"id": F.col("doc_id"), "size": size}, size, shards=7)
+    out = kd_shards(table, {"id": F.col("doc_id"), "size": size}, size, shards=7)
     by_shard = {}
     for r in out.select("shard", "slot", size.alias("size")).collect():
         by_shard.setdefault(r.shard, []).append((r.slot, r.size))
@@ -147,7 +148,32 @@ def test_shards_have_equal_bytes_and_gapless_slots(docs):
     assert all(sorted(s for s, _ in rows) == list(range(len(rows))) for rows in by_shard.values())
     totals = [sum(b for _, b in rows) for rows in by_shard.values()]
     assert max(totals) - min(totals) < 1_500
-    assert kd_shards(docs([]).drop("shard"), {"id": F.col("doc_id")}, F.lit(1), target_bytes=10).count() == 0
+    assert kd_shards(docs([]), {"id": F.col("doc_id")}, F.lit(1), target_bytes=10).count() == 0
+
+
+def halved(rows, shards, first=0):
+    """``{id: shard}`` of rows ``(id, place, size)``: cut across the widest dimension, as near as possible to the goal."""
+    if shards == 1:
+        return {i: first for i, _, _ in rows}
+    spread = [max(p[d] for _, p, _ in rows) - min(p[d] for _, p, _ in rows) for d in range(2)]
+    rows = sorted(rows, key=lambda r: r[1][spread.index(max(spread))])
+    half, below, cut = shards // 2, 0, 0
+    goal = sum(s for _, _, s in rows) * half / shards
+    while cut < len(rows) and below + rows[cut][2] / 2 <= goal:
+        below += rows[cut][2]
+        cut += 1
+    return halved(rows[:cut], half, first) | halved(rows[cut:], shards - half, first + half)
+
+
+@pytest.mark.parametrize("shards", [2, 13])
+def test_shards_follow_the_tree(spark, shards):
+    own = np.random.default_rng(shards)
+    rows = [(i, own.random(2).tolist(), int(own.integers(1, 50))) for i in range(900)]
+    table = spark.createDataFrame([(i, *p, s) for i, p, s in rows], "doc_id long, x double, y double, size long")
+    low, high = ([f(p[d] for _, p, _ in rows) for d in range(2)] for f in (min, max))
+    scaled = [(i, [(p[d] - low[d]) / (high[d] - low[d]) for d in range(2)], s) for i, p, s in rows]
+    out = kd_shards(table, {"x": F.col("x"), "y": F.col("y")}, F.col("size"), shards=shards).collect()
+    assert {r.doc_id: r.shard for r in out} == halved(scaled, shards)
 
 
 def test_archives_read_back_and_seek(spark, scratch):
