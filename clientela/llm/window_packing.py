@@ -36,7 +36,8 @@ WORDS_ENCODED, WORDS_PLACED = 10_000, 200_000
 # Each sequence id starts with its task's number, followed by so many bits of a counter.
 TASK_BITS = 36
 # The leftovers of so many tasks are packed together, under ids with this bit set.
-TASKS_MERGED, MERGED = 64, 1 << 62
+# Even if all texts were one token, that is at most 4 million rows in one group.
+TASKS_MERGED, MERGED = 8, 1 << 62
 SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
