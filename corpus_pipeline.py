@@ -62,11 +62,13 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mask; all documents stay."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    found = find_secrets(docs, keep=("text", *others))
-    text = masked(F.col("text"), F.col("spans"))
-    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in others else {})
-    return found.withColumns(changed).select(*docs.columns)
+    # Other columns may have the name of one that the search adds.
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = find_secrets(docs.withColumnsRenamed(names), keep=("text", *names.values()))
+    found = found.withColumn("text", masked(F.col("text"), F.col("spans")))
+    if "n_chars" in names:
+        found = found.withColumn(names["n_chars"], F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.drop("spans").withColumnsRenamed({new: c for c, new in names.items()}).select(*docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
