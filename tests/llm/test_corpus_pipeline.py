@@ -26,3 +26,13 @@ def test_leaks_are_removed_row_by_row(spark, docs, prose, scratch):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     table = docs([(3, clean), (3, f"{clean} {item}"), (None, item), (None, clean)])
     assert kept(corpus_pipeline.benchmark_decontamination(spark, table, scratch)) == Counter([(3, clean), (None, clean)])
+
+
+def test_masking_keeps_rows_and_other_columns(spark, docs):
+    # Made-up secret.
+    table = docs([(1, "my password: hunter2hunter2 here"), (1, "plain words"), (None, None)])
+    masked = corpus_pipeline.secret_masking(spark, table, "")
+    assert masked.columns == table.columns
+    rows = masked.collect()
+    assert {r.text for r in rows} == {"my [secret] here", "plain words", None}
+    assert {(r.spans, r.lang, r.n_chars) for r in rows} == {("x", "en", 16), ("x", "en", 11), ("x", "en", None)}
