@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import builders as B
 import pytest
@@ -43,6 +44,14 @@ def test_a_load_replaces_its_tenants_only(spark, scratch, monkeypatch):
     assert _held(store) == {(OTHER, "clientes"): 1}
 
 
+def test_a_small_tenant_takes_one_file(spark, scratch):
+    store = TenantStore(spark, f"{scratch}/store")
+    store.load(Inputs(B.customers(spark, [{"cnpj": A}, {"cnpj": OTHER}]), B.sales(spark, [{"cnpj": A}] * 2), B.history(spark, [{"cnpj": A}])))
+    assert _held(store) == {(A, "clientes"): 1, (A, "vendas"): 2, (A, "message_history"): 1, (OTHER, "clientes"): 1}
+    files = [f.parent.name for f in Path(scratch, "store").rglob("tenant=*/*.parquet")]
+    assert sorted(files) == [f"tenant=t{A}", f"tenant=t{OTHER}"]
+
+
 def test_audiences_from_the_store(spark, data_root, scratch):
     tables, store = Tables(spark, f"{data_root}/sf0.001"), TenantStore(spark, f"{scratch}/store")
     store.load(tables)
