@@ -10,6 +10,8 @@ credits stay untouched.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clientela import schemas
 from clientela.operators.sales import successful_sales
 from clientela.plans.conversions import CREDIT_DAYS, credited_sales, recipients, sent_messages
+from clientela.session import materialize
+from clientela.sources import fs
 from clientela.sources.merged_table import MergedTable
 
 _MESSAGE, _SALE = ["cnpj", "messageId"], ["cnpj", "cpf", "data", "valor"]
@@ -66,26 +70,32 @@ def start_crediting(
 
     ``customers`` and ``days`` must stay the same for all runs of a folder.
     """
-    known_messages, known_sales, credits = _tables(messages.sparkSession, root)
+    spark = messages.sparkSession
+    known_messages, known_sales, credits = _tables(spark, root)
+    # Only what credits depend on: message texts are many times larger.
+    messages = messages.select("cnpj", "user_id", "campaign_type", "sent_at", F.struct("metadata.messageId").alias("metadata"))
+    sales = successful_sales(sales).where("cpfCliente IS NOT NULL AND data IS NOT NULL").select("cnpj", "cpfCliente", "data", "valor")
     whole = lambda df, other: df.select(F.struct(*df.columns).alias("row"), F.lit(None).cast(T.StructType(other.schema.fields)).alias("other"))
     both = whole(messages, sales).toDF("message", "sale").unionByName(whole(sales, messages).toDF("sale", "message"))
 
     def take(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()
+        # Kept as files, a batch is read in pieces of bounded size and by column; cached, a task would read all that came from its piece of the source.
+        work = f"{root.rstrip('/')}/taken/{uuid.uuid4().hex}"
+        batch = materialize(batch, f"{work}/rows")
         new_messages = sent_messages(batch.where("message IS NOT NULL").select("message.*"))
-        sold = successful_sales(batch.where("sale IS NOT NULL").select("sale.*")).where("cpfCliente IS NOT NULL AND data IS NOT NULL")
+        sold = batch.where("sale IS NOT NULL").select("sale.*")
         new_sales = _counted(sold.select("cnpj", F.col("cpfCliente").alias("cpf"), "data", "valor", F.lit(1).cast("long").alias("n")))
         known_messages.add(new_messages, number)
         known_sales.add(new_sales, number)
         reached = recipients(known_messages.read(), customers)
-        ids, buyer = new_messages.select(*_MESSAGE), ["cnpj", "cpf"]
-        concerned = new_sales.select(*buyer)
+        ids, buyer = batch.select("message.cnpj", "message.metadata.messageId").where("messageId IS NOT NULL"), ["cnpj", "cpf"]
+        concerned = sold.select("cnpj", F.col("cpfCliente").alias("cpf"))
         for rows in (reached, credits.read()):
             concerned = concerned.unionByName(rows.join(ids, _MESSAGE, "left_semi").select(*buyer))
-        concerned = concerned.distinct()
+        concerned = materialize(concerned.distinct(), f"{work}/buyers")
         found = credited_sales(reached.join(concerned, buyer, "left_semi"), known_sales.read().join(concerned, buyer, "left_semi"), days)
         credits.add(found.select(*_SALE, "n", "credit.*", F.lit(number).cast("long").alias("batch")), number)
-        batch.unpersist()
+        fs.delete_tree(spark, work)
 
     return (
         both.writeStream.foreachBatch(take).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
