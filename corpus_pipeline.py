@@ -27,8 +27,11 @@ ROW = "_row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that every reader sees the same."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_work_dir(spark, 'numbered')}/all")
+    """``docs`` with a number for each row, written once so that every reader sees the same.
+
+    The copy stays on disk until the pipeline is done, hence the denser compression.
+    """
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_work_dir(spark, 'numbered')}/all", "zstd")
 
 
 def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:

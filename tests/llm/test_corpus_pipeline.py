@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on rows whose ids are NULL or repeated."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 
@@ -15,6 +17,15 @@ def test_quality_rules_judge_each_row(spark, docs, prose):
     assert kept(corpus_pipeline.quality_rules(spark, table, "")) == Counter([(1, good), (None, good)])
 
 
+def test_copies_of_texts_are_dense(spark, docs, prose, scratch):
+    table = docs([(i, " ".join(prose(i, 2000))) for i in range(20)])
+    size = lambda rows: sum(Path(urlparse(f).path).stat().st_size for f in rows.inputFiles())
+    table.coalesce(1).write.parquet(plain := f"{scratch}/plain", compression="snappy")
+    numbered = corpus_pipeline._numbered(spark, spark.read.parquet(plain))
+    assert numbered.drop("_row").exceptAll(table).count() == 0 and numbered.count() == 20
+    assert size(numbered) < 0.8 * size(spark.read.parquet(plain))
+
+
 def test_one_row_of_each_class_stays(spark, docs, prose):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     table = docs([(None, text), (7, text), (7, text), (5, text + " end"), (7, other), (None, None), (None, None)])
