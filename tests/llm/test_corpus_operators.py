@@ -137,6 +137,25 @@ def test_no_shard_gets_a_crowd(docs, prose, monkeypatch):
     assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in out) == without_repeated_windows(rows)
 
 
+def test_texts_without_repeats_stay_where_they_are(docs, odd, prose, monkeypatch):
+    remove = suffix_dedup._remove
+
+    def of_marked(batches):
+        def checked():
+            for batch in batches:
+                assert batch["found"].null_count == 0
+                yield batch
+
+        return remove(checked())
+
+    monkeypatch.setattr(suffix_dedup, "_remove", of_marked)
+    passage = " ".join(prose(1, 60))
+    rows = [(i, " ".join([*prose(i, 30), *([passage] if i % 9 == 0 else []), *prose(i + 500, 30)])) for i in range(10, 90)]
+    rows += [(i % 3, "copy " * 40) for i in range(40)] + odd
+    out = without_repeats(docs(rows), length=100, anchor=20).collect()
+    assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in out) == without_repeated_windows(rows)
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs):
     table = docs([*((i, "x" * (i * 37 % 400)) for i in range(1_500)), *((5_000, "copy" * 50) for _ in range(600)), (None, None)])
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 16
